@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from traitmill.functions.missing import none_null
 from traitmill.functions.numeric import all_finite
+from traitmill.operators.joins import lookup, measure
 
 OUTCOME = ("label", "prediction")
 
@@ -42,6 +43,18 @@ def regression_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
+def without_label_offsets(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Move to 0 each group whose labels are large but hardly vary, predictions along with them.
+
+    No score changes, but the variance no longer loses its digits to the offset.
+    """
+    ranges = predictions.filter(all_finite(OUTCOME)).groupBy(*by)
+    ranges = ranges.agg(F.min("label").alias("offset"), F.max("label").alias("greatest"))
+    offsets = ranges.filter("abs(offset) > 1000 * (greatest - offset)").drop("greatest")
+    moved = {name: F.expr(f"{name} - coalesce(offset, 0)") for name in OUTCOME}
+    return lookup(predictions, measure(offsets), by, "left").withColumns(moved).drop("offset")
+
+
 def rank_models(predictions: DataFrame, run: str, model: str) -> DataFrame:
     """Each model's `n_runs`, `n_wins` and `mean_rank` by mean squared error within each run."""
     named = predictions.filter(all_finite(OUTCOME) & none_null([model]))

@@ -51,3 +51,17 @@ def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
     )
     is_news = "first_release IS NOT NULL AND (stored_release IS NULL OR first_release < stored_release)"
     table.upsert(matched.filter(is_news).drop("stored_release"))
+
+
+def store_catalog_at(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Start a cleaned table at the output path from a Parquet catalogue, and return it."""
+    table = clean_table(spark, output_path)
+    store_catalog(table, spark.read.parquet(input_path))
+    return table.read()
+
+
+def merge_feed_at(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Merge a Parquet feed into the cleaned table at the output path, and return that table."""
+    table = clean_table(spark, output_path)
+    merge_feed(table, spark.read.parquet(input_path))
+    return table.read()

@@ -13,6 +13,7 @@ _RUN_AND_MODEL = ("run_id", "model")
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE and R squared for every run and model."""
     log = read_table(spark, data_dir, "regression_predictions")
+    log = metrics.without_label_offsets(log, _RUN_AND_MODEL)
     return metrics.regression_scores(log, _RUN_AND_MODEL).drop("label_variance")
 
 

@@ -8,8 +8,8 @@ from traitmill.queries.inputs import encodable_catalog, stored_network
 from traitmill.runtime import materialize, new_folder
 from traitmill.sources.tables import SCHEMAS, table_path
 from traitmill.streaming import feed, monitoring, scoring
-from traitmill.streaming.ingest import ingest_lines
-from traitmill.streaming.job import line_stream, parquet_stream
+from traitmill.streaming.ingest import ingest_new_files
+from traitmill.streaming.job import parquet_stream
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,8 +18,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally per file of loading catalogue lines as they arrive."""
-    lines = line_stream(spark, table_path(data_dir, "catalog_lines"))
-    return ingest_lines(lines, new_folder(spark, "ingest")).catch_up()
+    lines = table_path(data_dir, "catalog_lines")
+    return ingest_new_files(spark, lines, new_folder(spark, "ingest"))
 
 
 def stream_clean_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

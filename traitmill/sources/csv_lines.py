@@ -150,7 +150,7 @@ def validate_lines(
     accepted = F.col("status") == "ok"
     return (
         _split_fields(data, len(header))
-        .withColumn("status", status)
+        .withColumn("status", status.otherwise("ok"))
         .select(
             *lines.columns,
             "status",

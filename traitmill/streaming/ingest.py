@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.catalog import CATALOG_HEADER
 from traitmill.plans.ingest import accepted_rows, check_lines, file_tallies, quarantined_lines
 from traitmill.runtime import cached
 from traitmill.sources.keyed_table import KeyedTable
-from traitmill.streaming.job import AppendTable, StreamJob
+from traitmill.streaming.job import AppendTable, StreamJob, line_stream
 
 
 def ingest_lines(
@@ -33,3 +33,8 @@ def ingest_lines(
             tallies.upsert(added.unionByName(earlier).groupBy("file_name").agg(*sums), batch_id)
 
     return StreamJob(checked, output_path, write_batch, tallies.read)
+
+
+def ingest_new_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Load the files that have arrived since the last run, and return the tallies of all files."""
+    return ingest_lines(line_stream(spark, input_path), output_path).catch_up()
