@@ -2,10 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from traitmill import settings
+from traitmill.session import session_builder
 
 
 def pytest_addoption(parser):
@@ -15,9 +15,9 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -5,9 +5,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from traitmill.plans import balancing, classification, ingest, merge, preparation, regression
+from traitmill.session import session_builder
 from traitmill.streaming.ingest import ingest_new_files
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
@@ -48,8 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("traitmill").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"traitmill {command}")
-    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder(f"traitmill {command}").getOrCreate()
     COMMANDS[command](spark, **arguments).show(truncate=40)
 
 

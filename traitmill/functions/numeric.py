@@ -17,14 +17,9 @@ def _double(value: float) -> str:
 
 
 def all_finite(names: Sequence[str]) -> Column:
-    """True where none of the columns is null, NaN or infinite; never null.
-
-    Spark orders NaN above infinity, so plain comparisons decide it and reach the Parquet scan.
-    """
-    tests = (
-        f"{name} IS NOT NULL AND {name} > double('-inf') AND {name} < double('inf')"
-        for name in map(quoted, names)
-    )
+    """True where none of the columns is null, NaN or infinite; never null."""
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    tests = (f"{x} IS NOT NULL AND abs(double({x})) < double('inf')" for x in map(quoted, names))
     return F.expr(" AND ".join(tests) or "true")
 
 

@@ -13,26 +13,23 @@ from traitmill.operators.metrics import OUTCOME
 from traitmill.operators.scaling import column_bounds
 
 
-def actual_vs_predicted(predictions: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:
+def actual_vs_predicted(predictions: DataFrame, by: Sequence[str] = (), bins: int = 20) -> DataFrame:
     """Rows per `label_bin` and `prediction_bin` over each group's range of labels.
 
     The diagonal runs from `label_min` to `label_max`. Predictions below that range fall in bin -1,
     and those above it in bin `bins`.
     """
     usable = predictions.filter(all_finite(OUTCOME))
-    ranges = usable.groupBy(*by).agg(
-        F.min("label").alias("label_min"), F.max("label").alias("label_max")
-    )
+    if by:
+        ends = F.min("label").alias("label_min"), F.max("label").alias("label_max")
+        ranged = lookup(usable, measure(usable.groupBy(*by).agg(*ends)), by)
+    else:
+        least, greatest = column_bounds(usable, ["label"])["label"]
+        ranged = usable.withColumns({"label_min": F.lit(least), "label_max": F.lit(greatest)})
     low, high = F.col("label_min"), F.col("label_max")
     cell = [equal_width_bin(F.col(name), low, high, bins).alias(f"{name}_bin") for name in OUTCOME]
-    return (
-        lookup(usable, measure(ranges), by)
-        .groupBy(*by, *cell)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min(low).alias("label_min"),
-            F.max(high).alias("label_max"),
-        )
+    return ranged.groupBy(*by, *cell).agg(
+        F.count("*").alias("n_rows"), F.min(low).alias("label_min"), F.max(high).alias("label_max")
     )
 
 
