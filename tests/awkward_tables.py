@@ -83,8 +83,13 @@ def _association(draw, number, record):
 
 def _feed(draw, records):
     rows = [
-        {"feed_id": n, **record, "added_at": draw.choice(TIMES), "released_at": draw.choice(TIMES[:-1])}
-        for n, record in enumerate(records)
+        {
+            "feed_id": number,
+            **record,
+            "added_at": draw.choice(TIMES),
+            "released_at": draw.choice(TIMES[:-1]),
+        }
+        for number, record in enumerate(records)
     ]
     for row in rows[::7]:
         row["snps"] = "not in the catalogue"
@@ -107,7 +112,8 @@ def _lines(draw, records):
     lines = [csv_line(r, draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for r in records]
     numbers = [">10", "1.2.7", "1d", " 1", "0x1p3", "1E-400", "+.5e1", "5.", "nan"]
     lines += [csv_line(draw.choice(records), or_or_beta=text) for text in numbers]
-    lines += [csv_line(draw.choice(records), intergenic=text) for text in ("1.0", "2147483648", "+1")]
+    integers = ["1.0", "2147483648", "+1"]
+    lines += [csv_line(draw.choice(records), intergenic=text) for text in integers]
     whole = csv_line(records[0], disease_trait='a ",b', initial_sample_size="x,", ci_text='"')
     lines += [whole[:end] for end in range(13, 30)] + [whole + ",", whole + "," * 30_000]
     lines += [whole.removesuffix('""",TRUE'), "", "   ", ",,"]
@@ -117,8 +123,8 @@ def _lines(draw, records):
         "b.csv": [HEADER, *lines[100:], HEADER],
         "header_only.csv": [HEADER],
     }
-    named = [(name, line) for name, content in files.items() for line in content]
-    return [{"line_id": 3 * n, "file_name": name, "line": line} for n, (name, line) in enumerate(named)]
+    named = enumerate((name, line) for name, content in files.items() for line in content)
+    return [{"line_id": 3 * n, "file_name": name, "line": line} for n, (name, line) in named]
 
 
 def _reduced(draw, count):
@@ -138,7 +144,8 @@ def _reduced(draw, count):
 
 def _value_outcome(draw, run):
     label = {1: 0.1, 2: 2e6 + draw.random() / 4, 3: nan}.get(run, draw.gauss(0, 1))
-    return label, draw.choice([label, label + draw.gauss(0, 1) * (run != 1), *ODD_NUMBERS[: run % 5]])
+    error = draw.gauss(0, 1) * (run != 1)
+    return label, draw.choice([label, label + error, *ODD_NUMBERS[: run % 5]])
 
 
 def _trait_outcome(draw, run):

@@ -30,8 +30,8 @@ def listed(pairs: pd.DataFrame) -> dict:
 def test_search_within_a_cell_is_exact(seed, n_points, width, places):
     random = np.random.default_rng(seed)
     points = random.standard_cauchy((n_points, width)).round(places) + random.choice([0, 1e6])
-    ids = random.permutation(n_points)
-    offsets, found, distances = nearest_sites(points, ids, np.full(n_points, np.inf), points, ids, 5)
+    ids, radii = random.permutation(n_points), np.full(n_points, np.inf)
+    offsets, found, distances = nearest_sites(points, ids, radii, points, ids, 5)
     expected = brute_force.neighbours(pd.DataFrame(points, ids))
     for key, start, end in zip(ids, offsets, offsets[1:]):
         assert list(zip(distances[start:end], found[start:end])) == expected[key]
@@ -44,7 +44,8 @@ def test_search_across_cells_is_exact_with_ties_copies_and_outliers(spark, any_l
     rows = pd.DataFrame(points, random.permutation(len(points)), list("abc")).assign(kind=1)
     rows.iloc[:7, -1] = [2, 2, 2, 2, 3, 3, 4]
     found = nearest_neighbours(table_of(spark, rows), len(rows), "id", list("abc"), "kind")
-    assert listed(frame(found, "id", "neighbour_rank")) == true_neighbours(rows, list("abc"), "kind")
+    expected = true_neighbours(rows, list("abc"), "kind")
+    assert listed(frame(found, "id", "neighbour_rank")) == expected
 
 
 def test_approximate_neighbours_are_nearly_all_true(spark, any_dir, any_limits):
@@ -55,13 +56,15 @@ def test_approximate_neighbours_are_nearly_all_true(spark, any_dir, any_limits):
     pairs = frame(result, "row_id", "neighbour_rank")
     own, other = rows.loc[pairs.index.get_level_values(0)], rows.loc[pairs.neighbour_id]
     assert list(own.disease_trait) == list(other.disease_trait)
-    np.testing.assert_allclose(pairs.distance, np.linalg.norm(own[X].values - other[X].values, axis=1))
+    distances = np.linalg.norm(own[X].values - other[X].values, axis=1)
+    np.testing.assert_allclose(pairs.distance, distances)
 
     found, close = listed(pairs), 0
     assert found.keys() == expected.keys()
     for key, nearest in found.items():
         assert nearest == sorted(set(nearest))
-        assert all(ours[0] <= 2 * true[0] for ours, true in zip(nearest, expected[key], strict=True))
+        for (distance, _), (true_distance, _) in zip(nearest, expected[key], strict=True):
+            assert distance <= 2 * true_distance
         close += sum(distance <= expected[key][-1][0] for distance, _ in nearest)
     assert close >= 0.9 * len(pairs)
 

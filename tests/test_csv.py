@@ -39,7 +39,8 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, any_
     folder = write_files(tmp_path, a=lines[:30], b=lines[30:])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
-        assert frame(read_lines(spark, folder), "line_id").line.to_dict() == dict(enumerate(lines, 1))
+        numbered = frame(read_lines(spark, folder), "line_id")
+        assert numbered.line.to_dict() == dict(enumerate(lines, 1))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

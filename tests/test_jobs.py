@@ -26,6 +26,10 @@ def written(folder) -> set[str]:
     return {path.name for path in folder.iterdir()}
 
 
+def counts_of(scores: pd.DataFrame) -> set[tuple]:
+    return set(zip(scores.n_classes, scores.train_rows, scores.test_rows))
+
+
 def check_regression_scores(scores: pd.DataFrame, rows: pd.DataFrame) -> None:
     train, test = train_and_test(rows)
     assert list(scores.index) == ["cnn", "forest", "linear", "svr", "tree"]
@@ -38,7 +42,8 @@ def check_regression_scores(scores: pd.DataFrame, rows: pd.DataFrame) -> None:
 
 def test_regression_from_the_raw_catalogue(spark, any_dir, tmp_path):
     rows = reduced_lines(any_dir, "catalog_lines")
-    scores = frame(regress_catalog(spark, f"{any_dir}/catalog_lines.parquet", str(tmp_path)), "model")
+    result = regress_catalog(spark, f"{any_dir}/catalog_lines.parquet", str(tmp_path))
+    scores = frame(result, "model")
     check_regression_scores(scores, rows)
     assert written(tmp_path) > PREPARATION_TABLES | {"reduced_table", "network_losses"}
     predictions = frame(spark.read.parquet(f"{tmp_path}/predictions"), "model", "line_id")
@@ -87,11 +92,12 @@ def test_clustering_job(spark, data_dir):
 def test_classification_after_balancing_is_repeatable(spark, data_dir, tmp_path):
     sizes = brute_force.encodable_lines(data_dir, "panel_lines").disease_trait.value_counts()
     n_rows = len(sizes) * sizes.max()
-    runs = [tuples(classify_panel(spark, f"{data_dir}/panel_lines.parquet", str(tmp_path))) for _ in "12"]
+    lines = f"{data_dir}/panel_lines.parquet"
+    runs = [tuples(classify_panel(spark, lines, str(tmp_path))) for _ in range(2)]
     assert [row[:5] for row in runs[0]] == [row[:5] for row in runs[1]]
     scores = frame(spark.read.parquet(f"{tmp_path}/scores"), "model")
     assert list(scores.index) == ["svm", "tree"]
-    assert scores.iloc[:, :3].values.tolist() == [[len(sizes), 4 * n_rows // 5, -(-n_rows // 5)]] * 2
+    assert counts_of(scores) == {(len(sizes), 4 * n_rows // 5, -(-n_rows // 5))}
     assert scores.accuracy.min() > 0.6
     assert list(scores.accuracy) == list(scores.weighted_recall)
     assert written(tmp_path) > PREPARATION_TABLES | {"class_sizes", "tree_nodes", "predictions"}
@@ -102,7 +108,8 @@ def test_leak_free_classification(spark, any_dir, data_dir, tmp_path):
     sizes = train.disease_trait.value_counts()
     result = classify_panel_leak_free(spark, f"{any_dir}/panel_lines.parquet", str(tmp_path))
     scores = frame(result, "model")
-    assert scores.iloc[:, :3].values.tolist() == [[len(sizes), len(sizes) * sizes.max(), len(test)]] * 2
+    assert list(scores.index) == ["svm", "tree"]
+    assert counts_of(scores) == {(len(sizes), len(sizes) * sizes.max(), len(test))}
     predictions = frame(spark.read.parquet(f"{tmp_path}/predictions"), "model", "line_id")
     for model, own in predictions.groupby("model"):
         assert own.label[model].to_dict() == test.disease_trait.to_dict()

@@ -36,9 +36,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [("a", 8), ("b", 7)]
 
 
-def test_merging_in_portions_and_again_gives_the_same_table(spark, awkward_dir, tmp_path, any_limits):
+def test_merging_in_portions_or_twice_changes_nothing(spark, awkward_dir, tmp_path, any_limits):
     store_catalog_at(spark, f"{awkward_dir}/associations.parquet", str(tmp_path))
-    table, feed = clean_table(spark, str(tmp_path)), read_table(spark, awkward_dir, "association_feed")
+    table = clean_table(spark, str(tmp_path))
+    feed = read_table(spark, awkward_dir, "association_feed")
     merge_feed(table, feed.filter("released_at >= '2025-03-09'"))
     merge_feed(table, feed.filter("released_at < '2025-03-09'"))
     assert_matches_sql(table.read(), MERGE_FEED_INTO_CLEAN_TABLE, awkward_dir)

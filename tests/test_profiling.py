@@ -86,13 +86,15 @@ def test_sketches_over_far_more_values_than_they_hold(spark):
 def test_regression_scores(spark):
     pairs = [(1.0, 2.0), (2.0, 2.0), (3.0, 1.0), (6.0, 7.0), (1.0, nan), (None, 1.0)]
     rows = small_table(spark, pairs, "label double, prediction double")
-    assert tuples(metrics.regression_scores(rows))[0] == pytest.approx((4, 2, 3.5, 1.5, 1.5**0.5, 1, 4 / 7))
+    (scores,) = tuples(metrics.regression_scores(rows))
+    assert scores == pytest.approx((4, 2, 3.5, 1.5, 1.5**0.5, 1, 4 / 7))
     grid = actual_vs_predicted(rows, bins=2)
     assert tuples(grid) == [(0, 0, 3, 1.0, 6.0), (1, 2, 1, 1.0, 6.0)]
 
 
 @pytest.mark.parametrize(("zero_division", "precision"), [(1, 11 / 18), (0, 8 / 18)])
 def test_precision_of_a_class_that_is_never_predicted(spark, zero_division, precision):
-    rows = small_table(spark, ["aa", "aa", "ab", "bb", "ba", "cb"], "label string, prediction string")
+    pairs = list(zip("aaabbc", "aabbab"))
+    rows = small_table(spark, pairs, "label string, prediction string")
     (scores,) = tuples(metrics.classification_scores(rows, zero_division=zero_division))
     assert scores == pytest.approx((6, 0.5, precision, 0.5, 7 / 15))

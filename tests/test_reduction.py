@@ -8,7 +8,13 @@ from pyspark.ml.feature import PCA, MinMaxScaler, StringIndexer, VectorAssembler
 
 from tests import brute_force
 from tests.helpers import assert_close, assert_matches_sql, frame, table_of, tuples
-from traitmill.catalog import ANALYSIS_COLUMNS, NUMBER_COLUMNS, PREDICTOR_COLUMNS, SCORES, TEXT_COLUMNS
+from traitmill.catalog import (
+    ANALYSIS_COLUMNS,
+    NUMBER_COLUMNS,
+    PREDICTOR_COLUMNS,
+    SCORES,
+    TEXT_COLUMNS,
+)
 from traitmill.operators.columns import vector_to_columns
 from traitmill.operators.indexing import fit_dictionaries
 from traitmill.operators.moments import column_moments
@@ -86,7 +92,7 @@ def test_scores_equal_those_of_mllib_stages_up_to_sign(spark, data_dir):
     assert_close(frame(ours, "record_id").abs(), frame(theirs, "record_id").abs())
 
 
-def test_dictionaries_too_large_to_broadcast_give_the_same_indexes(spark, awkward_dir, tight_limits):
+def test_dictionaries_too_large_to_broadcast(spark, awkward_dir, tight_limits):
     indexed = features.index_feed_with_unseen(spark, awkward_dir)
     assert_matches_sql(indexed, features_sql.INDEX_FEED_WITH_UNSEEN, awkward_dir)
 
@@ -118,7 +124,8 @@ def test_saved_model_scores_like_the_fitted_one(spark, awkward_dir, tmp_path):
     model = fit_reduction(rows, PREDICTOR_COLUMNS)
     model.save(str(tmp_path))
     loaded = Reduction.load(spark, str(tmp_path))
-    assert tuples(loaded.transform(rows, components=3)) == tuples(model.transform(rows, components=3))
+    before, after = (tuples(each.transform(rows, components=3)) for each in (model, loaded))
+    assert before == after
     with pytest.raises(ValueError, match="cannot give 11"):
         model.transform(rows, components=11)
 

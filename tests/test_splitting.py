@@ -26,12 +26,15 @@ def test_large_buckets_are_narrowed_and_the_rows_never_shuffled(spark, tight_lim
 def test_both_ways_of_holding_out_validation_rows_agree(spark):
     split = exact_split(spark.range(103), "id")
     subsets = three_way_split(spark.range(103).repartition(5), "id")
-    assert tuples(subsets.groupBy("subset").count()) == [("test", 21), ("train", 65), ("validation", 17)]
+    sizes = tuples(subsets.groupBy("subset").count())
+    assert sizes == [("test", 21), ("train", 65), ("validation", 17)]
     validation = subsets.filter("subset = 'validation'").select("id")
     assert tuples(split.rows.filter(split.is_validation()).select("id")) == tuples(validation)
 
 
-@pytest.mark.parametrize(("n_rows", "share", "n_drawn"), [(9, 0.1, 0), (39, 0.1, 3), (100, 0.29, 29)])
+@pytest.mark.parametrize(
+    ("n_rows", "share", "n_drawn"), [(9, 0.1, 0), (39, 0.1, 3), (100, 0.29, 29)]
+)
 def test_sample_size(spark, n_rows, share, n_drawn):
     assert subsample(spark.range(n_rows), "id", share).count() == n_drawn
 

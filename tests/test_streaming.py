@@ -23,7 +23,7 @@ from traitmill.streaming.job import parquet_stream
 
 @pytest.fixture
 def run_roughly(spark, awkward_dir, tmp_path):
-    """Run a job over three shuffled portions of a table, with a crash once the second is written."""
+    """Run a job over three shuffled portions of a table, crashing once the second is written."""
 
     def run(table_name, make_job):
         table = pq.read_table(f"{awkward_dir}/{table_name}.parquet")
@@ -33,7 +33,8 @@ def run_roughly(spark, awkward_dir, tmp_path):
         def job_after_arrival_of(*numbers):
             for number in numbers:
                 pq.write_table(table.take(portions[number]), tmp_path / f"in/{number}.parquet")
-            rows = parquet_stream(spark, f"{tmp_path}/in", SCHEMAS[table_name], maxFilesPerTrigger=1)
+            schema = SCHEMAS[table_name]
+            rows = parquet_stream(spark, f"{tmp_path}/in", schema, maxFilesPerTrigger=1)
             return make_job(rows, f"{tmp_path}/out")
 
         job = job_after_arrival_of(0, 1)
@@ -55,8 +56,14 @@ JOBS = {
     feed.clean_feed: ("association_feed", streams_sql.STREAM_CLEAN_DISTINCT),
     feed.track_trait_shares: ("association_feed", streams_sql.STREAM_TRAIT_SHARES),
     feed.track_missing_by_week: ("association_feed", streams_sql.STREAM_MISSING_BY_WEEK),
-    monitoring.track_regression_errors: ("regression_predictions", streams_sql.STREAM_REGRESSION_METRICS),
-    monitoring.track_classification_scores: ("trait_predictions", streams_sql.STREAM_CLASSIFICATION_METRICS),
+    monitoring.track_regression_errors: (
+        "regression_predictions",
+        streams_sql.STREAM_REGRESSION_METRICS,
+    ),
+    monitoring.track_classification_scores: (
+        "trait_predictions",
+        streams_sql.STREAM_CLASSIFICATION_METRICS,
+    ),
 }
 
 
@@ -77,7 +84,9 @@ def test_result_is_empty_until_something_arrives(spark, tmp_path, make_job):
 
 def test_network_scoring_survives_a_crash(spark, run_roughly, awkward_dir, tmp_path):
     network = stored_network(spark, awkward_dir)
-    scored = run_roughly("reduced_features", lambda r, out: scoring.score_with_network(r, network, out))
+    scored = run_roughly(
+        "reduced_features", lambda rows, out: scoring.score_with_network(rows, network, out)
+    )
     assert_matches_sql(scored, streams_sql.STREAM_CNN_SCORING, awkward_dir)
     n_rows = len(brute_force.table(awkward_dir, "reduced_features"))
     assert spark.read.parquet(f"{tmp_path}/out/set_aside").count() == n_rows - scored.count()

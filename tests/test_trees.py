@@ -104,7 +104,8 @@ def test_classification_tree_predicts_leaf_majorities(spark, data_dir):
 def test_node_table_describes_the_training_rows(spark, any_dir):
     train, _ = train_and_test(brute_force.classification_rows(any_dir))
     reaching = {"T": train}
-    for node in frame(classification.tree_classifier_nodes(spark, any_dir), "node_path").itertuples():
+    nodes = frame(classification.tree_classifier_nodes(spark, any_dir), "node_path")
+    for node in nodes.itertuples():
         rows = reaching.pop(node.Index)
         assert node.n_rows == len(rows) > 0
         assert node.gini == pytest.approx(gini(rows.disease_trait), abs=1e-12)

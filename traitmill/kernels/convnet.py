@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 KERNEL, FILTERS, POOL, HIDDEN = 3, 32, 2, 64
 
@@ -59,9 +58,9 @@ class _Activations(NamedTuple):
 def _forward(weights: np.ndarray, inputs: np.ndarray) -> _Activations:
     """`windows` and `filtered` are indexed by place in the pool, then by row and pooled step."""
     conv, dense, last = layers_of(weights, inputs.shape[1]).values()
-    steps = (len(dense) - 1) // FILTERS * POOL
-    windows = sliding_window_view(inputs, KERNEL, axis=1)[:, :steps].reshape(-1, POOL, KERNEL)
-    windows = np.ascontiguousarray(windows.swapaxes(0, 1))
+    starts = np.arange((len(dense) - 1) // FILTERS * POOL)
+    windows = inputs.take(starts[:, None] + np.arange(KERNEL), axis=1)
+    windows = windows.reshape(-1, POOL, KERNEL).swapaxes(0, 1)
     filtered = windows @ conv[1:]
     pooled = np.maximum(filtered.max(axis=0) + conv[0], 0).reshape(len(inputs), -1)
     hidden = np.maximum(pooled @ dense[1:] + dense[0], 0)

@@ -8,7 +8,7 @@ from traitmill.kernels.arrays import group_members
 from traitmill.kernels.splits import LEAF, Nodes, divide
 
 _BLOCK_SITES = 384
-_CHUNK_QUERIES = 1024
+_CHUNK_QUERIES = 512
 # Bounds are widened by this relative amount, so floating-point error cannot hide a neighbour.
 SLACK = 1e-11
 
@@ -29,17 +29,17 @@ def nearest_sites(
     """
     tree = divide(sites, _BLOCK_SITES)
     blocks = group_members(tree.leaf_of(sites))
-    found = [np.empty((2, 0), np.int64)]
     with np.errstate(over="ignore", invalid="ignore"):
         bounds = radii**2 * (1 + SLACK)
-        for leaf, visitors in _visits(tree, queries, bounds, reach):
-            for start in range(0, len(visitors), _CHUNK_QUERIES):
-                chunk, block = visitors[start : start + _CHUNK_QUERIES], blocks[leaf]
-                bounds[chunk], query, site = _screen(queries[chunk], bounds[chunk], sites[block], k)
-                found.append(np.stack([chunk[query], block[site]]))
-        query, site = np.hstack(found)
-        squared = sum((ours[query] - theirs[site]) ** 2 for ours, theirs in zip(queries.T, sites.T))
-    distance = np.sqrt(squared)
+        candidates = [
+            (query, blocks[leaf][site], least)
+            for leaf, visitors in _visits(tree, queries, bounds, reach)
+            for query, site, least in _screen(queries, bounds, visitors, sites[blocks[leaf]], k)
+        ]
+        query, site, least = map(np.concatenate, zip(*candidates))
+        in_doubt = ~(least > bounds[query])
+        query, site = query[in_doubt], site[in_doubt]
+        distance = np.sqrt(sum((queries[query] - sites[site]).T ** 2))
     kept = np.flatnonzero((distance <= radii[query]) & (query_ids[query] != site_ids[site]))
     kept = kept[np.lexsort((site_ids[site[kept]], distance[kept], query[kept]))]
     kept = kept[np.arange(len(kept)) - np.searchsorted(query[kept], query[kept]) < k]
@@ -73,17 +73,30 @@ def _visits(
 
 
 def _screen(
-    queries: np.ndarray, bounds: np.ndarray, sites: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tighter bounds, and the pairs that may lie within them, from one matrix product."""
-    queries, sites = queries - sites[0], sites - sites[0]
-    query_norm, site_norm = (np.einsum("ij,ij->i", side, side) for side in (queries, sites))
-    error = SLACK * (query_norm + site_norm.max())
-    partial = np.column_stack([queries, np.ones(len(queries))]) @ np.vstack([-2 * sites.T, site_norm])
-    hopeful = np.flatnonzero(~(partial.min(axis=1) + query_norm > bounds + error))
-    squared, error = partial[hopeful] + query_norm[hopeful, None], error[hopeful]
-    if len(sites) > k:
-        # One of the nearest k + 1 may be the query itself.
-        bounds[hopeful] = np.fmin(bounds[hopeful], np.partition(squared, k, axis=1)[:, k] + error)
-    query, site = np.divmod(np.flatnonzero(~(squared > (bounds[hopeful] + error)[:, None])), len(sites))
-    return bounds, hopeful[query], site
+    queries: np.ndarray, bounds: np.ndarray, visitors: np.ndarray, sites: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Lower the visitors' bounds by a block of sites, using matrix products.
+
+    Yields the query, the site and the least possible squared distance of each pair still in doubt.
+    """
+    origin, sites = sites[0], sites - sites[0]
+    site_norms = np.einsum("ij,ij->i", sites, sites)
+    factors = np.column_stack([-2 * sites, site_norms])
+    # Reused for every chunk, since allocating the product costs as much as computing it.
+    scratch = np.empty(len(sites) * min(len(visitors), _CHUNK_QUERIES))
+    for start in range(0, len(visitors), _CHUNK_QUERIES):
+        chunk = visitors[start : start + _CHUNK_QUERIES]
+        points = queries[chunk] - origin
+        norms = np.einsum("ij,ij->i", points, points)
+        errors = SLACK * (norms + site_norms.max())
+        product = scratch[: len(sites) * len(chunk)].reshape(len(sites), -1)
+        np.matmul(factors, np.vstack([points.T, np.ones(len(chunk))]), out=product)
+
+        hopeful = np.flatnonzero(~(product.min(axis=0) + norms - errors > bounds[chunk]))
+        chunk, errors = chunk[hopeful], errors[hopeful]
+        least = product.T[hopeful] + (norms[hopeful] - errors)[:, None]
+        if len(sites) > k:
+            # One of the nearest k + 1 may be the query itself.
+            bounds[chunk] = np.fmin(bounds[chunk], np.partition(least, k)[:, k] + 2 * errors)
+        pairs = np.flatnonzero(~(least > bounds[chunk, None]))
+        yield chunk[pairs // len(sites)], pairs % len(sites), least.take(pairs)

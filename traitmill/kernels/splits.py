@@ -15,7 +15,7 @@ _BALANCE_BONUS = 1e-9
 
 
 class Nodes(NamedTuple):
-    """A tree as arrays by node number. A point goes left if its feature is at most the threshold."""
+    """A tree as arrays by node number. A feature at most the threshold leads left."""
 
     feature: np.ndarray
     threshold: np.ndarray

@@ -1 +1 @@
-"""Models. Each `fit_*` function returns an object whose `transform` adds its predictions to rows."""
+"""Models. Each `fit_*` function returns an object whose `transform` adds its predictions."""

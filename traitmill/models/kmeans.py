@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.numeric import squared_distance
-from traitmill.models.training import TrainingSet, ml_vector
+from traitmill.models.training import ML_VECTOR, TrainingSet
 from traitmill.settings import SEED
 
 
@@ -30,17 +30,17 @@ class Clusters:
         return rows.withColumn("_costs", costs).withColumns(nearest).drop("_costs")
 
     def summary(self, rows: DataFrame) -> DataFrame:
-        """Each cluster's `n_rows`, their summed squared distance `cost`, and centre `c1`, `c2`, ..."""
-        clusters = self.transform(rows).groupBy("cluster")
-        totals = clusters.agg(F.count("*").alias("n_rows"), F.expr("sum(distance * distance) AS cost"))
-        coordinates = enumerate(self.centres.T.tolist(), 1)
-        return totals.withColumns({f"c{n}": F.lit(axis)[F.col("cluster")] for n, axis in coordinates})
+        """Each cluster's `n_rows`, summed squared distance `cost`, and centre `c1`, `c2`, ..."""
+        cost = F.expr("sum(distance * distance) AS cost")
+        totals = self.transform(rows).groupBy("cluster").agg(F.count("*").alias("n_rows"), cost)
+        axes = enumerate(self.centres.T.tolist(), 1)
+        return totals.withColumns({f"c{n}": F.lit(axis)[F.col("cluster")] for n, axis in axes})
 
 
 def fit_kmeans(
     train: TrainingSet, k: int = 3, max_passes: int = 20, tolerance: float = 1e-4, seed: int = SEED
 ) -> Clusters:
     """Move `k` centres until none moves further than `tolerance`, or for `max_passes` passes."""
-    with train.shards(ml_vector(train.features).alias("features")) as shards:
-        model = KMeans(k=k, maxIter=max_passes, tol=tolerance, seed=seed).fit(shards)
-    return Clusters(train.features, np.array(model.clusterCenters()))
+    kmeans = KMeans(featuresCol=ML_VECTOR, k=k, maxIter=max_passes, tol=tolerance, seed=seed)
+    with train.ml_rows() as rows:
+        return Clusters(train.features, np.array(kmeans.fit(rows).clusterCenters()))

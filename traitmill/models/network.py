@@ -25,8 +25,11 @@ from traitmill.settings import SEED
 
 _log = logging.getLogger(__name__)
 
-WEIGHTS_SCHEMA = "layer string, from_unit int, to_unit int, weight double"
-
+_WEIGHTS_SCHEMA = "layer string, from_unit int, to_unit int, weight double"
+_LOSSES_SCHEMA = (
+    "epoch int, train_rows bigint, validation_rows bigint, "
+    "train_loss double, validation_loss double"
+)
 _PART_SCHEMA = "part bigint, vector binary"
 _MERGE_FAN_IN = 64
 
@@ -60,13 +63,13 @@ class Network:
             for name, layer in convnet.layers_of(self.weights, len(self.features)).items()
             for (row, unit), weight in np.ndenumerate(layer)
         ]
-        return small_table(spark, links, WEIGHTS_SCHEMA)
+        return small_table(spark, links, _WEIGHTS_SCHEMA)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, which is null unless every feature is finite."""
-        weights = self.weights
-        output = on_features(lambda x: pa.array(convnet.predict(weights, x)), self.features, "double")
-        return rows.withColumn("prediction", F.when(all_finite(self.features), output))
+        features, weights = self.features, self.weights
+        output = on_features(lambda x: pa.array(convnet.predict(weights, x)), features, "double")
+        return rows.withColumn("prediction", F.when(all_finite(features), output))
 
 
 class EpochLoss(NamedTuple):
@@ -87,8 +90,7 @@ class TrainedNetwork(Network):
 
     def loss_table(self, spark: SparkSession) -> DataFrame:
         """The history, one row per epoch."""
-        counts = "epoch int, train_rows bigint, validation_rows bigint"
-        return small_table(spark, self.history, f"{counts}, train_loss double, validation_loss double")
+        return small_table(spark, self.history, _LOSSES_SCHEMA)
 
 
 def fit_network(
@@ -112,7 +114,7 @@ def fit_network(
             plan = _Pass(state, epoch, epoch < epochs, batch_size, rate, seed)
             totals = _add_up(map_shards(shards, plan.run, _PART_SCHEMA), n_shards)
             counts, errors, weighted_state = np.split(totals, [2, 4])
-            losses = [float(error / count) if count else None for error, count in zip(errors, counts)]
+            losses = [float(error / n) if n else None for error, n in zip(errors, counts)]
             history.append(EpochLoss(epoch, *map(int, counts), *losses))
             _log.info("%s", history[-1])
             if plan.learns and counts[0]:

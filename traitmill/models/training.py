@@ -19,8 +19,11 @@ from traitmill.operators.splitting import Split
 from traitmill.runtime import cached, materialize_with, small_table
 from traitmill.settings import SEED
 
+ML_VECTOR = "_vector"
+
 _MAX_LISTED_CLASSES = 10_000
 _LEAST_SHARD_ROWS = 2000
+_SHARDS_PER_SUM = 32
 
 
 @dataclass(frozen=True)
@@ -52,24 +55,33 @@ class TrainingSet:
 
     @property
     def n_shards(self) -> int:
-        """How many tasks share the rows."""
+        """How many shards the rows make, each small enough to hold as a matrix."""
         return settings.task_count(self.rows.sparkSession, self.n_rows, _LEAST_SHARD_ROWS)
 
-    def shards(self, *columns: Column) -> AbstractContextManager[DataFrame]:
-        """The given columns in cached shards of even, bounded size.
+    @property
+    def n_summing_tasks(self) -> int:
+        """Tasks for a pass in which each shuffles large partial sums, so fewer are better."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(self.n_shards, max(cores, self.n_shards // _SHARDS_PER_SUM))
+
+    def matrix_shards(self, *extra: Column) -> AbstractContextManager[DataFrame]:
+        """Cached shards of doubles for `map_shards`: the features, then the extra columns."""
+        values = enumerate([*map(column, self.features), *extra])
+        return self._dealt(self.n_shards, [v.cast("double").alias(f"_{at}") for at, v in values])
+
+    def ml_rows(self, *extra: Column) -> AbstractContextManager[DataFrame]:
+        """Cached rows for MLlib: the `ml_vector` of the features, and the extra columns."""
+        return self._dealt(self.n_summing_tasks, [ml_vector(self.features), *extra])
+
+    def _dealt(self, n_parts: int, columns: Sequence[Column]) -> AbstractContextManager[DataFrame]:
+        """A hash of the key sets each row's partition and its place there.
 
-        A hash of the key sets each row's shard and its place there, so a rerun, or a shard rebuilt
-        after its executor is lost, holds the same rows in the same order.
+        So a rerun, or a partition rebuilt after its executor is lost, has the same rows in order.
         """
         draw = integer_draw(SEED, "shard", column(self.key)).alias("_draw")
-        dealt = self.rows.select(draw, *columns).repartition(self.n_shards, "_draw")
+        dealt = self.rows.select(draw, *columns).repartition(n_parts, "_draw")
         return cached(dealt.sortWithinPartitions("_draw").drop("_draw"))
 
-    def matrix_shards(self, *extra: Column) -> AbstractContextManager[DataFrame]:
-        """Shards of doubles for `map_shards`: the features, then the extra columns."""
-        values = [*map(column, self.features), *extra]
-        return self.shards(*(v.cast("double").alias(f"_{at}") for at, v in enumerate(values)))
-
 
 def map_shards(
     shards: DataFrame, function: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str
@@ -98,8 +110,8 @@ def on_features(
 
 
 def ml_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector."""
-    return array_to_vector(feature_vector(features))
+    """The features as an MLlib vector, named `ML_VECTOR`."""
+    return array_to_vector(feature_vector(features)).alias(ML_VECTOR)
 
 
 @dataclass(frozen=True)
@@ -117,9 +129,7 @@ class ClassList:
         classes = train.rows.groupBy(column(train.label).cast("string"))
         found = classes.agg(F.count("*"), F.expr(f"array({means})")).take(_MAX_LISTED_CLASSES + 1)
         if len(found) > _MAX_LISTED_CLASSES:
-            raise ValueError(
-                f"Over {_MAX_LISTED_CLASSES} classes: use fit_full_tree_classifier, which takes any number"
-            )
+            raise ValueError("Too many classes for this model: use fit_full_tree_classifier")
         names, sizes, centres = zip(*sorted(found))
         return cls(list(names), np.array(sizes), np.array(centres))
 

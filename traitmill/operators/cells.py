@@ -72,15 +72,16 @@ class Cells:
 def _descend(points: DataFrame, boxes: Measured, test: str, updates: dict[str, str]) -> DataFrame:
     updates = {"cell": "coalesce(child, cell)", **updates}
     joined = lookup(points, boxes, ["cell"], "left", F.expr(test))
-    return joined.selectExpr(
-        *(f"{updates[name]} AS {name}" if name in updates else quoted(name) for name in points.columns)
-    )
+    return joined.selectExpr(*(f"{updates.get(name, name)} AS {name}" for name in points.columns))
 
 
-def carve(points: DataFrame, axes: Sequence[str], cut: Cutter, capacity: int, seed: int) -> Cells:
-    """Cut each `cell` of stored points, level by level, until none holds more than `capacity`.
+def carve(
+    points: DataFrame, axes: Sequence[str], cut: Cutter, capacity: int, seed: int = settings.SEED
+) -> Cells:
+    """Cut each `cell` of stored points into boxes that should hold at most `capacity` points.
 
-    Equal points cannot be parted, so the caller collapses them first.
+    Levels are added until it is certain that every cell fits a task. Equal points cannot be parted,
+    so the caller collapses them first.
     """
 
     def boxes_of(drawn: pa.Table) -> pa.Table:
@@ -93,13 +94,14 @@ def carve(points: DataFrame, axes: Sequence[str], cut: Cutter, capacity: int, se
             columns |= {f"low_{x}": low[:, at], f"high_{x}": high[:, at]}
         return pa.table(columns).slice(0, len(low) if len(low) > 1 else 0)
 
-    schema = "cell string, child string" + "".join(f", low_{x} double, high_{x} double" for x in axes)
+    borders = ", ".join(f"low_{x} double, high_{x} double" for x in axes)
+    schema = f"cell string, child string, {borders}"
     levels = []
     while True:
         sizes = points.groupBy("cell").count()
-        oversized = measure(sizes.filter(F.col("count") > capacity))
+        oversized = measure(sizes.filter(F.col("count") > capacity), largest=F.max("count"))
         if not oversized.n_rows:
-            return Cells(axes, levels)
+            break
         drawn = (
             lookup(points, oversized, ["cell"])
             .withColumn("draw", uniform_draw(seed, "cells", *points.columns))
@@ -107,6 +109,9 @@ def carve(points: DataFrame, axes: Sequence[str], cut: Cutter, capacity: int, se
         )
         boxes = measure(drawn.groupBy("cell").applyInArrow(boxes_of, schema))
         if not boxes.n_rows:
-            return Cells(axes, levels)
+            break
         levels.append(boxes)
+        if oversized.facts["largest"] <= settings.rows_per_task(points.sparkSession):
+            break
         points = Cells(axes, [boxes]).place(points)
+    return Cells(axes, levels)

@@ -13,7 +13,9 @@ from traitmill.operators.metrics import OUTCOME
 from traitmill.operators.scaling import column_bounds
 
 
-def actual_vs_predicted(predictions: DataFrame, by: Sequence[str] = (), bins: int = 20) -> DataFrame:
+def actual_vs_predicted(
+    predictions: DataFrame, by: Sequence[str] = (), bins: int = 20
+) -> DataFrame:
     """Rows per `label_bin` and `prediction_bin` over each group's range of labels.
 
     The diagonal runs from `label_min` to `label_max`. Predictions below that range fall in bin -1,

@@ -21,7 +21,7 @@ def select_fields(rows: DataFrame, fields: Sequence[str] | Mapping[str, str]) ->
 
 
 def feature_role(data_type: DataType) -> str:
-    """How a column of this type enters a model: `numeric`, `categorical` or `other` (not at all)."""
+    """How a column of this type enters a model: `numeric`, `categorical` or not (`other`)."""
     if isinstance(data_type, NumericType):
         return "numeric"
     return "categorical" if isinstance(data_type, (StringType, BooleanType)) else "other"

@@ -101,7 +101,8 @@ def _measure_columns(
 ) -> tuple[dict[str, int], dict[str, int]]:
     """The entries and the bytes of each column's dictionary."""
     sizes, n_bytes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-    totals = entries.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(entries)))
+    entry_bytes = row_bytes(entries.select("category", "n_rows"))
+    totals = entries.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes))
     for name, size, weight in totals.collect():
         if name in sizes:
             sizes[name], n_bytes[name] = size, weight

@@ -1,30 +1,38 @@
 """Joins and cogroups that hold up when one key carries a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from traitmill import settings
 from traitmill.functions.names import quoted
-from traitmill.runtime import materialize_with, small_table
+from traitmill.runtime import materialize_with
 
 _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 32
-# A key outside the heaviest this many holds under one part in this many of the rows.
-_MAX_HOT_KEYS = 50_000
+# Bounds the broadcast of heavy keys. One beyond it is joined unsalted, and holds under a millionth
+# of the rows.
+_MAX_HEAVY_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table whose size has been counted, not estimated."""
+    """A stored table whose size has been counted, not estimated, and any other `facts` of it."""
 
     table: DataFrame
     n_rows: int
     n_bytes: int
+    facts: Mapping[str, Any] | None = None
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to copy to every executor."""
+        return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -38,10 +46,11 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
-def measure(table: DataFrame) -> Measured:
-    """Materialize a table and count its rows and bytes on the way."""
-    stored, size = materialize_with(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes(table)))
-    return Measured(stored, size["n_rows"], size["n_bytes"] or 0)
+def measure(table: DataFrame, **facts: Column) -> Measured:
+    """Materialize a table, counting its size and evaluating the named aggregates on the way."""
+    size = {"n_rows": F.count("*"), "n_bytes": F.sum(row_bytes(table))}
+    stored, found = materialize_with(table, **size, **facts)
+    return Measured(stored, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
 
 
 def equal_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -64,11 +73,11 @@ def lookup(
     heavy keys dealt over several tasks by the hash of all their columns, so `rows` should include
     an identifier. `key_source` is a cheaper table with the same keys as `rows` to count them in.
     """
-    table = side.table
-    if side.n_bytes <= settings.broadcast_bytes(rows.sparkSession):
-        table = F.broadcast(table)
+    if side.fits_broadcast:
+        table = F.broadcast(side.table)
     else:
-        rows, table = _salted(rows, table, keys, rows if key_source is None else key_source)
+        census = KeyCensus(rows if key_source is None else key_source, keys)
+        rows, table = census.salt(rows, census.screen(side.table))
         keys = [*keys, _SALT]
     renamed = {key: f"_key_{position}" for position, key in enumerate(keys)}
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
@@ -83,7 +92,7 @@ def apply_by_key(
     side: DataFrame,
     key: str,
     function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
     n_tasks: int,
     most_per_key: int | None = None,
 ) -> DataFrame:
@@ -94,32 +103,46 @@ def apply_by_key(
     """
     keys = [key]
     if most_per_key is None or most_per_key > settings.rows_per_task(rows.sparkSession):
-        rows, side = _salted(rows, side, keys, rows)
+        rows, side = KeyCensus(rows, keys).salt(rows, side)
         keys = [key, _SALT]
     left, right = (table.repartition(n_tasks, *keys).groupBy(*keys) for table in (rows, side))
     return left.cogroup(right).applyInArrow(function, schema)
 
 
-def _salted(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], key_source: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row one of its key's salts, and repeat the side for all of them."""
-    spark = rows.sparkSession
-    portion = settings.rows_per_task(spark)
-    key_hash = F.xxhash64(*map(quoted, keys))
-    counts = key_source.groupBy(key_hash).count().filter(F.col("count") > portion)
-    heaviest = counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not heaviest:
-        return rows.withColumn(_SALT, F.lit(0)), side.withColumn(_SALT, F.lit(0))
-    portions = [(hashed, -(-count // portion)) for hashed, count in heaviest]
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
-        hot = F.broadcast(small_table(spark, portions, "_hash bigint, _n_salts bigint"))
-        marked = table.join(hot, key_hash == F.col("_hash"), "left")
-        return marked.withColumn(_SALT, salt).drop("_hash", "_n_salts")
-
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), n_salts)),
-        with_salt(side, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+class KeyCensus:
+    """The keys of a table and how heavy each is, by hash. A collision costs only time."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._spark = rows.sparkSession
+        self._key_hash = F.xxhash64(*map(quoted, keys))
+        portions = F.ceil(F.count("*") / settings.rows_per_task(self._spark)).alias("_portions")
+        counts = rows.groupBy(self._key_hash.alias("_hash")).agg(portions)
+        self._keys = measure(counts, n_heavy=F.expr("count_if(_portions > 1)"))
+
+    def screen(self, side: DataFrame) -> DataFrame:
+        """If the keys are few enough to broadcast, drop the side's rows that match none of them.
+
+        A small batch then scans a huge side without shuffling it.
+        """
+        if not self._keys.fits_broadcast:
+            return side
+        return self._join(side, self._keys.table, "left_semi")
+
+    def salt(self, rows: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Put each row in one of its key's portions, and repeat the side for every portion."""
+        if not self._keys.facts["n_heavy"]:
+            return rows.withColumn(_SALT, F.lit(0)), side.withColumn(_SALT, F.lit(0))
+        heavy = self._keys.table.filter("_portions > 1")
+        heavy = heavy.orderBy(F.desc("_portions"), "_hash").limit(_MAX_HEAVY_KEYS)
+        portions = F.coalesce("_portions", F.lit(1))
+
+        def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+            return self._join(table, heavy, "left").withColumn(_SALT, salt).drop(*heavy.columns)
+
+        return (
+            with_salt(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), portions)),
+            with_salt(side, F.explode(F.sequence(F.lit(0), portions - 1))),
+        )
+
+    def _join(self, table: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+        return table.join(F.broadcast(hashes), self._key_hash == F.col("_hash"), how)

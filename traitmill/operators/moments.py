@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from traitmill.functions.names import quoted
 from traitmill.functions.numeric import weighted_sum
 
+_ORIGIN_ROWS = 31
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -37,13 +39,13 @@ def column_moments(
 ) -> Moments:
     """The moments of columns of finite numbers, from one aggregate of plain sums.
 
-    Values are measured from an `origin` near the data, which keeps the sums accurate. Without one,
-    a first pass finds the means.
+    Values are measured from an `origin` amid the data. Which point that is does not change the
+    result but keeps the sums accurate, so by default the median of a few rows serves.
     """
     width = len(columns)
     if origin is None:
-        means = rows.selectExpr(*(f"avg(double({quoted(name)}))" for name in columns)).first()
-        origin = [mean or 0.0 for mean in means]
+        some = rows.selectExpr(*(f"double({quoted(name)})" for name in columns)).take(_ORIGIN_ROWS)
+        origin = np.median(some, axis=0) if some else np.zeros(width)
     shifted = rows.select(
         [weighted_sum([name], [1], -origin[at]).alias(f"x{at}") for at, name in enumerate(columns)]
     )

@@ -17,7 +17,6 @@ from traitmill.kernels.splits import divide
 from traitmill.operators.cells import as_coordinates, axis_names, carve, cell_plan
 from traitmill.operators.joins import apply_by_key
 from traitmill.runtime import materialize
-from traitmill.settings import SEED
 
 _FOUND = "found array<struct<distance double, neighbour_id bigint>>"
 
@@ -31,7 +30,7 @@ def nearest_neighbours(
     k: int = 5,
     stretch: float = 1.0,
 ) -> DataFrame:
-    """Each row's `k` nearest others in its group: `key`, `neighbour_rank`, `neighbour_id`, `distance`.
+    """Each row's `k` nearest in its group: `key`, `neighbour_rank`, `neighbour_id`, `distance`.
 
     The `n_rows` rows have a unique integer key, finite features and an integer group, and are read
     twice. Distance is Euclidean, and ties go to the least key. A `stretch` above 1 searches fewer
@@ -39,11 +38,14 @@ def nearest_neighbours(
     """
     axes = axis_names(features)
     points = rows.selectExpr(
-        f"string({quoted(group)}) AS cell", f"bigint({quoted(key)}) AS id", *as_coordinates(features)
+        f"string({quoted(group)}) AS cell",
+        f"bigint({quoted(key)}) AS id",
+        *as_coordinates(features),
     )
     capacity, n_tasks = cell_plan(rows.sparkSession, n_rows)
     sites = materialize(_first_copies(points, axes, k + 1))
-    cells = carve(sites, axes, lambda drawn, most: divide(to_matrix(drawn, axes), most), capacity, SEED)
+    cells = carve(sites, axes, lambda drawn, most: divide(to_matrix(drawn, axes), most), capacity)
+    sites = cells.place(sites)
 
     def search(queries: DataFrame, carried: Sequence[str]) -> DataFrame:
         def search_cell(asking: pa.Table, present: pa.Table) -> pa.Table:
@@ -51,7 +53,7 @@ def nearest_neighbours(
             return asking.select(carried).append_column("found", found)
 
         schema = f"{queries.select(*carried).schema.toDDL()}, {_FOUND}"
-        return apply_by_key(queries, cells.place(sites), "cell", search_cell, schema, n_tasks, n_rows)
+        return apply_by_key(queries, sites, "cell", search_cell, schema, n_tasks, n_rows)
 
     queries = cells.place(points).withColumn("radius", F.lit(float("inf")))
     if not cells.levels:
@@ -104,5 +106,8 @@ def _search_cell(
 
 def _ranked(found: DataFrame, key: str) -> DataFrame:
     return found.selectExpr("id", "posexplode(found) AS (position, pair)").selectExpr(
-        f"id AS {quoted(key)}", "position + 1 AS neighbour_rank", "pair.neighbour_id", "pair.distance"
+        f"id AS {quoted(key)}",
+        "position + 1 AS neighbour_rank",
+        "pair.neighbour_id",
+        "pair.distance",
     )

@@ -45,7 +45,7 @@ def approximate_cardinality(
 
 
 def frequent_categories(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Every value that fills at least `share` of a column's non-null cells, and none under half that.
+    """Every value that fills `share` of a column's non-null cells, and none under half of that.
 
     `approx_count` is off by less than a quarter of `share` of those cells.
     """

@@ -20,7 +20,7 @@ from traitmill.settings import SEED
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 
-_BUCKET_DIGITS = 3
+_BUCKET_DIGITS = 2
 
 
 def _part(share: float, n_rows: int) -> Fraction:

@@ -55,10 +55,11 @@ def balance_panel(spark: SparkSession, input_path: str, output_path: str) -> Dat
 
 
 def cluster_panel(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """The clustering job: write and return `clusters`, each balanced row's cluster beside its trait."""
+    """The clustering job: write and return `clusters`, each balanced row's cluster and trait."""
     balanced = write_balanced_table(spark, input_path, output_path)
     clusters = fit_kmeans(TrainingSet(balanced, balanced.count(), BALANCED_KEY, FEATURES))
+    line = f"if(is_synthetic, NULL, base_id) AS {LINE_KEY}"
     assigned = clusters.transform(balanced).selectExpr(
-        f"if(is_synthetic, NULL, base_id) AS {LINE_KEY}", "is_synthetic", TRAIT, "cluster", *FEATURES
+        line, "is_synthetic", TRAIT, "cluster", *FEATURES
     )
     return write_table(assigned, f"{output_path}/clusters")

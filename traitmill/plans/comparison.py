@@ -26,7 +26,8 @@ def fit_and_predict(
     def run(name: str) -> tuple[Predictor, DataFrame]:
         model = fits[name]()
         predictions = model.transform(test).select(key, F.col(label).alias("label"), "prediction")
-        return model, write_table(predictions, f"{path}/model={name}").withColumn("model", F.lit(name))
+        stored = write_table(predictions, f"{path}/model={name}")
+        return model, stored.withColumn("model", F.lit(name))
 
     models, tables = zip(*together(test.sparkSession, *(partial(run, name) for name in fits)))
     return dict(zip(fits, models)), reduce(DataFrame.unionByName, tables)

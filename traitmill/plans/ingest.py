@@ -46,18 +46,23 @@ def file_tallies(checked: DataFrame) -> DataFrame:
 def ingest_catalog(
     spark: SparkSession, input_path: str, output_path: str, header: Sequence[str] = CATALOG_HEADER
 ) -> DataFrame:
-    """Write `accepted`, `quarantine` and `header_problems`; return every line's status and values."""
+    """Load raw catalogue files, and return every line's status and values.
+
+    Writes `accepted`, `quarantine` and `header_problems`, the files that lack a needed heading.
+    """
     lines = read_lines(spark, input_path)
 
     def load_lines() -> DataFrame:
         checked = materialize(check_lines(lines, header))
-        write_tables(output_path, accepted=accepted_rows(checked), quarantine=quarantined_lines(checked))
+        write_tables(
+            output_path, accepted=accepted_rows(checked), quarantine=quarantined_lines(checked)
+        )
         return checked
 
     def report_headers() -> None:
-        problems = write_table(header_problems(lines, ANALYSIS_FIELDS), f"{output_path}/header_problems")
-        if n_files := problems.count():
-            _log.warning("%d files lack a needed heading: see %s/header_problems", n_files, output_path)
+        path = f"{output_path}/header_problems"
+        if n_files := write_table(header_problems(lines, ANALYSIS_FIELDS), path).count():
+            _log.warning("%d files lack a needed heading: see %s", n_files, path)
 
     checked, _ = together(spark, load_lines, report_headers)
     return checked.select("line_id", "status", *ANALYSIS_COLUMNS)

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill import settings
 from traitmill.catalog import ANALYSIS_COLUMNS, ANALYSIS_SCHEMA, REQUIRED_COLUMNS
 from traitmill.functions.dates import utc_date
 from traitmill.operators.cleaning import drop_incomplete
-from traitmill.operators.joins import measure
+from traitmill.operators.joins import KeyCensus
 from traitmill.plans.preparation import clean_records
+from traitmill.runtime import materialize
 from traitmill.sources.keyed_table import KeyedTable
 
-_BYTES_PER_HASH = 32
-
 
 def clean_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table at a path: one row per association, with its `origin` and `first_release`."""
@@ -32,24 +30,19 @@ def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
     Only those rows are written. Merging the same records again, or in other portions and another
     order, gives the same table.
     """
-    released = measure(
+    released = materialize(
         drop_incomplete(feed, REQUIRED_COLUMNS)
         .groupBy(*ANALYSIS_COLUMNS)
         .agg(F.min(utc_date("released_at")).alias("released_on"))
     )
-    stored = table.read()
-    if released.n_rows * _BYTES_PER_HASH <= settings.broadcast_bytes(table.spark):
-        # A small feed screens the stored rows by hash, so that few of them are shuffled.
-        row_hash = F.xxhash64(*ANALYSIS_COLUMNS)
-        hashes = F.broadcast(released.table.select(row_hash.alias("feed_hash")))
-        stored = stored.join(hashes, row_hash == F.col("feed_hash"), "left_semi")
-    both = stored.unionByName(released.table, allowMissingColumns=True)
+    stored = KeyCensus(released, ANALYSIS_COLUMNS).screen(table.read())
+    both = stored.unionByName(released, allowMissingColumns=True)
     matched = both.groupBy(*ANALYSIS_COLUMNS).agg(
         F.expr("if(bool_or(origin = 'catalog'), 'catalog', 'feed') AS origin"),
         F.min("first_release").alias("stored_release"),
         F.min("released_on").alias("first_release"),
     )
-    is_news = "first_release IS NOT NULL AND (stored_release IS NULL OR first_release < stored_release)"
+    is_news = "coalesce(first_release < stored_release, first_release IS NOT NULL)"
     table.upsert(matched.filter(is_news).drop("stored_release"))
 
 

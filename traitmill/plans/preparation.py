@@ -101,6 +101,6 @@ def reduce_records(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 
 def export_reduced_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """The preparation job: write the scores as the CSV folder `reduced_table`, and read them back."""
+    """The preparation job: write the scores as CSV in `reduced_table`, and read them back."""
     scores = reduce_records(spark, input_path, output_path)
     return export_scores(scores, f"{output_path}/{REDUCED_TABLE}", LINE_KEY, SCORES)

@@ -13,7 +13,8 @@ SAME_TRAIT_NEIGHBOURS = f"""
     pairs AS (
         SELECT a.row_id, b.row_id AS neighbour_id,
                sqrt({each("(a.{0} - b.{0}) * (a.{0} - b.{0})", FEATURES, " + ")}) AS distance
-        FROM minority a JOIN minority b ON a.disease_trait = b.disease_trait AND a.row_id <> b.row_id)
+        FROM minority a JOIN minority b
+          ON a.disease_trait = b.disease_trait AND a.row_id <> b.row_id)
     SELECT row_id, (row_number() OVER nearest)::INTEGER AS neighbour_rank, neighbour_id, distance
     FROM pairs WINDOW nearest AS (PARTITION BY row_id ORDER BY distance, neighbour_id)
     QUALIFY neighbour_rank <= 5"""

@@ -22,7 +22,8 @@ CLEANING_LOSS_BY_TRAIT = f"""
     SELECT *, 100 * raw_rows / sum(raw_rows) OVER () AS raw_percentage,
            100 * clean_rows / nullif(sum(clean_rows) OVER (), 0) AS clean_percentage
     FROM (
-        SELECT disease_trait, count(*) AS raw_rows, count(*) FILTER ({IS_COMPLETE}) AS complete_rows,
+        SELECT disease_trait, count(*) AS raw_rows,
+               count(*) FILTER ({IS_COMPLETE}) AS complete_rows,
                count(DISTINCT ({ANALYSIS})) FILTER ({IS_COMPLETE}) AS clean_rows
         FROM associations GROUP BY disease_trait)"""
 

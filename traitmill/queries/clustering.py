@@ -38,4 +38,5 @@ def cluster_trait_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_to_trait_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trait panel reduced, balanced and clustered: each row's cluster beside its trait."""
-    return cluster_panel(spark, table_path(data_dir, "panel_lines"), new_folder(spark, "clustering"))
+    lines = table_path(data_dir, "panel_lines")
+    return cluster_panel(spark, lines, new_folder(spark, "clustering"))

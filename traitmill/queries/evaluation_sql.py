@@ -45,7 +45,8 @@ REGRESSION_METRICS = """
         SELECT run_id, model, if(isfinite(label) AND isfinite(prediction), label, NULL) AS actual,
                actual - prediction AS miss
         FROM regression_predictions),
-    shifted AS (SELECT *, actual - min(actual) OVER (PARTITION BY run_id, model) AS rise FROM marked)
+    shifted AS (
+        SELECT *, actual - min(actual) OVER (PARTITION BY run_id, model) AS rise FROM marked)
     SELECT run_id, model, count(miss) AS n_scored, count(*) - count(miss) AS n_skipped,
            avg(miss * miss) AS mse, sqrt(mse) AS rmse, avg(abs(miss)) AS mae,
            if(max(rise) = 0, (mse = 0)::DOUBLE, 1 - mse / var_pop(rise)) AS r2
@@ -68,7 +69,8 @@ CONFUSION_COUNTS = f"""
     FROM {SCORED_TRAITS} GROUP BY run_id, model, label, prediction"""
 
 ACTUAL_VS_PREDICTED_GRID = f"""
-    SELECT run_id, model, {_bin("label", 20)} AS label_bin, {_bin("prediction", 20)} AS prediction_bin,
+    SELECT run_id, model, {_bin("label", 20)} AS label_bin,
+           {_bin("prediction", 20)} AS prediction_bin,
            count(*) AS n_rows, low AS label_min, high AS label_max
     FROM (
         SELECT *, min(label) OVER same AS low, max(label) OVER same AS high FROM {SCORED_VALUES}

@@ -7,6 +7,7 @@ from traitmill.catalog import (
     ANALYSIS_COLUMNS,
     NUMBER_COLUMNS,
     PREDICTOR_COLUMNS,
+    SCORES,
     TARGET,
     TEXT_COLUMNS,
     TRAIT,
@@ -64,7 +65,8 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_feed_with_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed record under the catalogue's dictionaries, and how many of its values they lack."""
     dictionaries = fit_dictionaries(encodable_catalog(spark, data_dir), TEXT_COLUMNS)
-    feed = distinct_rows(read_table(spark, data_dir, "association_feed"), ["feed_id", *TEXT_COLUMNS])
+    deliveries = read_table(spark, data_dir, "association_feed")
+    feed = distinct_rows(deliveries, ["feed_id", *TEXT_COLUMNS])
     n_unseen = dictionaries.count_unseen().alias("n_unseen")
     return dictionaries.transform(feed).select("feed_id", *_INDEXES, n_unseen)
 
@@ -101,7 +103,7 @@ def pca_scores_for_95_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's scores on the fewest components that keep 95% of the variance, one per row."""
     records = _stored_catalog(spark, data_dir)
     reduction, scores = fit_and_reduce(records, ANALYSIS_COLUMNS, keep=[RECORD_KEY])
-    kept = feature_vector(scores.columns[1:][: reduction.axes.count_for(0.95)]).cast("array<double>")
+    kept = feature_vector(SCORES[: reduction.axes.count_for(0.95)]).cast("array<double>")
     stacked = scores.select(RECORD_KEY, F.posexplode(kept).alias("position", "score"))
     return stacked.selectExpr(RECORD_KEY, "position + 1 AS component", "score")
 

@@ -28,7 +28,8 @@ CATEGORY_DICTIONARIES = f"{_WITH_DICTIONARIES} SELECT * FROM dictionaries"
 INDEX_CATEGORIES = f"{_WITH_DICTIONARIES} SELECT record_id, {_INDEXES} FROM records"
 
 INDEX_FEED_WITH_UNSEEN = f"""{_WITH_DICTIONARIES}
-    SELECT feed_id, {_INDEXES}, {each(f"({_INDEX} IS NULL)::INTEGER", TEXT_COLUMNS, " + ")} AS n_unseen
+    SELECT feed_id, {_INDEXES},
+           {each(f"({_INDEX} IS NULL)::INTEGER", TEXT_COLUMNS, " + ")} AS n_unseen
     FROM (SELECT DISTINCT ON (feed_id) * FROM association_feed)"""
 
 FEATURE_VECTORS_TO_COLUMNS = f"""{_WITH_DICTIONARIES}

@@ -39,7 +39,8 @@ def column_names(names: Sequence[str]) -> str:
 def trait_shares(rows: str) -> str:
     """Each trait's count and percentage among the complete, distinct rows."""
     return f"""
-        SELECT disease_trait, count(*) AS n_rows, 100 * count(*) / sum(count(*)) OVER () AS percentage
+        SELECT disease_trait, count(*) AS n_rows,
+               100 * count(*) / sum(count(*)) OVER () AS percentage
         FROM (SELECT DISTINCT {ANALYSIS} FROM {rows} WHERE {IS_COMPLETE}) GROUP BY disease_trait"""
 
 

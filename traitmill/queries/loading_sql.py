@@ -14,10 +14,12 @@ _INTEGER = r"'[+-]?\d+'"
 _NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity'"
 
 _FIELDS = """(
-    SELECT *, upper(f[1]) IS NOT DISTINCT FROM 'ADDED' AS is_header, trim(line, ' ') = '' AS is_blank
+    SELECT *, upper(f[1]) IS NOT DISTINCT FROM 'ADDED' AS is_header,
+           trim(line, ' ') = '' AS is_blank
     FROM (
         SELECT *, [
-            nullif(if(x LIKE '"%', replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"'), x), '')
+            nullif(if(x LIKE '"%',
+                      replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"'), x), '')
             FOR x IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1)] AS f
         FROM catalog_lines))"""
 

@@ -13,7 +13,8 @@ CNN_BATCH_SCORING = f"""
         FROM inputs, range(8) AS steps(step), network_weights
         WHERE layer = 'conv' GROUP BY row_id, step, to_unit),
     pooled AS (
-        SELECT row_id, 32 * (step // 2) + to_unit AS from_unit, max(v) AS v FROM filtered GROUP BY ALL
+        SELECT row_id, 32 * (step // 2) + to_unit AS from_unit, max(v) AS v
+        FROM filtered GROUP BY ALL
         UNION ALL SELECT row_id, -1, 1 FROM inputs),
     hidden AS (
         SELECT row_id, to_unit AS from_unit, greatest(sum(weight * v), 0) AS v

@@ -13,6 +13,7 @@ from traitmill.queries.loading_sql import CHECKED_LINES
 from traitmill.queries.regression_sql import CNN_BATCH_SCORING
 
 _SCORED_ON = "make_timestamp(epoch_us(scored_at))::DATE AS scored_on"
+_DATED_TRAITS = f"(SELECT *, {_SCORED_ON} FROM {SCORED_TRAITS})"
 
 STREAM_CSV_INGEST = f"""
     SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_blank) AS n_blank,
@@ -45,4 +46,4 @@ STREAM_REGRESSION_METRICS = f"""
 
 STREAM_CLASSIFICATION_METRICS = f"""
     SELECT * EXCLUDE (weighted_recall)
-    FROM ({weighted_scores(f"(SELECT *, {_SCORED_ON} FROM {SCORED_TRAITS})", "scored_on, model")})"""
+    FROM ({weighted_scores(_DATED_TRAITS, "scored_on, model")})"""

@@ -10,7 +10,7 @@ ROWS_PER_TASK = "spark.traitmill.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a table is copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

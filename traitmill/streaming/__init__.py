@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each function takes a streaming DataFrame and an output path and returns a `StreamJob`. No job uses a
-watermark: a late or repeated row is handled correctly however long after the first it arrives.
+Each function takes a streaming DataFrame and an output path and returns a `StreamJob`. No job uses
+a watermark: a late or repeated row is handled correctly however long after the first it arrives.
 """

@@ -1,5 +1,9 @@
 """Cleaning, monitoring and reducing the feed of newly released records."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,21 @@ from traitmill.streaming.job import AppendTable, StreamJob
 _FEED_KEY = "feed_id"
 
 
+def _once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive for each value of a non-null key.
+
+    `dropDuplicates` on a stream sends every copy of a key to one task. Dropping the repeats within
+    each Arrow batch beforehand keeps a flood of copies out of that shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch[key].dictionary_encode().indices, return_index=True)
+            yield batch.take(first)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def _first_seen(feed: DataFrame) -> DataFrame:
     """Each complete association on its first arrival.
 
@@ -25,7 +44,7 @@ def _first_seen(feed: DataFrame) -> DataFrame:
     values = [f"{name} + 0" if name in NUMBER_COLUMNS else name for name in ANALYSIS_COLUMNS]
     digest = f"unhex(sha2(to_json(struct({', '.join(values)})), 256)) AS digest"
     complete = drop_incomplete(feed, REQUIRED_COLUMNS).selectExpr(*ANALYSIS_COLUMNS, digest)
-    return complete.dropDuplicates(["digest"]).drop("digest")
+    return _once_per_key(complete, "digest").drop("digest")
 
 
 def clean_feed(feed: DataFrame, output_path: str) -> StreamJob:
@@ -53,10 +72,11 @@ def track_missing_by_week(feed: DataFrame, output_path: str) -> StreamJob:
         *(is_missing(feed.schema[name]).alias(name) for name in ANALYSIS_COLUMNS),
     )
     keys = ["week_start", "column_name"]
+    n_missing = [F.count_if(name).alias(name) for name in ANALYSIS_COLUMNS]
     weeks = (
-        flags.dropDuplicates([_FEED_KEY])
+        _once_per_key(flags, _FEED_KEY)
         .groupBy("week_start")
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in ANALYSIS_COLUMNS))
+        .agg(F.count("*").alias("n_rows"), *n_missing)
         .unpivot(["week_start", "n_rows"], None, "column_name", "n_missing")
         .select(*keys, "n_rows", "n_missing")
     )
@@ -82,5 +102,5 @@ def reduce_feed(feed: DataFrame, model_path: str, output_path: str) -> StreamJob
             set_aside.append(unusable_rows(batch, NUMBER_COLUMNS), batch_id)
             scores.append(model.transform(usable, keep=[_FEED_KEY, TRAIT]), batch_id)
 
-    records = feed.dropDuplicates([_FEED_KEY])
+    records = _once_per_key(feed, _FEED_KEY)
     return StreamJob(records, output_path, write_batch, lambda: scores.read(schema))

@@ -27,7 +27,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str |
 
 
 def line_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Lines as they arrive in a Parquet table of lines, or in CSV files, which give no `line_id`."""
+    """Lines as they arrive in a Parquet table of lines or, without `line_id`, in CSV files."""
     if is_line_table(path):
         return parquet_stream(spark, path, LINES_SCHEMA, **options)
     text = spark.readStream.options(**options).text(_watchable(spark, path))
@@ -42,7 +42,7 @@ def _watchable(spark: SparkSession, path: str) -> str:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A Parquet table with a folder per batch, so a batch that is replayed replaces its own rows."""
+    """A Parquet table with a folder per batch, so a replayed batch replaces its own rows."""
 
     spark: SparkSession
     path: str

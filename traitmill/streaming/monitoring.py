@@ -21,7 +21,8 @@ def track_regression_errors(log: DataFrame, output_path: str) -> StreamJob:
     """Keep `daily_errors` current: `n_scored`, `mse`, `rmse` and `mae`."""
     errors = regression_scores(_with_day(log.filter(all_finite(OUTCOME))), _DAY_AND_MODEL)
     errors = errors.select(*_DAY_AND_MODEL, "n_scored", "mse", "rmse", "mae")
-    table = KeyedTable(log.sparkSession, f"{output_path}/daily_errors", errors.schema, _DAY_AND_MODEL)
+    path = f"{output_path}/daily_errors"
+    table = KeyedTable(log.sparkSession, path, errors.schema, _DAY_AND_MODEL)
     return StreamJob(errors, output_path, table.upsert, table.read)
 
 

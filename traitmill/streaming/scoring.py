@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from traitmill.catalog import FEATURES, SCORES, TARGET
 from traitmill.models.linear import least_squares
@@ -25,7 +24,8 @@ def score_with_network(rows: DataFrame, network: Network, output_path: str) -> S
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = network.transform(usable_rows(batch, network.features))
-        predictions.append(scored.selectExpr("row_id", f"{TARGET} AS label", "prediction"), batch_id)
+        outcomes = scored.selectExpr("row_id", f"{TARGET} AS label", "prediction")
+        predictions.append(outcomes, batch_id)
         set_aside.append(unusable_rows(batch, network.features), batch_id)
 
     return StreamJob(rows, output_path, write_batch, lambda: predictions.read(_PREDICTIONS_SCHEMA))
@@ -47,6 +47,6 @@ def refit_linear(rows: DataFrame, output_path: str) -> StreamJob:
         stored = (moments.n_rows, moments.mean.tolist(), moments.scatter.tolist())
         history.replace(small_table(spark, [stored], _MOMENTS_SCHEMA), batch_id)
         terms = least_squares(moments, FEATURES).coefficients(spark)
-        coefficients.replace(terms.withColumn("n_rows", F.lit(moments.n_rows).cast("bigint")), batch_id)
+        coefficients.replace(terms.selectExpr("*", f"{moments.n_rows}L AS n_rows"), batch_id)
 
     return StreamJob(usable_rows(rows, SCORES), output_path, write_batch, coefficients.read)
