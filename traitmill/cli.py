@@ -5,11 +5,25 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from traitmill.plans import balancing, classification, ingest, merge, preparation, regression
 from traitmill.session import session_builder
+from traitmill.sources.tables import SCHEMAS
+from traitmill.streaming import feed, monitoring
 from traitmill.streaming.ingest import ingest_new_files
+from traitmill.streaming.job import StreamJob, parquet_stream
+
+
+def _catching_up(make_job: Callable[[DataFrame, str], StreamJob], table: str) -> Callable:
+    """A streaming job as a command that processes the Parquet files new since its last run."""
+
+    def command(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+        return make_job(parquet_stream(spark, input_path, SCHEMAS[table]), output_path).catch_up()
+
+    command.__doc__ = make_job.__doc__
+    return command
+
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_catalog,
@@ -25,6 +39,12 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "cluster": balancing.cluster_panel,
     "classify": classification.classify_panel,
     "classify-leak-free": classification.classify_panel_leak_free,
+    "classify-all": classification.classify_catalog,
+    "clean-feed": _catching_up(feed.clean_feed, "association_feed"),
+    "track-shares": _catching_up(feed.track_trait_shares, "association_feed"),
+    "track-missing": _catching_up(feed.track_missing_by_week, "association_feed"),
+    "track-errors": _catching_up(monitoring.track_regression_errors, "regression_predictions"),
+    "track-accuracy": _catching_up(monitoring.track_classification_scores, "trait_predictions"),
 }
 
 

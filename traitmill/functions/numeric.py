@@ -36,13 +36,17 @@ def squared_distance(names: Sequence[str], point: Iterable[float]) -> Column:
 
 
 def rescaled(name: str, low: float, high: float) -> Column:
-    """The column mapped so that `low` gives 0 and `high` 1, unclipped; 0.5 if they are equal."""
+    """The column mapped so that `low` gives 0 and `high` 1, unclipped; 0.5 if they are equal.
+
+    Null becomes NaN. Without null checks, the generated code for a dense projection of such columns
+    stays short enough for the JVM to compile.
+    """
     if low == high:
         return F.lit(0.5)
     value = f"double({quoted(name)})"
     if math.isinf(high - low):
         value, low, high = f"{value} / 2", low / 2, high / 2
-    return F.expr(f"({value} - {_double(low)}) / {_double(high - low)}")
+    return F.expr(f"coalesce(({value} - {_double(low)}) / {_double(high - low)}, double('nan'))")
 
 
 def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:

@@ -8,9 +8,13 @@ from traitmill.kernels.arrays import group_members
 from traitmill.kernels.splits import LEAF, Nodes, divide
 
 _BLOCK_SITES = 384
-_CHUNK_QUERIES = 512
+_CHUNK_QUERIES = 1024
 # Bounds are widened by this relative amount, so floating-point error cannot hide a neighbour.
 SLACK = 1e-11
+# More than the relative error that one term adds to a single-precision squared distance.
+_SINGLE_ERROR = 5e-7
+# Keeps that error above what single precision loses to underflow.
+_SINGLE_TINY = 1e-30
 
 
 def nearest_sites(
@@ -75,28 +79,31 @@ def _visits(
 def _screen(
     queries: np.ndarray, bounds: np.ndarray, visitors: np.ndarray, sites: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lower the visitors' bounds by a block of sites, using matrix products.
+    """Lower the visitors' bounds by a block of sites, using single-precision matrix products.
 
     Yields the query, the site and the least possible squared distance of each pair still in doubt.
     """
     origin, sites = sites[0], sites - sites[0]
-    site_norms = np.einsum("ij,ij->i", sites, sites)
-    factors = np.column_stack([-2 * sites, site_norms])
-    # Reused for every chunk, since allocating the product costs as much as computing it.
-    scratch = np.empty(len(sites) * min(len(visitors), _CHUNK_QUERIES))
+    unit = np.abs(sites).max() or 1.0
+    site_norms = np.einsum("ij,ij->i", sites / unit, sites / unit)
+    factors = np.column_stack([-2 * sites / unit, site_norms]).astype(np.float32)
     for start in range(0, len(visitors), _CHUNK_QUERIES):
         chunk = visitors[start : start + _CHUNK_QUERIES]
-        points = queries[chunk] - origin
-        norms = np.einsum("ij,ij->i", points, points)
-        errors = SLACK * (norms + site_norms.max())
-        product = scratch[: len(sites) * len(chunk)].reshape(len(sites), -1)
-        np.matmul(factors, np.vstack([points.T, np.ones(len(chunk))]), out=product)
+        points = np.ones((len(chunk), factors.shape[1]), np.float32)
+        points[:, :-1] = (queries.take(chunk, axis=0) - origin) / unit
+        norms = np.einsum("ij,ij->i", points[:, :-1], points[:, :-1])
+        errors = _SINGLE_ERROR * (len(origin) + 3) * (norms + site_norms.max() + _SINGLE_TINY)
+        product = factors @ points.T
 
-        hopeful = np.flatnonzero(~(product.min(axis=0) + norms - errors > bounds[chunk]))
-        chunk, errors = chunk[hopeful], errors[hopeful]
-        least = product.T[hopeful] + (norms[hopeful] - errors)[:, None]
+        limits = bounds[chunk] / unit / unit
+        hopeful = np.flatnonzero(~(product.min(axis=0) + norms - errors > limits))
+        chunk, errors, limits = chunk[hopeful], errors[hopeful], limits[hopeful]
+        least = points[hopeful] @ factors.T + (norms[hopeful] - errors)[:, None]
         if len(sites) > k:
             # One of the nearest k + 1 may be the query itself.
-            bounds[chunk] = np.fmin(bounds[chunk], np.partition(least, k)[:, k] + 2 * errors)
-        pairs = np.flatnonzero(~(least > bounds[chunk, None]))
-        yield chunk[pairs // len(sites)], pairs % len(sites), least.take(pairs)
+            enough = (np.partition(least, k)[:, k] + 2 * errors).astype(float)
+            limits = np.fmin(limits, enough)
+            bounds[chunk] = np.fmin(bounds[chunk], enough * unit * unit)
+        pairs = np.flatnonzero(~(least > limits.astype(np.float32)[:, None]))
+        query, site = np.divmod(pairs, len(sites))
+        yield chunk[query], site, least.take(pairs).astype(float) * unit * unit

@@ -5,7 +5,6 @@ only decides where its borders go; every point is then routed. The boxes are tab
 an equi-join on the parent cell, so neither has to fit on one machine.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from traitmill.kernels.splits import LEAF, Nodes
 from traitmill.operators.joins import Measured, lookup, measure
 
 _LEAST_CAPACITY = 2048
-_LEAST_DRAWN = 256
+_LEAST_DRAWN, _MOST_DRAWN = 256, 16_384
 # One level cuts a cell into about this many boxes at most, each about this full at most.
 _FAN_OUT, _FILL = 32, 0.75
 
@@ -40,9 +39,10 @@ def as_coordinates(features: Sequence[str]) -> list[str]:
 
 def cell_plan(spark: SparkSession, n_points: int) -> tuple[int, int]:
     """The capacity of a cell, low enough to occupy every core, and the tasks to share the cells."""
-    per_core = math.ceil(n_points / spark.sparkContext.defaultParallelism)
-    capacity = min(settings.rows_per_task(spark), max(_LEAST_CAPACITY, per_core))
-    return capacity, settings.task_count(spark, n_points, least_rows=_LEAST_DRAWN)
+    n_tasks = settings.task_count(spark, n_points, least_rows=_LEAST_DRAWN)
+    # Hashing deals cells out unevenly, which spare tasks make up for once cells are large.
+    with_spares = min(4 * n_tasks, n_points // (2 * _LEAST_CAPACITY))
+    return settings.fair_share(spark, n_points, _LEAST_CAPACITY), max(n_tasks, with_spares)
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class Cells:
     def within(self, points: DataFrame, radius: str) -> DataFrame:
         """Repeat each point for every final cell under its `cell` that lies within the radius."""
         gaps = {f"gap_{x}": f"greatest(gap_{x}, low_{x} - {x}, {x} - high_{x})" for x in self.axes}
-        near = f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps.values())}) <= {radius}"
+        near = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps.values())}) <= {radius}"
         points = points.selectExpr("*", *(f"0D AS {name}" for name in gaps))
         for boxes in self.levels:
             points = _descend(points, boxes, near, gaps)
@@ -96,7 +96,8 @@ def carve(
 
     borders = ", ".join(f"low_{x} double, high_{x} double" for x in axes)
     schema = f"cell string, child string, {borders}"
-    levels = []
+    spark, levels = points.sparkSession, []
+    n_drawn = min(max(capacity, _LEAST_DRAWN), _MOST_DRAWN)
     while True:
         sizes = points.groupBy("cell").count()
         oversized = measure(sizes.filter(F.col("count") > capacity), largest=F.max("count"))
@@ -105,13 +106,15 @@ def carve(
         drawn = (
             lookup(points, oversized, ["cell"])
             .withColumn("draw", uniform_draw(seed, "cells", *points.columns))
-            .filter(F.col("draw") * F.col("count") < max(capacity, _LEAST_DRAWN))
+            .filter(F.col("draw") * F.col("count") < n_drawn)
         )
-        boxes = measure(drawn.groupBy("cell").applyInArrow(boxes_of, schema))
+        n_tasks = settings.task_count(spark, oversized.n_rows * n_drawn, least_rows=n_drawn)
+        by_cell = drawn.repartition(n_tasks, "cell").groupBy("cell")
+        boxes = measure(by_cell.applyInArrow(boxes_of, schema))
         if not boxes.n_rows:
             break
         levels.append(boxes)
-        if oversized.facts["largest"] <= settings.rows_per_task(points.sparkSession):
+        if oversized.facts["largest"] <= settings.rows_per_task(spark):
             break
         points = Cells(axes, [boxes]).place(points)
     return Cells(axes, levels)

@@ -15,6 +15,7 @@ from traitmill.runtime import materialize_with
 
 _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 32
+_LEAST_PORTION = 50_000
 # Bounds the broadcast of heavy keys. One beyond it is joined unsalted, and holds under a millionth
 # of the rows.
 _MAX_HEAVY_KEYS = 1_000_000
@@ -101,8 +102,8 @@ def apply_by_key(
     Every call sees the key's whole `side`, which the caller keeps small. A known bound on the rows
     of one key, `most_per_key`, saves the pass that looks for heavy keys when it rules them out.
     """
-    keys = [key]
-    if most_per_key is None or most_per_key > settings.rows_per_task(rows.sparkSession):
+    keys, never_heavy = [key], min(_LEAST_PORTION, settings.rows_per_task(rows.sparkSession))
+    if most_per_key is None or most_per_key > never_heavy:
         rows, side = KeyCensus(rows, keys).salt(rows, side)
         keys = [key, _SALT]
     left, right = (table.repartition(n_tasks, *keys).groupBy(*keys) for table in (rows, side))
@@ -113,11 +114,9 @@ class KeyCensus:
     """The keys of a table and how heavy each is, by hash. A collision costs only time."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._spark = rows.sparkSession
         self._key_hash = F.xxhash64(*map(quoted, keys))
-        portions = F.ceil(F.count("*") / settings.rows_per_task(self._spark)).alias("_portions")
-        counts = rows.groupBy(self._key_hash.alias("_hash")).agg(portions)
-        self._keys = measure(counts, n_heavy=F.expr("count_if(_portions > 1)"))
+        counts = rows.groupBy(self._key_hash.alias("_hash")).agg(F.count("*").alias("_rows"))
+        self._keys = measure(counts, total=F.sum("_rows"), largest=F.max("_rows"))
 
     def screen(self, side: DataFrame) -> DataFrame:
         """If the keys are few enough to broadcast, drop the side's rows that match none of them.
@@ -130,11 +129,13 @@ class KeyCensus:
 
     def salt(self, rows: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Put each row in one of its key's portions, and repeat the side for every portion."""
-        if not self._keys.facts["n_heavy"]:
+        total, largest = (self._keys.facts[name] or 0 for name in ("total", "largest"))
+        portion = settings.fair_share(rows.sparkSession, total, _LEAST_PORTION)
+        if largest <= portion:
             return rows.withColumn(_SALT, F.lit(0)), side.withColumn(_SALT, F.lit(0))
-        heavy = self._keys.table.filter("_portions > 1")
-        heavy = heavy.orderBy(F.desc("_portions"), "_hash").limit(_MAX_HEAVY_KEYS)
-        portions = F.coalesce("_portions", F.lit(1))
+        heavy = self._keys.table.filter(F.col("_rows") > portion)
+        heavy = heavy.orderBy(F.desc("_rows"), "_hash").limit(_MAX_HEAVY_KEYS)
+        portions = F.expr(f"coalesce(ceil(_rows / {portion}), 1)")
 
         def with_salt(table: DataFrame, salt: Column) -> DataFrame:
             return self._join(table, heavy, "left").withColumn(_SALT, salt).drop(*heavy.columns)

@@ -38,9 +38,9 @@ class DrawOrder:
     """
 
     def __init__(self, rows: DataFrame, key: str, purpose: str, seed: int = SEED):
-        self._key = column(key)
-        self._digest = digest_draw(seed, purpose, self._key)
-        self._draws = rows.select(self._digest.alias("digest"), self._key.alias("key"))
+        digest = digest_draw(seed, purpose, column(key))
+        self._draw = (digest.alias("digest"), column(key).alias("key"))
+        self._draws = rows.select(*self._draw)
         self._buckets = self._histogram(self._draws, _BUCKET_DIGITS)
         self.n_rows = sum(size for _, size in self._buckets)
 
@@ -48,8 +48,8 @@ class DrawOrder:
         """True for exactly the first `count` rows."""
         if not 0 < count < self.n_rows:
             return F.lit(count > 0)
-        digest, key = self._draw_at(count - 1)
-        return (self._digest < digest) | ((self._key <= key) & (self._digest == digest))
+        last = F.struct(*map(F.lit, self._draw_at(count - 1)))
+        return F.struct(*self._draw) <= last.cast(self._draws.schema.toNullable())
 
     def _draw_at(self, position: int) -> Row:
         draws, buckets = self._draws, self._buckets

@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 
 def check_lines(lines: DataFrame, header: Sequence[str] = CATALOG_HEADER) -> DataFrame:
-    """Each non-header line's `status`, with typed columns if it is `ok` and the raw text if not."""
+    """Each line's `status`, with typed columns if it is `ok` and the raw text if not."""
     checked = validate_lines(lines, header, ANALYSIS_FIELDS)
     return checked.withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
 
@@ -27,17 +27,17 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
-    """The other lines, with their file, their raw text and the `reason`."""
-    rejected = checked.filter("status != 'ok'")
+    """The blank and damaged lines, with their file, their raw text and the `reason`."""
+    rejected = checked.filter("status NOT IN ('header', 'ok')")
     return rejected.selectExpr("line_id", "file_name", "line", "status AS reason")
 
 
 def file_tallies(checked: DataFrame) -> DataFrame:
-    """Per file: its lines, the blank, rejected and accepted ones, and the complete records."""
+    """Per file: its data lines, the blank, rejected and accepted ones, and complete records."""
     return checked.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
+        F.expr("count_if(status != 'header') AS n_lines"),
         F.expr("count_if(status = 'blank') AS n_blank"),
-        F.expr("count_if(status NOT IN ('blank', 'ok')) AS n_rejected"),
+        F.expr("count_if(status NOT IN ('header', 'blank', 'ok')) AS n_rejected"),
         F.expr("count_if(status = 'ok') AS n_accepted"),
         F.count_if(none_null(REQUIRED_COLUMNS)).alias("n_complete"),
     )
@@ -46,7 +46,7 @@ def file_tallies(checked: DataFrame) -> DataFrame:
 def ingest_catalog(
     spark: SparkSession, input_path: str, output_path: str, header: Sequence[str] = CATALOG_HEADER
 ) -> DataFrame:
-    """Load raw catalogue files, and return every line's status and values.
+    """Load raw catalogue files, and return every data line's status and values.
 
     Writes `accepted`, `quarantine` and `header_problems`, the files that lack a needed heading.
     """
@@ -65,4 +65,4 @@ def ingest_catalog(
             _log.warning("%d files lack a needed heading: see %s", n_files, path)
 
     checked, _ = together(spark, load_lines, report_headers)
-    return checked.select("line_id", "status", *ANALYSIS_COLUMNS)
+    return checked.filter("status != 'header'").select("line_id", "status", *ANALYSIS_COLUMNS)

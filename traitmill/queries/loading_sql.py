@@ -5,13 +5,14 @@ from traitmill.queries.inputs_sql import (
     ANALYSIS,
     IS_COMPLETE,
     IS_MISSING,
+    column_names,
     each,
     text_cells,
     trait_shares,
 )
 
 _INTEGER = r"'[+-]?\d+'"
-_NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity'"
+_NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity'"
 
 _FIELDS = """(
     SELECT *, upper(f[1]) IS NOT DISTINCT FROM 'ADDED' AS is_header,
@@ -73,8 +74,11 @@ CATALOG_TO_CLEANING_REPORT = f"""
         SELECT 'raw' AS stage, {ANALYSIS} FROM records
         UNION ALL SELECT 'complete', {ANALYSIS} FROM records WHERE {IS_COMPLETE}
         UNION ALL SELECT DISTINCT 'distinct', {ANALYSIS} FROM records WHERE {IS_COMPLETE})
-    SELECT stage, column_name, count(*) AS n_rows,
-           count(*) FILTER ({IS_MISSING.format("cell")}) AS n_missing
-    FROM {text_cells("stages", "stage")} GROUP BY ALL"""
+    SELECT stage, column_name, count(present) AS n_rows,
+           count(present) FILTER ({IS_MISSING.format("cell")}) AS n_missing
+    FROM (SELECT unnest(['raw', 'complete', 'distinct']) AS stage, column_name
+          FROM {column_names(ANALYSIS_COLUMNS)})
+    LEFT JOIN {text_cells("stages", "stage, 1 AS present")} USING (stage, column_name)
+    GROUP BY ALL"""
 
 REDUCED_TABLE_EXPORT_RELOAD = "SELECT * EXCLUDE (disease_trait) FROM reduced_features"

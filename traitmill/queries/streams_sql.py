@@ -16,11 +16,12 @@ _SCORED_ON = "make_timestamp(epoch_us(scored_at))::DATE AS scored_on"
 _DATED_TRAITS = f"(SELECT *, {_SCORED_ON} FROM {SCORED_TRAITS})"
 
 STREAM_CSV_INGEST = f"""
-    SELECT file_name, count(*) AS n_lines, count(*) FILTER (is_blank) AS n_blank,
+    SELECT file_name, count(line_id) AS n_lines, count(*) FILTER (is_blank) AS n_blank,
            count(*) FILTER (status <> 'ok' AND NOT is_blank) AS n_rejected,
            count(*) FILTER (status = 'ok') AS n_accepted,
            count(*) FILTER (status = 'ok' AND {IS_COMPLETE}) AS n_complete
-    FROM {CHECKED_LINES} GROUP BY file_name"""
+    FROM (SELECT DISTINCT file_name FROM catalog_lines) LEFT JOIN {CHECKED_LINES} USING (file_name)
+    GROUP BY file_name"""
 
 STREAM_CLEAN_DISTINCT = f"SELECT DISTINCT {ANALYSIS} FROM association_feed WHERE {IS_COMPLETE}"
 

@@ -5,6 +5,7 @@ outlives any executor. Caches only speed up loops, keep their lineage, and end w
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -18,6 +19,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -41,7 +44,9 @@ def _temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that the caller has named no place for."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("Writing %s output to %s", purpose, path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

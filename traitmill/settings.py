@@ -18,6 +18,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def fair_share(spark: SparkSession, n_rows: int, least_rows: int) -> int:
+    """One core's part of the rows, raised to `least_rows` but never above `rows_per_task`."""
+    per_core = -(-n_rows // spark.sparkContext.defaultParallelism)
+    return min(rows_per_task(spark), max(least_rows, per_core))
+
+
 def task_count(spark: SparkSession, n_rows: int, least_rows: int) -> int:
     """Tasks for numeric work: one per core while each gets `least_rows`, more if rows demand it."""
     for_cores = min(spark.sparkContext.defaultParallelism, n_rows // least_rows)

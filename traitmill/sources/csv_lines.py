@@ -134,22 +134,21 @@ def parse_lines(lines: DataFrame, header: Sequence[str], fields: Sequence[CsvFie
 def validate_lines(
     lines: DataFrame, header: Sequence[str], fields: Sequence[CsvField]
 ) -> DataFrame:
-    """Every line but the headers with a `status`, and its typed fields if that is `ok`.
+    """Every line with a `status`, and its typed fields if that is `ok`.
 
-    The other statuses are `blank`, `too_few` and `too_many` (fields), and `bad_number`.
+    The other statuses are `header`, `blank`, `too_few` and `too_many` (fields), and `bad_number`.
     """
     sources = _locate(header, fields)
     values = {field: parse_as(source, field.data_type) for field, source in sources.items()}
-    status = F.when(_is_blank(), "blank")
+    status = F.when(_is_header(header[0]), "header").when(_is_blank(), "blank")
     status = status.when(F.col("n_fields") < len(header), "too_few")
     status = status.when(F.col("n_fields") > len(header), "too_many")
     for field, source in sources.items():
         if field.data_type != "string":
             status = status.when(F.isnotnull(source) & F.isnull(values[field]), "bad_number")
-    data = lines.filter(~_is_header(header[0])).withColumn("n_fields", _field_count())
     accepted = F.col("status") == "ok"
     return (
-        _split_fields(data, len(header))
+        _split_fields(lines.withColumn("n_fields", _field_count()), len(header))
         .withColumn("status", status.otherwise("ok"))
         .select(
             *lines.columns,
