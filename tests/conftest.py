@@ -16,7 +16,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = (
         session_builder("tests")
-        .master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")

@@ -5,9 +5,11 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, physical_plan, tuples
+from traitmill.operators.balancing import smote
 from traitmill.operators.joins import apply_by_key, lookup, measure
 from traitmill.operators.ordering import with_position
 from traitmill.runtime import shared_folder, small_table, together
@@ -69,6 +71,19 @@ def test_positions_run_through_all_ranges(spark, skewed):
     assert found.id.to_dict() == frame(skewed.orderBy(F.desc("k"), "id")).id.to_dict()
 
 
+def test_tasks_that_fail_and_run_again_change_no_result(spark):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned loss of a task")
+
+    rows = spark.range(0, 300, 1, 3).selectExpr("id", "sin(id) AS x", "string(id % 7 > 0) AS kind")
+    unreliable = rows.mapInArrow(fail_after_first_attempt, rows.schema)
+    assert measure(unreliable).n_rows == 300
+    retried, undisturbed = (smote(source, "id", ["x"], "kind") for source in (unreliable, rows))
+    assert tuples(retried) == tuples(undisturbed)
+
+
 def test_the_shared_folder_is_the_configured_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 

@@ -23,7 +23,7 @@ ML_VECTOR = "_vector"
 
 _MAX_LISTED_CLASSES = 10_000
 _LEAST_SHARD_ROWS = 2000
-_SHARDS_PER_SUM = 32
+_SHARDS_PER_SUM = 8
 
 
 @dataclass(frozen=True)

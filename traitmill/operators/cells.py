@@ -92,7 +92,8 @@ def carve(
         columns = {"cell": [cell] * len(low), "child": [f"{cell}.{n}" for n in range(len(low))]}
         for at, x in enumerate(axes):
             columns |= {f"low_{x}": low[:, at], f"high_{x}": high[:, at]}
-        return pa.table(columns).slice(0, len(low) if len(low) > 1 else 0)
+        # A cell that cannot be cut gets no boxes, and stays as it is.
+        return pa.table(columns) if len(low) > 1 else pa.table(columns).slice(0, 0)
 
     borders = ", ".join(f"low_{x} double, high_{x} double" for x in axes)
     schema = f"cell string, child string, {borders}"

@@ -33,8 +33,8 @@ def _part(share: float, n_rows: int) -> Fraction:
 class DrawOrder:
     """The rows of a table in the order of their seeded digests, ties going to the least key.
 
-    Nothing is sorted. A histogram of leading digits finds the bucket of the row at a position, and
-    only that bucket is looked into, so "among the first so many" becomes a plain filter.
+    A histogram of leading digits finds the bucket of the row at a position, and only that bucket,
+    narrowed until it is small, is sorted. So "among the first so many" becomes a plain filter.
     """
 
     def __init__(self, rows: DataFrame, key: str, purpose: str, seed: int = SEED):
@@ -62,7 +62,8 @@ class DrawOrder:
             draws = draws.filter(F.col("digest").startswith(prefix))
             if size <= fetch_limit or len(prefix) == 32:
                 return draws.orderBy("digest", "key").offset(position).first()
-            draws = materialize(draws)
+            n_tasks = settings.task_count(draws.sparkSession, size, least_rows=fetch_limit + 1)
+            draws = materialize(draws.repartition(n_tasks, "digest"))
             buckets = self._histogram(draws, len(prefix) + _BUCKET_DIGITS)
 
     @staticmethod

@@ -1,5 +1,7 @@
 """Size limits that decide between physical strategies. They change plans, not exact results."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 SEED = 42
@@ -20,12 +22,17 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def fair_share(spark: SparkSession, n_rows: int, least_rows: int) -> int:
     """One core's part of the rows, raised to `least_rows` but never above `rows_per_task`."""
-    per_core = -(-n_rows // spark.sparkContext.defaultParallelism)
+    per_core = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
     return min(rows_per_task(spark), max(least_rows, per_core))
 
 
 def task_count(spark: SparkSession, n_rows: int, least_rows: int) -> int:
-    """Tasks for numeric work: one per core while each gets `least_rows`, more if rows demand it."""
-    for_cores = min(spark.sparkContext.defaultParallelism, n_rows // least_rows)
-    for_memory = -(-n_rows // rows_per_task(spark))
-    return max(1, for_cores, for_memory)
+    """Tasks for numeric work: up to one per core while each gets `least_rows`.
+
+    If the rows demand more tasks than that, they come in whole waves, so no core waits on the last.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    needed = math.ceil(n_rows / rows_per_task(spark))
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(1, needed, min(cores, n_rows // least_rows))

@@ -5,13 +5,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from traitmill.runtime import small_table
 from traitmill.sources.csv_lines import LINES_SCHEMA, is_line_table
 from traitmill.sources.files import is_file, matching_paths
 
+_BATCH_BYTES = 256 * 2**30
+
 # State that is kept for good outgrows the heap, so it goes to RocksDB unless the session chooses.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,17 +25,23 @@ _STATE_DEFAULTS = {
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """The rows of Parquet files as they arrive. `options` are those of Spark's file source."""
-    return spark.readStream.schema(schema).options(**options).parquet(_watchable(spark, path))
+    return _reader(spark, options).schema(schema).parquet(_watchable(spark, path))
 
 
 def line_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """Lines as they arrive in a Parquet table of lines or, without `line_id`, in CSV files."""
     if is_line_table(path):
         return parquet_stream(spark, path, LINES_SCHEMA, **options)
-    text = spark.readStream.options(**options).text(_watchable(spark, path))
+    text = _reader(spark, options).text(_watchable(spark, path))
     return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
 
 
+def _reader(spark: SparkSession, options: dict[str, str | int]) -> DataStreamReader:
+    """A long backlog is taken in bounded batches, so that a stop loses little work."""
+    bound = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": _BATCH_BYTES}
+    return spark.readStream.options(**(bound | options))
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """The file source takes folders and globs only, so one file is named as a glob of itself."""
     folder, slash, name = path.rpartition("/")
