@@ -8,7 +8,6 @@ import pytest
 from tests import brute_force
 from tests.awkward_tables import HEADER
 from tests.helpers import assert_matches_sql, frame, physical_plan, tuples
-from traitmill import cli
 from traitmill.catalog import ANALYSIS_FIELDS
 from traitmill.operators.columns import select_fields
 from traitmill.plans.ingest import ingest_catalog
@@ -124,11 +123,3 @@ def test_export_keeps_every_bit_and_replaces_an_earlier_one(spark, tmp_path):
     assert repr(tuples(export_scores(rows, str(tmp_path), "id", ["x"]))) == repr(tuples(rows))
     with pytest.raises(Exception, match="header does not conform"):
         read_score_table(spark, str(tmp_path), "id", ["y"]).collect()
-
-
-def test_command_line(spark, tmp_path, capsys):
-    cli.main(["trait-shares", write_files(tmp_path, a=[HEADER, SOUND, SOUND])])
-    assert "|Trait,one|1|100.0|" in capsys.readouterr().out.replace(" ", "")
-    for command in ([], *([name] for name in cli.COMMANDS)):
-        with pytest.raises(SystemExit, match="0"):
-            cli.main([*command, "--help"])

@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traitmill.catalog import FEATURES
+from traitmill.models.network import Network
 from traitmill.plans import balancing, classification, ingest, merge, preparation, regression
 from traitmill.session import session_builder
 from traitmill.sources.tables import SCHEMAS
-from traitmill.streaming import feed, monitoring
+from traitmill.streaming import feed, monitoring, scoring
 from traitmill.streaming.ingest import ingest_new_files
 from traitmill.streaming.job import StreamJob, parquet_stream
 
@@ -25,6 +27,23 @@ def _catching_up(make_job: Callable[[DataFrame, str], StreamJob], table: str) ->
     return command
 
 
+def _reduce_feed(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str
+) -> DataFrame:
+    """Append the component `scores` of new feed records under a saved reduction."""
+    records = parquet_stream(spark, input_path, SCHEMAS["association_feed"])
+    return feed.reduce_feed(records, model_path, output_path).catch_up()
+
+
+def _score_rows(
+    spark: SparkSession, input_path: str, weights_path: str, output_path: str
+) -> DataFrame:
+    """Append a stored network's `predictions` for new reduced rows."""
+    rows = parquet_stream(spark, input_path, SCHEMAS["reduced_features"])
+    network = Network.from_table(spark.read.parquet(weights_path), FEATURES)
+    return scoring.score_with_network(rows, network, output_path).catch_up()
+
+
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest.ingest_catalog,
     "ingest-new": ingest_new_files,
@@ -41,6 +60,10 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "classify-leak-free": classification.classify_panel_leak_free,
     "classify-all": classification.classify_catalog,
     "clean-feed": _catching_up(feed.clean_feed, "association_feed"),
+    "save-reduction": preparation.save_reduction,
+    "reduce-feed": _reduce_feed,
+    "score-rows": _score_rows,
+    "refit-linear": _catching_up(scoring.refit_linear, "reduced_features"),
     "track-shares": _catching_up(feed.track_trait_shares, "association_feed"),
     "track-missing": _catching_up(feed.track_missing_by_week, "association_feed"),
     "track-errors": _catching_up(monitoring.track_regression_errors, "regression_predictions"),

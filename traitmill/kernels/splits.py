@@ -84,7 +84,8 @@ def squared_error_gain(level: Level, labels: np.ndarray, weights: np.ndarray) ->
     """The part of a node's squared error that a cut after each place removes."""
     share, label = level.shares(weights), labels[level.order[0]]
     deviation = label - level.total(share * label)
-    standardized = np.nan_to_num(deviation / np.sqrt(level.total(share * deviation**2)), 0, 0, 0, 0)
+    spread = np.sqrt(level.total(share * deviation**2))
+    standardized = np.where(spread > 0, deviation / spread, 0)
     left_share = level.running(level.in_every_order(share))
     left_sum = level.running(level.in_every_order(share * standardized))
     return left_sum**2 / (left_share * (1 - left_share))

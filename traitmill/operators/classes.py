@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.missing import none_null
@@ -16,14 +16,10 @@ def class_counts(rows: DataFrame, label: str) -> DataFrame:
     return rows.groupBy(quoted(label)).agg(F.count("*").alias("n_rows"))
 
 
-def _share_of_total(counts: DataFrame, count: str) -> Column:
-    """The total is a scalar subquery, which reuses the shuffle that made the counts."""
-    return percentage(F.col(count), counts.agg(F.sum(count)).scalar())
-
-
 def with_percentage(counts: DataFrame) -> DataFrame:
     """Add to class counts each class's `percentage` of all rows."""
-    return counts.withColumn("percentage", _share_of_total(counts, "n_rows"))
+    total = counts.agg(F.sum("n_rows")).scalar()
+    return counts.withColumn("percentage", percentage(F.col("n_rows"), total))
 
 
 def class_shares(rows: DataFrame, label: str) -> DataFrame:
@@ -60,7 +56,7 @@ def cleaning_loss(
     counts, totals = materialize_with(counts, raw=F.sum("raw_rows"), clean=F.sum("clean_rows"))
     return counts.withColumns(
         {
-            f"{stage}_percentage": percentage(F.col(f"{stage}_rows"), F.lit(total or 0))
-            for stage, total in (("raw", totals["raw"]), ("clean", totals["clean"]))
+            f"{stage}_percentage": percentage(F.col(f"{stage}_rows"), F.lit(totals[stage] or 0))
+            for stage in ("raw", "clean")
         }
     )

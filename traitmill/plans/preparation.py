@@ -13,6 +13,7 @@ from traitmill.catalog import (
     ANALYSIS_COLUMNS,
     ANALYSIS_FIELDS,
     CATALOG_HEADER,
+    PREDICTOR_COLUMNS,
     REQUIRED_COLUMNS,
     SCORES,
     TRAIT,
@@ -21,7 +22,7 @@ from traitmill.functions.numeric import percentage
 from traitmill.operators.classes import class_counts, class_shares
 from traitmill.operators.cleaning import distinct_rows, drop_incomplete, unusable_rows, usable_rows
 from traitmill.operators.profiling import missing_by_stage
-from traitmill.operators.reduction import fit_and_reduce
+from traitmill.operators.reduction import fit_and_reduce, fit_reduction
 from traitmill.runtime import materialize, materialize_with, together
 from traitmill.sources.csv_files import export_scores
 from traitmill.sources.csv_lines import is_line_table, parse_lines, read_lines, shared_header
@@ -47,7 +48,7 @@ def clean_records(records: DataFrame, key: str | None = None) -> DataFrame:
     return distinct_rows(drop_incomplete(records, REQUIRED_COLUMNS), ANALYSIS_COLUMNS, key)
 
 
-def encodable_records(records: DataFrame, key: str) -> DataFrame:
+def encodable_records(records: DataFrame, key: str | None = None) -> DataFrame:
     """Each association without a null, NaN or infinity once, under its least `key`."""
     usable = usable_rows(records, ANALYSIS_COLUMNS)
     return distinct_rows(usable, ANALYSIS_COLUMNS, key).drop("n_copies")
@@ -104,3 +105,14 @@ def export_reduced_table(spark: SparkSession, input_path: str, output_path: str)
     """The preparation job: write the scores as CSV in `reduced_table`, and read them back."""
     scores = reduce_records(spark, input_path, output_path)
     return export_scores(scores, f"{output_path}/{REDUCED_TABLE}", LINE_KEY, SCORES)
+
+
+def save_reduction(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Fit and save the reduction of a Parquet catalogue, and return its variance spectrum.
+
+    The trait is left out, so the model can score records whose trait is to be predicted.
+    """
+    records = materialize(encodable_records(spark.read.parquet(input_path)))
+    reduction = fit_reduction(records, PREDICTOR_COLUMNS)
+    reduction.save(output_path)
+    return reduction.axes.spectrum(spark)

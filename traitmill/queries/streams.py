@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traitmill.catalog import PREDICTOR_COLUMNS
-from traitmill.operators.reduction import fit_reduction
-from traitmill.queries.inputs import encodable_catalog, stored_network
-from traitmill.runtime import materialize, new_folder
+from traitmill.plans.preparation import save_reduction
+from traitmill.queries.inputs import stored_network
+from traitmill.runtime import new_folder
 from traitmill.sources.tables import SCHEMAS, table_path
 from traitmill.streaming import feed, monitoring, scoring
 from traitmill.streaming.ingest import ingest_new_files
@@ -43,8 +42,7 @@ def stream_missing_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reduce_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving records' component scores, under a model fitted once on the catalogue."""
     folder = new_folder(spark, "reduce_feed")
-    catalog = materialize(encodable_catalog(spark, data_dir))
-    fit_reduction(catalog, PREDICTOR_COLUMNS).save(f"{folder}/model")
+    save_reduction(spark, table_path(data_dir, "associations"), f"{folder}/model")
     records = _stream(spark, data_dir, "association_feed")
     return feed.reduce_feed(records, f"{folder}/model", folder).catch_up()
 
