@@ -37,6 +37,15 @@ def test_search_within_a_cell_is_exact(seed, n_points, width, places):
         assert list(zip(distances[start:end], found[start:end])) == expected[key]
 
 
+@pytest.mark.parametrize("scales", [(1e-25, 1), (1e-100, 1e-95), (1, 1e30), (1e100, 1e140)])
+def test_search_is_exact_beyond_the_range_of_single_precision(scales):
+    random = np.random.default_rng(1)
+    points, ids = random.normal(size=(900, 3)) * random.choice(scales, (900, 1)), np.arange(900)
+    _, found, distances = nearest_sites(points, ids, np.full(900, np.inf), points, ids, 5)
+    expected = brute_force.neighbours(pd.DataFrame(points))
+    assert list(zip(distances, found)) == [pair for key in ids for pair in expected[key]]
+
+
 def test_search_across_cells_is_exact_with_ties_copies_and_outliers(spark, any_limits):
     random = np.random.default_rng(3)
     scattered = random.normal(size=(2600, 3)).round(1)

@@ -49,6 +49,8 @@ def test_regression_from_the_raw_catalogue(spark, any_dir, tmp_path):
     predictions = frame(spark.read.parquet(f"{tmp_path}/predictions"), "model", "line_id")
     errors = (predictions.label - predictions.prediction).abs().groupby("model").mean()
     np.testing.assert_allclose(errors, scores.mae)
+    grid = frame(spark.read.parquet(f"{tmp_path}/actual_vs_predicted"))
+    assert list(grid.groupby("model").n_rows.sum()) == list(scores.test_rows)
 
     stages = frame(spark.read.parquet(f"{tmp_path}/missing_cells"), "stage", "column_name")
     set_aside = frame(spark.read.parquet(f"{tmp_path}/set_aside"), "line_id")

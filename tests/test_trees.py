@@ -60,6 +60,18 @@ def test_adjacent_doubles_are_parted():
     assert len(set(grow(points, gain, lambda level: level.varies(labels)).leaf_of(points))) == 4
 
 
+def test_alternating_labels_do_not_make_a_chain():
+    points, labels, levels = np.arange(4000.0)[:, None], np.arange(4000) % 2, []
+
+    def needs_cut(level):
+        levels.append(level)
+        return level.varies(labels)
+
+    tree = grow(points, partial(gini_gain, labels=labels, weights=np.ones(4000)), needs_cut)
+    assert len(set(tree.leaf_of(points))) == 4000
+    assert len(levels) < 100
+
+
 def test_regression_tree_predicts_leaf_means_and_beats_least_squares(spark, data_dir):
     train, test = train_and_test(brute_force.regression_rows(data_dir))
     found = frame(regression.tree_regression_predictions(spark, data_dir), "row_id")

@@ -12,6 +12,8 @@ LEAF = -1
 
 # Among equal gains, the cut nearest the middle wins, which keeps trees shallow.
 _BALANCE_BONUS = 1e-9
+# A cut is even if it leaves each side this share of the node's points.
+_EVEN_SHARE = 0.25
 
 
 class Nodes(NamedTuple):
@@ -129,11 +131,12 @@ def grow(
     points: np.ndarray,
     gain: Callable[[Level], np.ndarray],
     needs_cut: Callable[[Level], np.ndarray],
-    least_share: float = 0.0,
+    free_depth: int = 64,
 ) -> Nodes:
     """Cut every node that `needs_cut` and holds different points, where `gain` is greatest.
 
-    Cuts that leave each side `least_share` of the node's points are preferred to all others.
+    Below `free_depth`, even cuts are preferred to all others, so that labels which invite peeling
+    off one point at a time cannot make the work quadratic.
     """
     columns = np.ascontiguousarray(points.T)
     order, sizes = np.argsort(columns, axis=1, kind="stable"), np.array([len(points)])
@@ -145,6 +148,7 @@ def grow(
         levels.append(nodes)
         if not len(cut):
             break
+        least_share = _EVEN_SHARE if len(levels) > free_depth else 0
         feature, place, possible = _best_cuts(level, gain, least_share)
         cut = cut[possible[cut]]
         feature, place = feature[cut], place[cut]
@@ -185,4 +189,4 @@ def _best_cuts(
 
 def divide(points: np.ndarray, most_points: float, gain=spread_gain) -> Nodes:
     """A shallow, roughly balanced tree whose leaves hold at most `most_points` different points."""
-    return grow(points, gain, lambda level: level.sizes > most_points, least_share=0.25)
+    return grow(points, gain, lambda level: level.sizes > most_points, free_depth=0)

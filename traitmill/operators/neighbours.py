@@ -7,7 +7,7 @@ neighbours can be, and then only the other cells that come within that distance.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.names import quoted
@@ -29,21 +29,23 @@ def nearest_neighbours(
     group: str,
     k: int = 5,
     stretch: float = 1.0,
+    only_for: Column | None = None,
 ) -> DataFrame:
     """Each row's `k` nearest in its group: `key`, `neighbour_rank`, `neighbour_id`, `distance`.
 
     The `n_rows` rows have a unique integer key, finite features and an integer group, and are read
     twice. Distance is Euclidean, and ties go to the least key. A `stretch` above 1 searches fewer
     cells; the neighbour of each rank is then at most that many times as far as the true one.
+    `only_for` says which rows need their neighbours; any row can still be a neighbour.
     """
     axes = axis_names(features)
-    points = rows.selectExpr(
+    as_points = [
         f"string({quoted(group)}) AS cell",
         f"bigint({quoted(key)}) AS id",
         *as_coordinates(features),
-    )
+    ]
     capacity, n_tasks = cell_plan(rows.sparkSession, n_rows)
-    sites = materialize(_first_copies(points, axes, k + 1))
+    sites = materialize(_first_copies(rows.selectExpr(*as_points), axes, k + 1))
     cells = carve(sites, axes, lambda drawn, most: divide(to_matrix(drawn, axes), most), capacity)
     sites = cells.place(sites)
 
@@ -55,7 +57,8 @@ def nearest_neighbours(
         schema = f"{queries.select(*carried).schema.toDDL()}, {_FOUND}"
         return apply_by_key(queries, sites, "cell", search_cell, schema, n_tasks, n_rows)
 
-    queries = cells.place(points).withColumn("radius", F.lit(float("inf")))
+    wanted = rows if only_for is None else rows.filter(only_for)
+    queries = cells.place(wanted.selectExpr(*as_points, "double('inf') AS radius"))
     if not cells.levels:
         return _ranked(search(queries, ["id"]), key)
     at_home = materialize(search(queries, ["cell", "id", *axes]))

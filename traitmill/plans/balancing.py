@@ -10,8 +10,8 @@ from traitmill.operators.balancing import balanced_key, smote
 from traitmill.operators.charts import pair_density
 from traitmill.operators.columns import feature_vector
 from traitmill.plans.preparation import LINE_KEY, reduce_records
-from traitmill.runtime import materialize, together
-from traitmill.sources.tables import write_table
+from traitmill.runtime import materialize
+from traitmill.sources.tables import write_table, write_tables
 
 BALANCED_KEY = "row_key"
 
@@ -46,12 +46,8 @@ def balance_panel(spark: SparkSession, input_path: str, output_path: str) -> Dat
             F.expr("least(greatest(avg(score), min(score)), max(score)) AS mean_score"),
         )
     )
-    stored, _ = together(
-        spark,
-        lambda: write_table(summary, f"{output_path}/summary"),
-        lambda: write_table(pair_density(balanced, FEATURES, TRAIT), f"{output_path}/pair_density"),
-    )
-    return stored
+    density = pair_density(balanced, FEATURES, TRAIT)
+    return write_tables(output_path, summary=summary, pair_density=density)["summary"]
 
 
 def cluster_panel(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -49,7 +49,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_tables(folder: str, **tables: DataFrame) -> None:
-    """Write several tables at once, each under its name in the folder."""
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several tables at once, each under its name in the folder; return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    together(next(iter(tables.values())).sparkSession, *writes)
+    return dict(zip(tables, together(spark, *writes)))
