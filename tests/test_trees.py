@@ -128,6 +128,20 @@ def test_node_table_describes_the_training_rows(spark, any_dir):
     assert not reaching
 
 
+def test_root_split_gains_nearly_as_much_as_the_best_one(spark, data_dir):
+    train, _ = train_and_test(brute_force.classification_rows(data_dir))
+    least = len(train)
+    for name in X:
+        ordered = train.sort_values(name)
+        left = pd.get_dummies(ordered.disease_trait).cumsum().to_numpy()
+        sides = left[:-1], left[-1] - left[:-1]
+        mass = sum(side.sum(axis=1) - (side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
+        least = min(least, mass[np.diff(ordered[name]) > 0].min())
+    nodes = frame(classification.tree_classifier_nodes(spark, data_dir), "node_path")
+    mass = nodes.n_rows * nodes.gini
+    assert mass["T"] - mass["TL"] - mass["TR"] >= 0.9 * (mass["T"] - least)
+
+
 def test_full_classification_tree_recalls_its_training_rows(spark, data_dir):
     train, test = train_and_test(brute_force.classification_rows(data_dir))
     found = frame(classification.fully_grown_tree_classification(spark, data_dir), "row_id")
