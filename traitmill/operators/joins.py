@@ -1,7 +1,7 @@
 """Joins and cogroups that hold up when one key carries a large share of the rows."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +35,10 @@ class Measured:
         """Whether the table is small enough to copy to every executor."""
         return self.n_bytes <= settings.broadcast_bytes(self.table.sparkSession)
 
+    def select(self, *columns: Column | str) -> "Measured":
+        """Some of the columns, perhaps renamed, for which the measured size is an upper bound."""
+        return replace(self, table=self.table.select(*columns))
+
 
 def row_bytes(table: DataFrame) -> Column:
     """The memory that a row of scalars, text and arrays of numbers takes in a join table."""
