@@ -79,11 +79,21 @@ def lookup(
     an identifier. `key_source` is a cheaper table with the same keys as `rows` to count them in.
     """
     if side.fits_broadcast:
-        table = F.broadcast(side.table)
-    else:
-        census = KeyCensus(rows if key_source is None else key_source, keys)
-        rows, table = census.salt(rows, census.screen(side.table))
-        keys = [*keys, _SALT]
+        return _join(rows, F.broadcast(side.table), keys, how, where)
+    census = KeyCensus(rows if key_source is None else key_source, keys)
+    return _join(*census.salt(rows, census.screen(side.table)), [*keys, _SALT], how, where)
+
+
+def salted_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` for a side that is as long as the rows' own table, and so is never broadcast."""
+    return _join(*KeyCensus(rows, keys).salt(rows, side), [*keys, _SALT], how, None)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
     renamed = {key: f"_key_{position}" for position, key in enumerate(keys)}
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
     if where is not None:
@@ -144,8 +154,9 @@ class KeyCensus:
         def with_salt(table: DataFrame, salt: Column) -> DataFrame:
             return self._join(table, heavy, "left").withColumn(_SALT, salt).drop(*heavy.columns)
 
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
         return (
-            with_salt(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), portions)),
+            with_salt(rows, F.pmod(F.xxhash64(*hashable), portions)),
             with_salt(side, F.explode(F.sequence(F.lit(0), portions - 1))),
         )
 

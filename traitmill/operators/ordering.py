@@ -13,12 +13,16 @@ _ROW_BITS = 33
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 0 in an order that has no ties.
+    """Number the rows from 0 in an order that has no ties."""
+    return number_rows(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
 
-    The rows are sorted by ranges and stored; each range then adds the sizes of those before it.
+
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 as they lie.
+
+    They are stored, and each partition then adds the sizes of those before it.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(part).count().collect())
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)

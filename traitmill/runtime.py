@@ -19,6 +19,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from traitmill.functions.names import quoted
+
 _log = logging.getLogger(__name__)
 
 
@@ -63,6 +65,18 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return stored, observation.get
 
 
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder as Parquet.
+
+    Unlike a checkpoint, the table lets later scans skip columns and partitions, which pays for
+    wide rows that are read several times. It stays until the shared folder is cleared.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a `with` block."""
