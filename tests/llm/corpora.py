@@ -59,3 +59,16 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     keyed = {row[key]: row for row in found}
     assert len(keyed) == len(found)
     return keyed
+
+
+def linked_groups(n_items: int, is_linked) -> tuple[list[int], list[int]]:
+    """Each item's number of links and the first item of its group, by trying every pair."""
+    links = [[b for b in range(n_items) if a != b and is_linked(a, b)] for a in range(n_items)]
+    groups = [None] * n_items
+    for first in range(n_items):
+        waiting = [first]
+        while waiting:
+            if groups[item := waiting.pop()] is None:
+                groups[item] = first
+                waiting += links[item]
+    return [len(found) for found in links], groups

@@ -1,6 +1,7 @@
 """What the corpus operators share about their input rows."""
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +37,8 @@ def count_blocks(docs: DataFrame, block_bytes: int) -> int:
 def deal(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows for work that is heavy for their size, which Spark would else coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable `TOKENIZER_DIR` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -53,8 +53,11 @@ class LanguageModel:
     ) -> DataFrame:
         """The unchanged rows whose language is found with `min_score`, and is wanted if any are.
 
-        The default score keeps a text written half in one language and half in another.
+        The default score keeps a text written half in one language and half in another. A model
+        that learned nothing has no grounds to reject, and keeps every text with a letter.
         """
+        if not self.languages and wanted is None:
+            return docs.filter(F.col("text").rlike(_LETTER))
         name = spare_name(docs, "guess")
         language, score = F.col(name)["lang_pred"], F.col(name)["score"]
         is_wanted = language != UNDETERMINED if wanted is None else language.isin(*wanted)

@@ -3,10 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.llm.documents import text_bytes
+from traitmill.llm.captures import capture_histories
+from traitmill.llm.documents import text_bytes, tokenizer_file
+from traitmill.llm.embeddings import near_duplicate_vectors
+from traitmill.llm.jaccard import JaccardJoin
 from traitmill.llm.language import fit_language_model
 from traitmill.llm.line_rules import clean_lines
+from traitmill.llm.packing import pack_documents
+from traitmill.llm.piece_lattice import PieceTable
+from traitmill.llm.pieces import decode, encode_documents
+from traitmill.llm.quality import classify_quality
 from traitmill.llm.sharding import shard_documents
+from traitmill.llm.toxicity import fit_severity_model
+from traitmill.llm.warc import read_archives, write_archives
+from traitmill.runtime import new_folder
 from traitmill.sources.tables import read_whole_table
 
 
@@ -39,3 +49,56 @@ def line_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether cleaning keeps it, and the length of what is left of it."""
     report = clean_lines(read_whole_table(spark, data_dir, "documents"))
     return report.withColumn("clean_chars", F.length("clean_text").cast("long")).drop("clean_text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages to WARC archives under `output`, read them back, and index every capture."""
+    folder = output or new_folder(spark, "archives")
+    write_archives(read_whole_table(spark, data_dir, "pages"), folder)
+    return capture_histories(read_archives(spark, folder, payloads=False)).select(
+        *["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
+        *["url_key", "captured_at", "position", "capture_number", "n_captures"],
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, their number, and a checksum of the text that they decode to."""
+    table = PieceTable.load(tokenizer_file("piece_bpe_32k.model"))
+    return encode_documents(read_whole_table(spark, data_dir, "documents"), table).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_pieces"),
+        F.crc32(decode("ids", table)).alias("decoded_crc32"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum."""
+    return pack_documents(read_whole_table(spark, data_dir, "documents")).select(
+        *["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")],
+        *["doc_tokens", "sequence_id", "offset"],
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles and its group of 80% similar documents."""
+    return JaccardJoin().groups(read_whole_table(spark, data_dir, "documents"))
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity on the scale of the `toxic` labels, and its grade."""
+    docs, labels = (read_whole_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_severity_model(docs, labels, "toxic").predict(docs)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_whole_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict; a fifth of them are held out from learning."""
+    docs, labels = (read_whole_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(5, 0)
+    scores = classify_quality(docs, labels.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -10,8 +10,9 @@ WITH split AS (
                        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, start, words[start:start + 2] AS three
-    FROM split, unnest(range(1, len(words) - 1)) AS starts(start)
+    SELECT doc_id, unnest(range(len(words) - 2)) AS start,
+           unnest(words[:-3]) || ' ' || unnest(words[2:-2]) || ' ' || unnest(words[3:]) AS three
+    FROM split WHERE len(words) > 2
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
@@ -31,9 +32,12 @@ SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, {_WORDS.format(text=_LOWER_TEXT)} AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM split, unnest(range(1, greatest(len(words) - 3, 2))) AS starts(start)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, shingle FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS start,
+               concat_ws(' ', unnest(words), unnest(words[2:]), unnest(words[3:]),
+                         unnest(words[4:]), unnest(words[5:])) AS shingle
+        FROM split
+    ) WHERE start <= greatest(n_words - 5, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), overlap AS (
@@ -46,8 +50,7 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id AS reached FROM sizes
     UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
 )
-SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id AND other <> doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
 

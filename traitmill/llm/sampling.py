@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.draws import uniform_draw
+from traitmill.llm.documents import deal, id_and_text
 from traitmill.operators.joins import lookup, measure
 
 
@@ -25,3 +26,13 @@ def sample_per_class(
     rank = F.row_number().over(Window.partitionBy(label).orderBy("draw", *rows.columns))
     ranked = thinned.withColumn("rank", rank).filter(F.col("rank") <= quota)
     return ranked.orderBy("rank", label).limit(max_rows).drop("draw")
+
+
+def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """`(doc_id, text)` once for each id of a bounded sample that the documents have.
+
+    Of several texts under one id the least is taken, and a null counts as empty.
+    """
+    wanted = id_and_text(docs).join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    text = F.coalesce(F.min("text"), F.lit("")).alias("text")
+    return deal(wanted, "doc_id").groupBy("doc_id").agg(text)

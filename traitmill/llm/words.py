@@ -54,6 +54,12 @@ class Words:
         sizes = np.flatnonzero(inside & apart[1:]) - starts + 1
         return cls(padded, starts, sizes, np.diff(np.searchsorted(starts, offsets)))
 
+    @classmethod
+    def whole(cls, texts: pa.Array) -> "Words":
+        """Each text as one word, just as it is."""
+        data, lengths = flatten(texts)
+        return cls(np.pad(data, (0, 8)), offsets_of(lengths)[:-1], lengths, np.ones_like(lengths))
+
     def hashes(self) -> np.ndarray:
         """The hash of each word."""
         hashes = mix(self.heads(8)) + self.sizes.view(np.uint64) * _GOLDEN
