@@ -1,6 +1,7 @@
 """Reading results, and comparing them with DuckDB."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -68,3 +69,16 @@ def table_of(spark, rows: pd.DataFrame) -> DataFrame:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def configured(spark, values: dict):
+    """Session settings for the length of a `with` block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

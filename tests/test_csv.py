@@ -10,18 +10,21 @@ from tests.awkward_tables import HEADER
 from tests.helpers import assert_matches_sql, frame, physical_plan, tuples
 from traitmill.catalog import ANALYSIS_FIELDS
 from traitmill.operators.columns import select_fields
-from traitmill.plans.ingest import ingest_catalog
-from traitmill.plans.preparation import read_records, trait_shares
+from traitmill.operators.indexing import fit_dictionaries
+from traitmill.plans.ingest import catalog_layouts, ingest_catalog
+from traitmill.plans.preparation import read_distinct_records, read_records, trait_shares
 from traitmill.queries.loading_sql import CATALOG_TO_TRAIT_SHARES
-from traitmill.runtime import small_table
+from traitmill.runtime import shared_folder, small_table
 from traitmill.sources.csv_files import export_scores, read_csv, read_score_table, write_csv
 from traitmill.sources.csv_lines import LINES_SCHEMA, infer_types, read_lines
+from traitmill.streaming.ingest import ingest_new_files
 
 SOUND = '2020-01-01,1,"Trait, one",10 cases,1,5,G,rs1,1,intron,0,0.5,1E-400,8,1.5,[1-2],true'
+RECORD = ("10 cases", "rs1", 0.0, 8.0, 1.5, "[1-2]", "0.5", "intron", 0, "1", "Trait, one")
 
 
 def write_files(folder: Path, **files: list[str]) -> str:
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
         (folder / f"{name}.csv").write_text("".join(f"{line}\n" for line in lines), "utf-8")
     return str(folder)
@@ -44,20 +47,76 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, any_
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_fields_are_found_by_name_in_any_layout(spark, tmp_path):
+def reversed_and_wider() -> list[str]:
     lines = [next(csv.reader([line]))[::-1] for line in (f"{HEADER.title()},Extra", f"{SOUND},x")]
-    folder = write_files(tmp_path, a=['"' + '","'.join(fields) + '"' for fields in lines])
-    record = (2, "10 cases", "rs1", 0.0, 8.0, 1.5, "[1-2]", "0.5", "intron", 0, "1", "Trait, one")
-    assert tuples(read_records(spark, folder)) == [record]
+    return ['"' + '","'.join(fields) + '"' for fields in lines]
+
+
+@pytest.fixture(params=["files", "table of lines"])
+def two_layouts(request, spark, tmp_path) -> str:
+    """The same record in two equally named files of different layouts."""
+    files = {"d1": [HEADER, SOUND], "d2": reversed_and_wider()}
+    if request.param == "files":
+        for folder, lines in files.items():
+            write_files(tmp_path / "in" / folder, part=lines)
+        return f"{tmp_path}/in"
+    lines = [(f"{folder}/part.csv", line) for folder in files for line in files[folder]]
+    numbered = [(number, *line) for number, line in enumerate(lines, 1)]
+    small_table(spark, numbered, LINES_SCHEMA).write.parquet(f"{tmp_path}/in.parquet")
+    return f"{tmp_path}/in.parquet"
+
+
+def test_each_file_is_read_by_its_own_header(spark, two_layouts, tmp_path):
+    assert tuples(read_records(spark, two_layouts)) == [(2, *RECORD), (4, *RECORD)]
+    ingested = ingest_catalog(spark, two_layouts, f"{tmp_path}/batch")
+    assert tuples(ingested) == [(2, "ok", *RECORD), (4, "ok", *RECORD)]
+    tallies = tuples(ingest_new_files(spark, two_layouts, f"{tmp_path}/stream"))
+    assert [(name[-11:], n_accepted) for name, *_, n_accepted, _ in tallies] == [
+        ("d1/part.csv", 1),
+        ("d2/part.csv", 1),
+    ]
+    accepted = spark.read.parquet(f"{tmp_path}/stream/accepted")
+    assert tuples(accepted.drop("line_id", "file_name", "batch")) == [RECORD] * 2
+
+
+def test_layouts_are_described_apart(spark, two_layouts):
+    found = frame(catalog_layouts(spark, two_layouts))
+    assert sorted(found.groupby("header").size()) == [17, 18] and set(found.n_rows) == {1}
+    p_values = found[found.field_name == "p-value"]
+    assert dict(zip(p_values.field_position, p_values.inferred_type)) == {6: "double", 13: "double"}
+
+
+def test_a_stream_keeps_headers_between_runs_and_refuses_a_late_one(spark, tmp_path):
+    header, line = reversed_and_wider()
+
+    def arrive(*lines):
+        small_table(spark, lines, LINES_SCHEMA).write.parquet(f"{tmp_path}/in.parquet", "append")
+        return tuples(ingest_new_files(spark, f"{tmp_path}/in.parquet", f"{tmp_path}/out"))
 
+    arrive((1, "a", header))
+    assert arrive((2, "a", line), (9, "b", line)) == [("a", 1, 0, 0, 1, 1), ("b", 1, 0, 1, 0, 0)]
+    with pytest.raises(Exception, match="b: lines arrived before"):
+        arrive((8, "b", header))
 
-@pytest.mark.parametrize(
-    ("headers", "message"),
-    [({"a": [HEADER], "b": [f"ID,{HEADER}"]}, "one header"), ({"a": ["ADDED,SNPS"]}, "lacks")],
-)
-def test_unfit_headers_stop_a_job(spark, tmp_path, headers, message):
-    with pytest.raises(ValueError, match=message):
-        read_records(spark, write_files(tmp_path, **headers))
+
+def test_a_header_that_lacks_a_field_stops_a_job(spark, tmp_path):
+    with pytest.raises(ValueError, match="b.csv lacks"):
+        read_records(spark, write_files(tmp_path, a=[HEADER], b=["ADDED,SNPS"]))
+
+
+def test_raw_text_is_not_copied_and_intermediates_are_pruned(spark, tmp_path):
+    unused = "text-that-no-analysis-column-holds"
+    source = write_files(tmp_path / "in", a=[HEADER, SOUND.replace(",G,", f",{unused},")])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.iterdir())
+    distinct = read_distinct_records(spark, source)
+    ingest_catalog(spark, source, f"{tmp_path}/out")
+    parts = [part for folder in set(shared.iterdir()) - earlier for part in folder.rglob("part-*")]
+    assert parts and not any(unused.encode() in part.read_bytes() for part in parts)
+
+    assert "ReadSchema: struct<p_value:double>" in physical_plan(distinct.agg({"p_value": "min"}))
+    entries = fit_dictionaries(distinct, ["snps", "context"]).table.filter("column_name = 'snps'")
+    assert "PartitionFilters: [isnotnull(column_name" in physical_plan(entries)
 
 
 def test_a_line_is_parsed_once_however_many_fields_are_filtered(spark, awkward_dir):
@@ -74,10 +133,14 @@ def test_ingest_quarantines_damage_and_a_rerun_replaces_its_output(spark, tmp_pa
         ingest_catalog(spark, source, f"{tmp_path}/out")
 
     def stored(name, *columns):
-        return tuples(spark.read.parquet(f"{tmp_path}/out/{name}").select("file_name", *columns))
+        table = spark.read.parquet(f"{tmp_path}/out/{name}")
+        return tuples(table.selectExpr("right(file_name, 5)", *columns))
 
-    assert stored("accepted", "or_or_beta") == [("a.csv", 1.5), ("b.csv", 1.5)]
-    assert stored("quarantine", "reason", "line") == sorted(("a.csv", *d) for d in damaged.items())
+    assert stored("lines/outcome=accepted", "or_or_beta") == [("a.csv", 1.5)]
+    assert stored("lines/outcome=quarantine", "status", "line", "absent_headings") == [
+        *sorted(("a.csv", *damage, []) for damage in damaged.items()),
+        ("b.csv", "missing_field", SOUND, ["p-value"]),
+    ]
     assert stored("header_problems", "absent_headings") == [("b.csv", ["p-value"])]
 
 

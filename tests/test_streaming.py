@@ -121,7 +121,8 @@ def test_csv_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / "in" / name).write_text(content)
         tallies = ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert tuples(tallies) == [("a.csv", 3, 1, 1, 1, 0), ("b.csv", 3, 1, 1, 1, 0)]
+    names = [f"file:{tmp_path}/in/{name}" for name in ("a.csv", "b.csv")]
+    assert tuples(tallies) == [(name, 3, 1, 1, 1, 0) for name in names]
     assert spark.read.parquet(f"{tmp_path}/out/accepted").count() == 2
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "line")
-    assert tuples(quarantine) == [("a.csv", "2020-01-01,cut"), ("b.csv", "2020-01-01,cut")]
+    assert tuples(quarantine) == [(name, "2020-01-01,cut") for name in names]

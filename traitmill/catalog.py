@@ -1,6 +1,6 @@
 """The layout of the association catalogue and of the tables made from it."""
 
-from traitmill.sources.csv_lines import CsvField
+from traitmill.sources.csv_layouts import CsvField
 
 # The header of a standard catalogue file.
 CATALOG_HEADER = (

@@ -1,23 +1,27 @@
-"""Loading raw catalogue CSV into a typed table, with damaged lines in quarantine."""
+"""Loading raw catalogue CSV into a typed table, with damaged lines in quarantine.
+
+Every file is read by its own header, so files may order their fields differently and have others.
+"""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.catalog import ANALYSIS_COLUMNS, ANALYSIS_FIELDS, CATALOG_HEADER, REQUIRED_COLUMNS
 from traitmill.functions.missing import none_null
-from traitmill.runtime import materialize, together
-from traitmill.sources.csv_lines import header_problems, read_lines, validate_lines
-from traitmill.sources.tables import write_table, write_tables
+from traitmill.functions.names import quoted
+from traitmill.runtime import together
+from traitmill.sources.csv_layouts import CsvField, Layouts
+from traitmill.sources.csv_lines import describe_layouts, read_laid_out, validate_lines
+from traitmill.sources.tables import write_table
 
 _log = logging.getLogger(__name__)
 
 
-def check_lines(lines: DataFrame, header: Sequence[str] = CATALOG_HEADER) -> DataFrame:
+def check_lines(lines: DataFrame, layouts: Layouts, key: str = "") -> DataFrame:
     """Each line's `status`, with typed columns if it is `ok` and the raw text if not."""
-    checked = validate_lines(lines, header, ANALYSIS_FIELDS)
+    checked = validate_lines(lines, layouts, key)
     return checked.withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
 
 
@@ -27,9 +31,9 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
-    """The blank and damaged lines, with their file, their raw text and the `reason`."""
+    """The other data lines: their file, raw text, `reason` and any `absent_headings`."""
     rejected = checked.filter("status NOT IN ('header', 'ok')")
-    return rejected.selectExpr("line_id", "file_name", "line", "status AS reason")
+    return rejected.selectExpr("line_id", "file_name", "line", "status AS reason", "absent_headings")
 
 
 def file_tallies(checked: DataFrame) -> DataFrame:
@@ -44,25 +48,29 @@ def file_tallies(checked: DataFrame) -> DataFrame:
 
 
 def ingest_catalog(
-    spark: SparkSession, input_path: str, output_path: str, header: Sequence[str] = CATALOG_HEADER
+    spark: SparkSession, input_path: str, output_path: str, key: str = ""
 ) -> DataFrame:
-    """Load raw catalogue files, and return every data line's status and values.
+    """Load raw catalogue files, and return every data line's status and values as stored.
 
-    Writes `accepted`, `quarantine` and `header_problems`, the files that lack a needed heading.
+    One pass writes the typed rows to `lines/outcome=accepted` and all others, with their file, raw
+    text, status and any absent headings, to `lines/outcome=quarantine`. `header_problems` lists
+    the files that lack a needed heading. `key` is the heading of an integer field that identifies
+    records; it is kept for quarantined lines too.
     """
-    lines = read_lines(spark, input_path)
-
-    def load_lines() -> DataFrame:
-        checked = materialize(check_lines(lines, header))
-        write_tables(
-            output_path, accepted=accepted_rows(checked), quarantine=quarantined_lines(checked)
-        )
-        return checked
-
-    def report_headers() -> None:
-        path = f"{output_path}/header_problems"
-        if n_files := write_table(header_problems(lines, ANALYSIS_FIELDS), path).count():
-            _log.warning("%d files lack a needed heading: see %s", n_files, path)
-
-    checked, _ = together(spark, load_lines, report_headers)
-    return checked.filter("status != 'header'").select("line_id", "status", *ANALYSIS_COLUMNS)
+    keys = [CsvField(key, key, "bigint")] if key else []
+    lines, layouts = read_laid_out(spark, input_path, [*keys, *ANALYSIS_FIELDS], CATALOG_HEADER)
+    data = check_lines(lines, layouts, key).filter("status != 'header'")
+    data = data.withColumn("outcome", F.expr("if(status = 'ok', 'accepted', 'quarantine')"))
+    stored, _ = together(
+        spark,
+        lambda: write_table(data, f"{output_path}/lines", "outcome"),
+        lambda: write_table(layouts.problems(), f"{output_path}/header_problems"),
+    )
+    if layouts.n_lacking:
+        _log.warning("%d files lack a needed heading: see header_problems", layouts.n_lacking)
+    return stored.select("line_id", "status", *(quoted(field.column) for field in layouts.fields))
+
+
+def catalog_layouts(spark: SparkSession, input_path: str) -> DataFrame:
+    """Each layout among the raw files: its number of rows, its fields and their inferred types."""
+    return describe_layouts(*read_laid_out(spark, input_path, ANALYSIS_FIELDS, CATALOG_HEADER))

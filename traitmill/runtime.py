@@ -77,6 +77,15 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     return stored.select(*map(quoted, rows.columns))
 
 
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """A scan whose partitions are planned once, so that every pass splits the files alike.
+
+    Spark otherwise sizes splits anew for each job, by the cores that it has at that moment.
+    """
+    spark, scan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a `with` block."""

@@ -7,30 +7,32 @@ line be quarantined as it was written. The same expressions serve batches and st
 import csv
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.text_types import fitting_types, narrowest_type, parse_as
 from traitmill.operators.joins import lookup, measure
-from traitmill.runtime import materialize, small_table
+from traitmill.runtime import pin_partitions, small_table
 from traitmill.sources.csv_files import CSV_DIALECT
+from traitmill.sources.csv_layouts import (
+    FIELD_PATTERN,
+    CsvField,
+    Layouts,
+    first_lines,
+    split_header,
+    with_layout,
+)
 
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
+TEXT_LINES = (
+    "_metadata.file_path AS file_name",
+    "_metadata.file_block_start AS split_start",
+    "value AS line",
+)
 
-# A quoted field ends at its closing quote or, failing that, with its line.
-_QUOTED = r'"(?:[^"]++|"")*+"?'
-_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 _PARSER_MAX_FIELDS = 20_480
-
-
-class CsvField(NamedTuple):
-    """A field to load: its heading in any case, and the name and type of its column."""
-
-    heading: str
-    column: str
-    data_type: str
+_LAYOUT = ("header", "marker", "width", "positions", "absent_headings")
 
 
 def is_line_table(path: str) -> bool:
@@ -39,47 +41,53 @@ def is_line_table(path: str) -> bool:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of lines, or make one from a CSV file, folder or glob."""
-    if is_line_table(path):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return _numbered_lines(spark, path)
+    """Read a Parquet table of lines, or make one from a CSV file, folder or glob.
+
+    The `file_name` of a CSV file is its full path.
+    """
+    return _lines_and_first_lines(spark, path)[0]
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines from 1 through the files in name order, however Spark splits them.
+def read_laid_out(
+    spark: SparkSession, path: str, fields: Sequence[CsvField], standard: Sequence[str]
+) -> tuple[DataFrame, Layouts]:
+    """`read_lines`, and where each file has the fields.
 
-    The text is not shuffled: only one row per file split enters the running total.
+    Only in a table of lines, which may hold part of a file, can a file do without its header.
     """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            *(f"_metadata.{name}" for name in ("file_name", *split)),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-    )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")
-    shifted = lookup(lines, measure(splits.select(*split, shift.alias("shift"))), split)
-    return shifted.selectExpr("place + shift AS line_id", "file_name", "line")
+    lines, files = _lines_and_first_lines(spark, path)
+    return lines, Layouts.of(with_layout(files, fields, standard, is_line_table(path)), fields)
+
 
+def _lines_and_first_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Text is numbered from 1 through the files in name order, however Spark splits them.
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("line"))
+    It is neither copied nor shuffled: one pass counts each split, and later ones add the counts.
+    """
+    if is_line_table(path):
+        lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+        return lines, first_lines(lines)
+    text = spark.read.text(path, recursiveFileLookup=True).selectExpr(*TEXT_LINES)
+    lines = pin_partitions(text).withColumn("place", F.monotonically_increasing_id())
+    split = ["file_name", "split_start"]
+    splits = lines.groupBy(*split).agg(
+        F.count("*").alias("size"),
+        F.min("place").alias("place"),
+        F.expr("min_by(if(split_start = 0, line, NULL), place) AS first_line"),
+    )
+    first_id = F.sum("size").over(Window.orderBy(*split)) - F.col("size") + 1
+    splits = measure(splits.withColumn("first_line_id", first_id))
+    shifts = splits.select(*split, F.expr("first_line_id - place AS shift"))
+    return (
+        lookup(lines, shifts, split).selectExpr("place + shift AS line_id", "file_name", "line"),
+        splits.table.filter("split_start = 0").select("file_name", "first_line_id", "first_line"),
+    )
 
 
 def _split_line(line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line]), ()))
 
 
-def shared_header(lines: DataFrame) -> tuple[str, ...]:
-    """The headings that all files begin with, in lower case. Files that disagree are an error."""
-    headers = _first_lines(lines).select(F.lower("line")).distinct().take(2)
-    if len(headers) != 1:
-        raise ValueError(f"Expected one header for all files, found {[h[0] for h in headers]}")
-    return _split_line(headers[0][0])
-
-
 def _is_header(first_heading: str) -> Column:
     name = re.escape(first_heading)
     return F.col("line").rlike(rf'(?iu)\A(?:{name}|"{name}(?:"|\z))(?:,|\z)')
@@ -90,7 +98,7 @@ def _is_blank() -> Column:
 
 
 def _field_count() -> Column:
-    return F.regexp_count(F.concat(F.lit(","), "line"), F.lit("," + _FIELD))
+    return F.regexp_count(F.concat(F.lit(","), "line"), F.lit("," + FIELD_PATTERN))
 
 
 def _split_fields(lines: DataFrame, width: int) -> DataFrame:
@@ -100,71 +108,102 @@ def _split_fields(lines: DataFrame, width: int) -> DataFrame:
     quote as holding a quote. Only such lines are trimmed first. `inline` keeps the optimizer from
     copying the parse into every later filter.
     """
-    line = F.col("line")
-    leading_fields = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width}}}+", 0)
+    line, field = F.col("line"), FIELD_PATTERN
+    leading_fields = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{width}}}+", 0)
     line = F.when(F.octet_length(line) >= _PARSER_MAX_FIELDS, leading_fields).otherwise(line)
-    unopened = F.regexp_replace(line, rf'\A((?:{_FIELD},)*+)"\z', "$1")
+    unopened = F.regexp_replace(line, rf'\A((?:{field},)*+)"\z', "$1")
     line = F.when(line.endswith(',"') | (line == '"'), unopened).otherwise(line)
     schema = ", ".join(f"field_{position} string" for position in range(width))
     return lines.select("*", F.inline(F.array(F.from_csv(line, schema, CSV_DIALECT))))
 
 
-def _locate(header: Sequence[str], fields: Sequence[CsvField]) -> dict[CsvField, str]:
-    """The column of `_split_fields` that holds each field."""
-    headings = [heading.lower() for heading in header]
-    absent = [field.heading for field in fields if field.heading.lower() not in headings]
-    if absent:
-        raise ValueError(f"The header lacks {absent}")
-    return {field: f"field_{headings.index(field.heading.lower())}" for field in fields}
+def _split_by_layout(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add each line's layout, the fields of `_split_fields`, and whether it `is_header`."""
+    files = layouts.files.select("file_name", *_LAYOUT)
+    is_copy = "octet_length(line) - octet_length(header) BETWEEN 0 AND 3"
+    is_copy += " AND lower(ltrim('\ufeff', line)) = header"
+    is_header = F.expr(f"(lower(field_0) = marker OR {is_copy}) IS TRUE")
+    split = _split_fields(lookup(lines, files, ["file_name"]), layouts.width)
+    return split.withColumn("is_header", is_header)
 
 
-def parse_lines(lines: DataFrame, header: Sequence[str], fields: Sequence[CsvField]) -> DataFrame:
+def _wanted_texts(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Add the text of each wanted field, wherever the line's file has it, as `text_0` and so on."""
+    every = ", ".join(f"field_{position}" for position in range(layouts.width))
+    texts = ", ".join(
+        f"elt(int(nullif(positions[{at}], 0)), {every}) AS text_{at}"
+        for at in range(len(layouts.fields))
+    )
+    picked = f"inline(array(struct(is_header, {texts})))"
+    kept = [*lines.columns, "width", "absent_headings"]
+    return _split_by_layout(lines, layouts).selectExpr(*kept, picked)
+
+
+def parse_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """`line_id` and the typed fields of every data line, read leniently.
 
-    Empty, absent and unparsable fields are null, and surplus ones are ignored.
+    Empty, absent and unparsable fields are null, and surplus ones are ignored. A file whose header
+    lacks a wanted heading is an error.
     """
+    if layouts.n_lacking:
+        name, absent = layouts.problems().first()
+        raise ValueError(f"The header of {name} lacks {absent} ({layouts.n_lacking} such files)")
     typed = [
-        parse_as(source, field.data_type).alias(field.column)
-        for field, source in _locate(header, fields).items()
+        parse_as(f"text_{at}", field.data_type).alias(field.column)
+        for at, field in enumerate(layouts.fields)
     ]
-    data = lines.filter(~_is_header(header[0]) & ~_is_blank())
-    return _split_fields(data, len(header)).select("line_id", *typed)
+    data = _wanted_texts(lines.filter(~_is_blank()), layouts).filter("NOT is_header")
+    return data.select("line_id", *typed)
 
 
-def validate_lines(
-    lines: DataFrame, header: Sequence[str], fields: Sequence[CsvField]
-) -> DataFrame:
-    """Every line with a `status`, and its typed fields if that is `ok`.
+def validate_lines(lines: DataFrame, layouts: Layouts, key: str = "") -> DataFrame:
+    """Every line with a `status`, its file's `absent_headings`, and its typed fields if it is `ok`.
 
-    The other statuses are `header`, `blank`, `too_few` and `too_many` (fields), and `bad_number`.
+    The other statuses are `header`, `blank`, `missing_field` (in the file's header), `too_few` and
+    `too_many` (fields), and `bad_number`. The field whose column is `key` is read whatever the
+    status.
     """
-    sources = _locate(header, fields)
-    values = {field: parse_as(source, field.data_type) for field, source in sources.items()}
-    status = F.when(_is_header(header[0]), "header").when(_is_blank(), "blank")
-    status = status.when(F.col("n_fields") < len(header), "too_few")
-    status = status.when(F.col("n_fields") > len(header), "too_many")
-    for field, source in sources.items():
+    n_fields, width, values = F.col("n_fields"), F.col("width"), []
+    status = F.when(F.col("is_header"), "header").when(_is_blank(), "blank")
+    status = status.when(F.size("absent_headings") > 0, "missing_field")
+    status = status.when(n_fields < width, "too_few").when(n_fields > width, "too_many")
+    for at, field in enumerate(layouts.fields):
+        value = parse_as(f"text_{at}", field.data_type)
         if field.data_type != "string":
-            status = status.when(F.isnotnull(source) & F.isnull(values[field]), "bad_number")
-    accepted = F.col("status") == "ok"
-    return (
-        _split_fields(lines.withColumn("n_fields", _field_count()), len(header))
-        .withColumn("status", status.otherwise("ok"))
-        .select(
-            *lines.columns,
-            "status",
-            *(F.when(accepted, value).alias(field.column) for field, value in values.items()),
-        )
+            status = status.when(F.isnotnull(f"text_{at}") & F.isnull(value), "bad_number")
+        value = value if field.column == key else F.when(F.col("status") == "ok", value)
+        values.append(value.alias(field.column))
+    counted = _wanted_texts(lines.withColumn("n_fields", _field_count()), layouts)
+    judged = counted.withColumn("status", F.explode(F.array(status.otherwise("ok"))))
+    return judged.select(*lines.columns, "status", "absent_headings", *values)
+
+
+def describe_layouts(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """For each field of each distinct `header`: the header's data rows, the field's position and
+    name, the narrowest type that fits all its values, and their number.
+    """
+    is_data = ~F.col("is_header") & ~_is_blank()
+    fields = F.slice(F.array(*(f"field_{at}" for at in range(layouts.width))), 1, F.col("width"))
+    cells = _split_by_layout(lines, layouts).select("header", is_data.alias("is_data"), fields)
+    cells = cells.select("header", "is_data", F.posexplode(cells[2]).alias("position", "text"))
+    cells = cells.withColumn("value", F.expr("if(is_data, text, NULL)"))
+    summary = cells.groupBy("header", "position").agg(
+        F.count_if("is_data").alias("n_rows"), *_type_facts()
     )
+    return summary.select("header", "n_rows", *_type_report(split_header("header")))
 
 
-def header_problems(lines: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
-    """The files whose first line lacks a needed heading, with the `absent_headings`."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), F.lower("line")), F.lit(f",({_FIELD})"))
-    headings = F.transform(written, lambda heading: F.btrim(heading, F.lit('"')))
-    absent = F.array_except(F.lit([field.heading.lower() for field in fields]), headings)
-    files = _first_lines(lines).select("file_name", absent.alias("absent_headings"))
-    return files.filter(F.size("absent_headings") > 0)
+def _type_facts() -> list[Column]:
+    return [F.bit_and(fitting_types("value")).alias("fitting"), F.count("value").alias("n_values")]
+
+
+def _type_report(headings: Column) -> list[Column]:
+    return [
+        (F.col("position") + 1).alias("field_position"),
+        headings[F.col("position")].alias("field_name"),
+        narrowest_type(F.col("fitting")).alias("inferred_type"),
+        F.col("n_values"),
+    ]
 
 
 def infer_types(lines: DataFrame, first_heading: str) -> DataFrame:
@@ -182,12 +221,4 @@ def infer_types(lines: DataFrame, first_heading: str) -> DataFrame:
     data = lines.select(F.when(is_header | _is_blank(), ",").otherwise(F.col("line")).alias("line"))
     fields = _split_fields(data, len(header)).drop("line")
     values = fields.select(F.posexplode(F.array(*fields.columns)).alias("position", "value"))
-    summary = values.groupBy("position").agg(
-        F.bit_and(fitting_types("value")).alias("fitting"), F.count("value").alias("n_values")
-    )
-    return summary.select(
-        (F.col("position") + 1).alias("field_position"),
-        F.lit(list(header))[F.col("position")].alias("field_name"),
-        narrowest_type(F.col("fitting")).alias("inferred_type"),
-        "n_values",
-    )
+    return values.groupBy("position").agg(*_type_facts()).select(_type_report(F.lit(list(header))))

@@ -43,9 +43,10 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of earlier output, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

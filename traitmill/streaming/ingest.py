@@ -1,38 +1,66 @@
-"""Loading catalogue CSV files as they arrive."""
-
-from collections.abc import Sequence
+"""Loading catalogue CSV files as they arrive, each by its own header."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.catalog import CATALOG_HEADER
+from traitmill.catalog import ANALYSIS_FIELDS, CATALOG_HEADER
 from traitmill.plans.ingest import accepted_rows, check_lines, file_tallies, quarantined_lines
 from traitmill.runtime import cached
+from traitmill.sources.csv_layouts import Layouts, first_lines, with_layout
 from traitmill.sources.keyed_table import KeyedTable
 from traitmill.streaming.job import AppendTable, StreamJob, line_stream
 
+_COUNTS = ("n_lines", "n_blank", "n_rejected", "n_accepted", "n_complete")
+_FIRST = ("file_name", "first_line_id", "first_line")
+_TALLIES = "file_name string, first_line_id long, first_line string, " + ", ".join(
+    f"{name} long" for name in _COUNTS
+)
+
+
+def ingest_lines(lines: DataFrame, output_path: str) -> StreamJob:
+    """Append to `accepted` and `quarantine`, and keep the result, `file_tallies`, current.
 
-def ingest_lines(
-    lines: DataFrame, output_path: str, header: Sequence[str] = CATALOG_HEADER
-) -> StreamJob:
-    """Append to `accepted` and `quarantine`, and keep the result, `file_tallies`, current."""
+    In a table of lines a file may come in pieces, so its header is kept with its tally. Lines that
+    overtake their header are read in the standard layout, and the job fails if the header then
+    proves that wrong.
+    """
     spark = lines.sparkSession
-    checked = check_lines(lines, header)
     accepted = AppendTable(spark, f"{output_path}/accepted")
     quarantine = AppendTable(spark, f"{output_path}/quarantine")
-    schema = file_tallies(checked).schema
-    tallies = KeyedTable(spark, f"{output_path}/file_tallies", schema, ["file_name"])
+    tallies = KeyedTable(spark, f"{output_path}/file_tallies", _TALLIES, ["file_name"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            accepted.append(accepted_rows(batch), batch_id)
-            quarantine.append(quarantined_lines(batch).filter("reason != 'blank'"), batch_id)
-            added = file_tallies(batch)
-            earlier = tallies.read(before=batch_id).join(added, "file_name", "left_semi")
-            sums = [F.sum(name).alias(name) for name in schema.names[1:]]
-            tallies.upsert(added.unionByName(earlier).groupBy("file_name").agg(*sums), batch_id)
-
-    return StreamJob(checked, output_path, write_batch, tallies.read)
+        known = tallies.read(before=batch_id)
+        layouts = _layouts(batch, known)
+        with cached(check_lines(batch, layouts)) as checked:
+            accepted.append(accepted_rows(checked), batch_id)
+            quarantine.append(quarantined_lines(checked).filter("reason != 'blank'"), batch_id)
+            counts = file_tallies(checked).unionByName(known.select("file_name", *_COUNTS))
+            files = layouts.files.table.select(*_FIRST).join(counts, "file_name").groupBy(*_FIRST)
+            tallies.upsert(files.agg(*(F.sum(name).alias(name) for name in _COUNTS)), batch_id)
+
+    return StreamJob(
+        lines, output_path, write_batch, lambda: tallies.read().select("file_name", *_COUNTS)
+    )
+
+
+def _layouts(batch: DataFrame, known: DataFrame) -> Layouts:
+    """The layouts of a batch's files, from the earliest line of each that has arrived so far."""
+    if "split_start" in batch.columns:
+        placed = batch.withColumn("place", F.monotonically_increasing_id())
+        files = first_lines(placed, F.struct("split_start", "place"))
+        return Layouts.of(with_layout(files, ANALYSIS_FIELDS, CATALOG_HEADER, False), ANALYSIS_FIELDS)
+    new = first_lines(batch).withColumn("is_new", F.lit(True))
+    both = new.unionByName(known.selectExpr(*_FIRST, "false AS is_new"))
+    files = with_layout(both, ANALYSIS_FIELDS, CATALOG_HEADER, True).groupBy("file_name")
+    files = files.agg(
+        F.expr("min_by(struct(*), first_line_id) AS first"),
+        F.expr("bool_or(is_new) AS is_in_batch"),
+        F.expr("min(positions) <> max(positions) AS differs"),
+    )
+    message = "concat(file_name, ': lines arrived before their non-standard header')"
+    is_sound = f"assert_true(NOT (first.is_new AND differs), {message}) IS NULL"
+    return Layouts.of(files.filter(f"is_in_batch AND {is_sound}").select("first.*"), ANALYSIS_FIELDS)
 
 
 def ingest_new_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from traitmill.runtime import small_table
-from traitmill.sources.csv_lines import LINES_SCHEMA, is_line_table
+from traitmill.sources.csv_lines import LINES_SCHEMA, TEXT_LINES, is_line_table
 from traitmill.sources.files import is_file, matching_paths
 
 _BATCH_BYTES = 256 * 2**30
@@ -29,11 +29,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str |
 
 
 def line_stream(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
-    """Lines as they arrive in a Parquet table of lines or, without `line_id`, in CSV files."""
+    """Lines as they arrive in a Parquet table of lines, or in whole CSV files.
+
+    The latter have no `line_id`, but the `split_start` of their part of the file.
+    """
     if is_line_table(path):
         return parquet_stream(spark, path, LINES_SCHEMA, **options)
-    text = _reader(spark, options).text(_watchable(spark, path))
-    return text.selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value AS line")
+    text = _reader(spark, options).text(_watchable(spark, path), recursiveFileLookup=True)
+    return text.selectExpr("bigint(NULL) AS line_id", *TEXT_LINES)
 
 
 def _reader(spark: SparkSession, options: dict[str, str | int]) -> DataStreamReader:
