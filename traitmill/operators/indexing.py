@@ -15,7 +15,7 @@ from traitmill.functions.names import column, quoted
 from traitmill.operators.columns import category_cells
 from traitmill.operators.joins import Measured, lookup, row_bytes
 from traitmill.operators.ordering import with_position
-from traitmill.runtime import small_table
+from traitmill.runtime import small_table, store
 
 _SCHEMA = "column_name string, category string, category_index bigint, n_rows bigint"
 
@@ -58,7 +58,7 @@ class Dictionaries:
 
     def save(self, path: str) -> None:
         """Write the dictionaries as a Parquet table, in place of earlier ones."""
-        self.table.write.parquet(path, mode="overwrite")
+        self.table.write.partitionBy("column_name").parquet(path, mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "Dictionaries":
@@ -87,7 +87,8 @@ def fit_dictionaries(rows: DataFrame, columns: Sequence[str]) -> Dictionaries:
     cells = category_cells(rows, columns)
     counts = cells.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
     # All columns are ranked in one sort; each then counts from its own first position.
-    ranked = with_position(counts, ["column_name", F.desc("n_rows"), "category"], "position")
+    order = ["column_name", F.desc("n_rows"), "category"]
+    ranked = with_position(counts, order, "position", lambda rows: store(rows, "column_name"))
     sizes, n_bytes = _measure_columns(ranked, columns)
     in_order = sorted(columns)
     starts = list(accumulate((sizes[name] for name in in_order[:-1]), initial=0))

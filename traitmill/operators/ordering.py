@@ -1,6 +1,6 @@
 """Positions in a total order, without sending the rows through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,18 +11,22 @@ from traitmill.runtime import materialize
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
 
+Keep = Callable[[DataFrame], DataFrame]
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str, keep: Keep = materialize
+) -> DataFrame:
     """Number the rows from 0 in an order that has no ties."""
-    return number_rows(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
+    return number_rows(rows.repartitionByRange(*order).sortWithinPartitions(*order), name, keep)
 
 
-def number_rows(rows: DataFrame, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, keep: Keep = materialize) -> DataFrame:
     """Number the rows from 0 as they lie.
 
-    They are stored, and each partition then adds the sizes of those before it.
+    They are stored by `keep`, and each partition then adds the sizes of those before it.
     """
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    stored = keep(rows.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(part).count().collect())
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)

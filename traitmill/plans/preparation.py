@@ -1,10 +1,11 @@
 """From raw catalogue CSV to cleaned records and the table of principal component scores.
 
-An input path names headed CSV files, whose fields are found by name in their header, or a Parquet
-table of the lines of standard catalogue files.
+An input path names headed CSV files or a Parquet table of their lines. Fields are found by name in
+each file's own header.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,9 @@ from traitmill.operators.classes import class_counts, class_shares
 from traitmill.operators.cleaning import distinct_rows, drop_incomplete, unusable_rows, usable_rows
 from traitmill.operators.profiling import missing_by_stage
 from traitmill.operators.reduction import fit_and_reduce, fit_reduction
-from traitmill.runtime import materialize, materialize_with, together
+from traitmill.runtime import materialize_with, store, together
 from traitmill.sources.csv_files import export_scores
-from traitmill.sources.csv_lines import is_line_table, parse_lines, read_lines, shared_header
+from traitmill.sources.csv_lines import parse_lines, read_laid_out
 from traitmill.sources.tables import write_table, write_tables
 
 _log = logging.getLogger(__name__)
@@ -36,9 +37,7 @@ REDUCED_TABLE = "reduced_table"
 
 def read_records(spark: SparkSession, input_path: str) -> DataFrame:
     """`line_id` and the typed analysis columns of every data line."""
-    lines = read_lines(spark, input_path)
-    header = CATALOG_HEADER if is_line_table(input_path) else shared_header(lines)
-    records = parse_lines(lines, header, ANALYSIS_FIELDS)
+    records = parse_lines(*read_laid_out(spark, input_path, ANALYSIS_FIELDS, CATALOG_HEADER))
     _log.info("Selected columns and their types: %s", records.drop(LINE_KEY).dtypes)
     return records
 
@@ -71,7 +70,7 @@ def cleaning_report(spark: SparkSession, input_path: str) -> DataFrame:
 
 def read_distinct_records(spark: SparkSession, input_path: str) -> DataFrame:
     """The `distinct_rows` of the input, stored so that it is parsed only once."""
-    return materialize(distinct_rows(read_records(spark, input_path), ANALYSIS_COLUMNS, LINE_KEY))
+    return store(distinct_rows(read_records(spark, input_path), ANALYSIS_COLUMNS, LINE_KEY))
 
 
 def write_cleaning_reports(distinct: DataFrame, output_path: str) -> None:
@@ -84,27 +83,31 @@ def write_cleaning_reports(distinct: DataFrame, output_path: str) -> None:
     )
 
 
-def reduce_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """`line_id`, the trait and the scores of all analysis columns, the trait's index included.
+def reduce_records(
+    spark: SparkSession, input_path: str, output_path: str, use: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`use` of `line_id`, the trait and the scores of all analysis columns, the trait's included.
 
-    Writes the cleaning reports and the `variance_spectrum`.
+    Meanwhile the cleaning reports and the `variance_spectrum` are written.
     """
     distinct = read_distinct_records(spark, input_path)
-    encodable = usable_rows(distinct, ANALYSIS_COLUMNS)
-    (reduction, scores), _ = together(
-        spark,
-        lambda: fit_and_reduce(encodable, ANALYSIS_COLUMNS, keep=[LINE_KEY, TRAIT]),
-        lambda: write_cleaning_reports(distinct, output_path),
-    )
-    write_table(reduction.axes.spectrum(spark), f"{output_path}/variance_spectrum")
-    _log.info("%d components keep 95%% of the variance", reduction.axes.count_for(0.95))
-    return scores
+
+    def reduce_and_use() -> DataFrame:
+        encodable = usable_rows(distinct, ANALYSIS_COLUMNS)
+        reduction, scores = fit_and_reduce(encodable, ANALYSIS_COLUMNS, keep=[LINE_KEY, TRAIT])
+        _log.info("%d components keep 95%% of the variance", reduction.axes.count_for(0.95))
+        spectrum, path = reduction.axes.spectrum(spark), f"{output_path}/variance_spectrum"
+        return together(spark, lambda: use(scores), lambda: write_table(spectrum, path))[0]
+
+    return together(spark, reduce_and_use, lambda: write_cleaning_reports(distinct, output_path))[0]
 
 
 def export_reduced_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The preparation job: write the scores as CSV in `reduced_table`, and read them back."""
-    scores = reduce_records(spark, input_path, output_path)
-    return export_scores(scores, f"{output_path}/{REDUCED_TABLE}", LINE_KEY, SCORES)
+    path = f"{output_path}/{REDUCED_TABLE}"
+    return reduce_records(
+        spark, input_path, output_path, lambda scores: export_scores(scores, path, LINE_KEY, SCORES)
+    )
 
 
 def save_reduction(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -112,7 +115,7 @@ def save_reduction(spark: SparkSession, input_path: str, output_path: str) -> Da
 
     The trait is left out, so the model can score records whose trait is to be predicted.
     """
-    records = materialize(encodable_records(spark.read.parquet(input_path)))
+    records = store(encodable_records(spark.read.parquet(input_path)))
     reduction = fit_reduction(records, PREDICTOR_COLUMNS)
     reduction.save(output_path)
     return reduction.axes.spectrum(spark)

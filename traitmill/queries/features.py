@@ -30,7 +30,7 @@ from traitmill.queries.inputs import (
     encodable_catalog,
     regression_rows,
 )
-from traitmill.runtime import materialize, new_folder, together
+from traitmill.runtime import materialize, new_folder, store, together
 from traitmill.sources.tables import read_table, write_table
 
 _INDEXES = tuple(map(index_name, TEXT_COLUMNS))
@@ -38,7 +38,7 @@ _ENCODED = (*NUMBER_COLUMNS, *_INDEXES)
 
 
 def _stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(encodable_catalog(spark, data_dir))
+    return store(encodable_catalog(spark, data_dir))
 
 
 def _indexed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +51,13 @@ def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_dictionaries(encodable_catalog(spark, data_dir), TEXT_COLUMNS).table
 
 
-def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each record's text columns as ranks. Records that cannot be encoded are set aside."""
     set_aside = unusable_rows(read_table(spark, data_dir, "associations"), ANALYSIS_COLUMNS)
     indexed, _ = together(
         spark,
         lambda: _indexed_catalog(spark, data_dir),
-        lambda: write_table(set_aside, new_folder(spark, "set_aside")),
+        lambda: write_table(set_aside, output or new_folder(spark, "set_aside")),
     )
     return indexed.select(RECORD_KEY, *_INDEXES)
 
@@ -108,12 +108,14 @@ def pca_scores_for_95_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.selectExpr(RECORD_KEY, "position + 1 AS component", "score")
 
 
-def fit_on_train_reduce_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_on_train_reduce_all(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every record's scores under a saved model fitted on training rows only, without the trait."""
     split = exact_split(_stored_catalog(spark, data_dir), RECORD_KEY)
     keep = [RECORD_KEY, "is_test", TRAIT]
     reduction, scores = fit_and_reduce(split.rows, PREDICTOR_COLUMNS, keep, ~F.col("is_test"))
-    reduction.save(new_folder(spark, "reduction"))
+    reduction.save(output or new_folder(spark, "reduction"))
     return scores
 
 
