@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql, tuples
+from tests.helpers import assert_matches_sql, configured, physical_plan, tuples
 from traitmill.plans.merge import clean_table, merge_feed, merge_feed_at, store_catalog_at
 from traitmill.queries.cleaning_sql import MERGE_FEED_INTO_CLEAN_TABLE
 from traitmill.runtime import small_table
@@ -47,3 +47,18 @@ def test_merging_in_portions_or_twice_changes_nothing(spark, awkward_dir, tmp_pa
     merged = merge_feed_at(spark, f"{awkward_dir}/association_feed.parquet", str(tmp_path))
     assert_matches_sql(merged, MERGE_FEED_INTO_CLEAN_TABLE, awkward_dir)
     assert spark.read.parquet(str(max(tmp_path.glob("changes-*")))).isEmpty()
+
+
+def test_reading_a_merged_table_does_not_shuffle_its_snapshot(spark, awkward_dir, tmp_path):
+    store_catalog_at(spark, f"{awkward_dir}/associations.parquet", str(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = merge_feed_at(spark, f"{awkward_dir}/association_feed.parquet", str(tmp_path))
+        assert "hashpartitioning" not in physical_plan(merged)
+
+
+def test_keys_that_differ_only_in_where_the_null_is_stay_apart(spark, tmp_path):
+    schema = "a string, b string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["a", "b"])
+    for row in (("x", None), (None, "x")):
+        table.upsert(small_table(spark, [row], schema))
+    assert tuples(table.read()) == [("x", None), (None, "x")]

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from traitmill.operators.joins import equal_keys
+from traitmill import settings
+from traitmill.functions.names import column
 from traitmill.runtime import small_table
-from traitmill.sources.files import matching_paths
+from traitmill.sources.files import is_file, matching_paths
 
-_COMMITTED = re.compile(r"(?P<folder>.*/(?P<kind>snapshot|changes)-(?P<number>\d+))/_SUCCESS")
+_FOLDER = re.compile(r".*/(?P<kind>snapshot|changes)-(?P<number>\d+)")
+_DIGEST_ROW_BYTES = 48
 
 
 class _Revision(NamedTuple):
@@ -47,7 +49,7 @@ class KeyedTable:
         if len(live) == 1:
             return snapshot
         changes = self._scan(live[1:])
-        untouched = snapshot.join(changes, equal_keys(snapshot, changes, self.keys), "left_anti")
+        untouched = self._without(snapshot, changes)
         return untouched.unionByName(changes if len(live) == 2 else self._newest(changes))
 
     def replace(self, rows: DataFrame, revision: int | None = None) -> None:
@@ -68,6 +70,19 @@ class KeyedTable:
     def _scan(self, revisions: Sequence[_Revision]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(each.folder for each in revisions))
 
+    def _without(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """The snapshot less the changed keys, which are matched by 128-bit digests.
+
+        However wide the keys, the snapshot is not shuffled while their digests fit a broadcast.
+        """
+        cells = [part for key in map(column, self.keys) for part in (key, key.isNull())]
+        digest = [F.xxhash64(F.lit(half), *cells) for half in range(2)]
+        changed = changes.select(*digest).toDF("_high", "_low")
+        if changes.count() * _DIGEST_ROW_BYTES <= settings.broadcast_bytes(self.spark):
+            changed = F.broadcast(changed)
+        is_same = (digest[0] == F.col("_high")) & (digest[1] == F.col("_low"))
+        return snapshot.join(changed, is_same, "left_anti")
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
         aged = changes.withColumn("_file", F.col("_metadata.file_path"))
@@ -78,12 +93,14 @@ class KeyedTable:
         return max((each.number for each in self._live_revisions(None)), default=-1) + 1
 
     def _live_revisions(self, before: int | None) -> list[_Revision]:
-        """The last complete snapshot and the complete changes after it."""
-        marks = map(_COMMITTED.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        revisions = sorted(
-            _Revision(int(mark["number"]), mark["kind"] == "snapshot", mark["folder"])
-            for mark in marks
-            if mark and (before is None or int(mark["number"]) < before)
-        )
-        start = max((at for at, each in enumerate(revisions) if each.is_snapshot), default=0)
-        return revisions[start:]
+        """The last complete snapshot and the complete changes since; older ones are not opened."""
+        names = filter(None, map(_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/*")))
+        written = (_Revision(int(n["number"]), n["kind"] == "snapshot", n[0]) for n in names)
+        live = []
+        for each in sorted(written, reverse=True):
+            is_earlier = before is None or each.number < before
+            if is_earlier and is_file(self.spark, f"{each.folder}/_SUCCESS"):
+                live.insert(0, each)
+                if each.is_snapshot:
+                    break
+        return live
