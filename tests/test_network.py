@@ -54,17 +54,21 @@ def test_held_out_error(spark, data_dir):
     assert mse(found.label, found.prediction) <= 0.7 * test.pc11.var(ddof=0)
 
 
-def test_loss_history_starts_at_the_stored_weights_and_falls(spark, data_dir):
+def test_loss_history_starts_at_the_stored_weights_and_falls(spark, data_dir, tmp_path):
     rows = brute_force.regression_rows(data_dir)
     drawn = brute_force.in_draw_order(brute_force.train_and_test(rows)[0]).pc11
     sets = drawn.iloc[: 4 * len(drawn) // 5], drawn.iloc[4 * len(drawn) // 5 :]
     untrained = run_sql(regression_sql.CNN_BATCH_SCORING, data_dir).to_pandas().set_index("row_id")
     losses = [mse(labels, untrained.prediction[labels.index]) for labels in sets]
 
-    history = frame(regression.cnn_loss_history(spark, data_dir), "epoch")
+    assert TrainingSet(spark.range(0), len(drawn), "id", []).n_shards == 8
+    history = frame(regression.cnn_loss_history(spark, data_dir, str(tmp_path)), "epoch")
     assert list(history.index) == list(range(11))
     assert list(history.loc[0]) == pytest.approx([*map(len, sets), *losses], 1e-9)
     assert history.loc[10, ["train_loss", "validation_loss"]].max() < 0.7 * rows.pc11.var()
+    delivered = Network.from_table(spark.read.parquet(f"{tmp_path}/network_weights"), brute_force.X)
+    outputs = convnet.predict(delivered.weights, rows.loc[sets[1].index, brute_force.X].values)
+    assert mse(sets[1], outputs) == pytest.approx(history.validation_loss[10])
 
 
 def test_many_shards_report_true_losses_and_ignore_validation_labels(spark, tight_limits):

@@ -56,6 +56,7 @@ def least_squares(moments: Moments, features: Sequence[str]) -> LinearModel:
 
 def fit_linear(train: TrainingSet) -> LinearModel:
     """Ordinary least squares with an intercept, from the training rows' moments."""
+    train.require_rows()
     return least_squares(column_moments(train.rows, [*train.features, train.label]), train.features)
 
 

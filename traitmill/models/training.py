@@ -1,8 +1,10 @@
 """Training rows, laid out for the many passes that a fit makes over them."""
 
+import json
+import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,13 @@ from traitmill.functions.draws import integer_draw
 from traitmill.functions.names import column, quoted
 from traitmill.kernels.arrays import to_matrix
 from traitmill.operators.columns import feature_vector
+from traitmill.operators.joins import Measured, lookup
 from traitmill.operators.splitting import Split
 from traitmill.runtime import cached, materialize_with, small_table
 from traitmill.settings import SEED
 
 ML_VECTOR = "_vector"
 
-_MAX_LISTED_CLASSES = 10_000
-_LEAST_SHARD_ROWS = 2000
 _SHARDS_PER_SUM = 8
 
 
@@ -35,10 +36,7 @@ class TrainingSet:
     key: str
     features: Sequence[str]
     label: str | None = None
-
-    def __post_init__(self):
-        if not self.n_rows:
-            raise ValueError("There are no usable rows to train on")
+    is_dealt: bool = False
 
     @classmethod
     def of(cls, split: Split, features: Sequence[str], label: str) -> "TrainingSet":
@@ -53,34 +51,58 @@ class TrainingSet:
         rows, size = materialize_with(rows, n_rows=F.count("*"))
         return cls(rows, size["n_rows"], key, features, label)
 
+    def require_rows(self) -> None:
+        """Raise if there is nothing to train on, for models that mean nothing then."""
+        if not self.n_rows:
+            raise ValueError("There are no usable rows to train on")
+
     @property
     def n_shards(self) -> int:
-        """How many shards the rows make, each small enough to hold as a matrix."""
-        return settings.task_count(self.rows.sparkSession, self.n_rows, _LEAST_SHARD_ROWS)
+        """How many shards the rows make, by the settings alone; each can be held as a matrix."""
+        spark = self.rows.sparkSession
+        needed = math.ceil(self.n_rows / settings.rows_per_task(spark))
+        return max(settings.training_shards(spark), needed)
 
     @property
     def n_summing_tasks(self) -> int:
         """Tasks for a pass in which each shuffles large partial sums, so fewer are better."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(self.n_shards, max(cores, self.n_shards // _SHARDS_PER_SUM))
+        least = settings.training_shards(self.rows.sparkSession)
+        return max(least, self.n_shards // _SHARDS_PER_SUM)
+
+    @contextmanager
+    def dealt(self) -> Iterator["TrainingSet"]:
+        """The set cached in its shards for the length of a `with` block, for any number of fits.
 
-    def matrix_shards(self, *extra: Column) -> AbstractContextManager[DataFrame]:
-        """Cached shards of doubles for `map_shards`: the features, then the extra columns."""
+        A hash of the key sets each row's shard and its place there. So a rerun, on any cluster, or
+        a shard rebuilt after its executor is lost, has the same rows in the same order.
+        """
+        self.require_rows()
+        if self.is_dealt:
+            yield self
+            return
+        used = dict.fromkeys(filter(None, [self.key, *self.features, self.label]))
+        with cached(_deal(self.rows.select(*map(quoted, used)), self.key, self.n_shards)) as rows:
+            yield replace(self, rows=rows, is_dealt=True)
+
+    @contextmanager
+    def matrix_shards(self, *extra: Column) -> Iterator[DataFrame]:
+        """Shards of doubles for `map_shards`: the features, then columns of the key and label."""
         values = enumerate([*map(column, self.features), *extra])
-        return self._dealt(self.n_shards, [v.cast("double").alias(f"_{at}") for at, v in values])
+        with self.dealt() as train:
+            yield train.rows.select([value.cast("double").alias(f"_{at}") for at, value in values])
 
-    def ml_rows(self, *extra: Column) -> AbstractContextManager[DataFrame]:
-        """Cached rows for MLlib: the `ml_vector` of the features, and the extra columns."""
-        return self._dealt(self.n_summing_tasks, [ml_vector(self.features), *extra])
+    @contextmanager
+    def ml_rows(self, *extra: Column) -> Iterator[DataFrame]:
+        """Rows for MLlib: the `ml_vector` of the features, then columns of the key and label."""
+        with self.dealt() as train:
+            rows, n_tasks = train.rows, self.n_summing_tasks
+            rows = rows if n_tasks == self.n_shards else _deal(rows, self.key, n_tasks)
+            yield rows.select(ml_vector(self.features), *extra)
 
-    def _dealt(self, n_parts: int, columns: Sequence[Column]) -> AbstractContextManager[DataFrame]:
-        """A hash of the key sets each row's partition and its place there.
 
-        So a rerun, or a partition rebuilt after its executor is lost, has the same rows in order.
-        """
-        draw = integer_draw(SEED, "shard", column(self.key)).alias("_draw")
-        dealt = self.rows.select(draw, *columns).repartition(n_parts, "_draw")
-        return cached(dealt.sortWithinPartitions("_draw").drop("_draw"))
+def _deal(rows: DataFrame, key: str, n_parts: int) -> DataFrame:
+    drawn = rows.withColumn("_draw", integer_draw(SEED, "shard", column(key)))
+    return drawn.repartition(n_parts, "_draw").sortWithinPartitions("_draw").drop("_draw")
 
 
 def map_shards(
@@ -127,23 +149,26 @@ class ClassList:
         """Each training class's name, size and mean features."""
         means = ", ".join(f"avg(double({quoted(name)}))" for name in train.features)
         classes = train.rows.groupBy(column(train.label).cast("string"))
-        found = classes.agg(F.count("*"), F.expr(f"array({means})")).take(_MAX_LISTED_CLASSES + 1)
-        if len(found) > _MAX_LISTED_CLASSES:
-            raise ValueError("Too many classes for this model: use fit_full_tree_classifier")
-        names, sizes, centres = zip(*sorted(found))
-        return cls(list(names), np.array(sizes), np.array(centres))
-
-    def encode(self, train: TrainingSet) -> TrainingSet:
-        """The training set with each label replaced by its class's number."""
-        text = column(train.label).cast("string")
-        rows = train.rows.join(self._table(train.rows), text == F.col("_class_name"))
-        return TrainingSet(rows, train.n_rows, train.key, train.features, "_class_number")
+        found = sorted(classes.agg(F.count("*"), F.expr(f"array({means})")).collect())
+        names, sizes, centres = ([row[at] for row in found] for at in range(3))
+        return cls(names, np.array(sizes, np.int64), np.array(centres))
+
+    def encode(self, train: TrainingSet, **more: Sequence[int]) -> TrainingSet:
+        """The set with each label replaced by its class's number, and `more` numbers by class."""
+        numbers = {"_class_number": range(len(self.names)), **more}
+        schema = ", ".join(["_class_name string", *(f"{name} long" for name in numbers)])
+        entries = list(zip(self.names, *numbers.values()))
+        n_bytes = sum(len(name.encode()) + 64 for name in self.names)
+        side = Measured(small_table(train.rows.sparkSession, entries, schema), len(entries), n_bytes)
+        named = train.rows.withColumn("_class_name", column(train.label).cast("string"))
+        rows, is_dealt = lookup(named, side, ["_class_name"]), train.is_dealt and side.fits_broadcast
+        return replace(train, rows=rows, label="_class_number", is_dealt=is_dealt)
 
     def name_of(self, number: Column) -> Column:
-        """The name of the class with this number."""
-        return F.lit(self.names)[number.cast("int")]
+        """The name of the class with this number, or null if there is none."""
+        return F.get(F.from_json(F.lit(json.dumps(self.names)), "array<string>"), number.cast("int"))
 
-    def _table(self, beside: DataFrame) -> DataFrame:
-        entries = list(enumerate(self.names))
-        schema = "_class_number double, _class_name string"
-        return F.broadcast(small_table(beside.sparkSession, entries, schema))
+    def size_of(self, number: Column) -> Column:
+        """The training rows of the class with this number."""
+        sizes = F.from_json(F.lit(json.dumps(self.sizes.tolist())), "array<long>")
+        return F.get(sizes, number.cast("int"))

@@ -1,4 +1,9 @@
-"""Size limits that decide between physical strategies. They change plans, not exact results."""
+"""Session settings.
+
+No result depends on the number of cores. `BROADCAST_BYTES` changes only plans. `ROWS_PER_TASK` and
+`TRAINING_SHARDS` also fix the shards of a training set, and so which of several acceptable models
+the network, the depth-limited trees and k-means arrive at; exact results stay the same.
+"""
 
 import math
 
@@ -8,6 +13,7 @@ SEED = 42
 
 BROADCAST_BYTES = "spark.traitmill.broadcastBytes"
 ROWS_PER_TASK = "spark.traitmill.rowsPerTask"
+TRAINING_SHARDS = "spark.traitmill.trainingShards"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -20,6 +26,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def training_shards(spark: SparkSession) -> int:
+    """The fewest shards that training rows are dealt into; more are used if they would not fit."""
+    return int(spark.conf.get(TRAINING_SHARDS, "8"))
+
+
 def fair_share(spark: SparkSession, n_rows: int, least_rows: int) -> int:
     """One core's part of the rows, raised to `least_rows` but never above `rows_per_task`."""
     per_core = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
