@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import X, linear_test_error, mse, train_and_test
-from tests.helpers import frame, table_of
-from traitmill.kernels.splits import LEAF, gini_gain, grow, squared_error_gain
-from traitmill.models.full_tree import fit_full_tree_classifier
+from tests.helpers import configured, frame, table_of
+from traitmill.kernels.splits import LEAF, entropy_gain, gini_gain, grow, squared_error_gain
+from traitmill.models.full_tree import fit_full_tree_classifier, fit_full_tree_regressor
 from traitmill.models.training import TrainingSet
 from traitmill.queries import classification, regression
+from traitmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 
 def gini(labels: pd.Series) -> float:
@@ -30,8 +31,17 @@ def gini_mass_of(labels, weights) -> float:
     return weights.sum() - (np.bincount(labels, weights) ** 2).sum() / weights.sum()
 
 
+def entropy_mass_of(labels, weights) -> float:
+    return -weights @ np.log(np.bincount(labels, weights)[labels] / weights.sum())
+
+
 @pytest.mark.parametrize(
-    ("gain", "impurity"), [(squared_error_gain, squared_error_of), (gini_gain, gini_mass_of)]
+    ("gain", "impurity"),
+    [
+        (squared_error_gain, squared_error_of),
+        (gini_gain, gini_mass_of),
+        (entropy_gain, entropy_mass_of),
+    ],
 )
 @settings(max_examples=25, deadline=None, database=None)
 @given(seed=st.integers(0, 999), n_points=st.integers(1, 50))
@@ -51,7 +61,7 @@ def test_every_cut_within_a_cell_is_the_best_one(gain, impurity, seed, n_points)
             cuts = [x[:, tree.feature[node]] <= tree.threshold[node]]
             cuts += [values <= value for values in x.T for value in np.unique(values)[:-1]]
             left_over = [impurity(y[cut], w[cut]) + impurity(y[~cut], w[~cut]) for cut in cuts]
-            assert left_over[0] == pytest.approx(min(left_over), abs=1e-5)
+            assert left_over[0] == pytest.approx(min(left_over), abs=1e-7)
 
 
 def test_adjacent_doubles_are_parted():
@@ -60,16 +70,41 @@ def test_adjacent_doubles_are_parted():
     assert len(set(grow(points, gain, lambda level: level.varies(labels)).leaf_of(points))) == 4
 
 
-def test_alternating_labels_do_not_make_a_chain():
-    points, labels, levels = np.arange(4000.0)[:, None], np.arange(4000) % 2, []
+def test_the_best_cut_is_taken_at_every_depth():
+    points, labels, levels = np.arange(200.0)[:, None], np.arange(200) % 2, []
 
     def needs_cut(level):
         levels.append(level)
         return level.varies(labels)
 
-    tree = grow(points, partial(gini_gain, labels=labels, weights=np.ones(4000)), needs_cut)
-    assert len(set(tree.leaf_of(points))) == 4000
-    assert len(levels) < 100
+    tree = grow(points, partial(gini_gain, labels=labels, weights=np.ones(200)), needs_cut)
+    # With alternating labels the best cut always peels off one point.
+    assert len(set(tree.leaf_of(points))) == len(levels) == 200
+
+
+@pytest.mark.parametrize(
+    ("criterion", "broadcast_bytes"), [("gini", 2**20), ("entropy", 2**20), (None, 0)]
+)
+def test_cuts_by_spark_are_the_cuts_that_a_task_makes(spark, criterion, broadcast_bytes):
+    random = np.random.default_rng(3)
+    values = pd.DataFrame(random.integers(0, 12, (600, 3)) / 4, columns=["a", "b", "c"])
+    values = values.assign(twin=values.a, mass=random.integers(1, 4, 600))
+    rows = table_of(spark, values.assign(y=(values.a + values.b + random.random(600)).round()))
+    train = TrainingSet(rows.filter("id < 400"), 400, "id", ["a", "b", "c", "twin"], "y")
+
+    def fit():
+        if criterion is None:
+            return fit_full_tree_regressor(train)
+        return fit_full_tree_classifier(train, F.col("mass"), criterion)
+
+    in_tasks, limits = fit(), {ROWS_PER_TASK: 90, BROADCAST_BYTES: broadcast_bytes}
+    with configured(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        by_spark = fit()
+    assert len(in_tasks.levels) == 1 < len(by_spark.levels)
+    trees = in_tasks, by_spark
+    pd.testing.assert_frame_equal(*(frame(tree.transform(rows), "id") for tree in trees))
+    if criterion:
+        pd.testing.assert_frame_equal(*(frame(tree.node_table(spark), "node_path") for tree in trees))
 
 
 def test_regression_tree_predicts_leaf_means_and_beats_least_squares(spark, data_dir):
@@ -89,9 +124,11 @@ def test_forest_beats_least_squares_by_far(spark, data_dir):
     assert mse(found.label, found.prediction) <= 0.6 * linear_test_error(train, test)
 
 
-def test_full_regression_tree_recalls_its_training_rows(spark, any_dir, any_limits):
+@pytest.mark.parametrize("task_share", [1, 0.25])
+def test_full_regression_tree_recalls_its_training_rows(spark, any_dir, task_share):
     train, test = train_and_test(brute_force.regression_rows(any_dir))
-    found = frame(regression.fully_grown_tree_regression(spark, any_dir), "row_id").prediction
+    with configured(spark, {ROWS_PER_TASK: int(task_share * len(train))}):
+        found = frame(regression.fully_grown_tree_regression(spark, any_dir), "row_id").prediction
     assert len(found) == len(train) + len(test)
     np.testing.assert_allclose(found[train.index], train.groupby(X).pc11.transform("mean"), 1e-12)
     assert found[test.index].isin(found[train.index]).all()
@@ -113,10 +150,25 @@ def test_classification_tree_predicts_leaf_majorities(spark, data_dir):
     assert (test.label == test.prediction).mean() >= 0.7
 
 
-def test_node_table_describes_the_training_rows(spark, any_dir):
+def least_gini_mass(rows: pd.DataFrame) -> float:
+    """The least row-weighted impurity that any one cut leaves, or infinity if there is no cut."""
+    least, classes = np.inf, pd.get_dummies(rows.disease_trait).to_numpy()
+    for values in rows[X].to_numpy().T:
+        left = classes[values.argsort()].cumsum(axis=0)
+        sides = left[:-1], left[-1] - left[:-1]
+        mass = sum(side.sum(axis=1) - (side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
+        least = mass[np.diff(np.sort(values)) > 0].min(initial=least)
+    return least
+
+
+@pytest.mark.parametrize(
+    "query", [classification.tree_classifier_nodes, classification.fully_grown_tree_nodes]
+)
+def test_node_table_describes_the_training_rows(spark, any_dir, query):
     train, _ = train_and_test(brute_force.classification_rows(any_dir))
     reaching = {"T": train}
-    nodes = frame(classification.tree_classifier_nodes(spark, any_dir), "node_path")
+    nodes = frame(query(spark, any_dir), "node_path")
+    mass = nodes.n_rows * nodes.gini
     for node in nodes.itertuples():
         rows = reaching.pop(node.Index)
         assert node.n_rows == len(rows) > 0
@@ -125,18 +177,15 @@ def test_node_table_describes_the_training_rows(spark, any_dir):
         if node.feature is not None:
             left = rows[node.feature] <= node.threshold
             reaching |= {f"{node.Index}L": rows[left], f"{node.Index}R": rows[~left]}
+        if query is classification.fully_grown_tree_nodes and node.gini > 0:
+            left_over = sum(mass.get(node.Index + side, np.inf) for side in "LR")
+            assert left_over == pytest.approx(least_gini_mass(rows), abs=1e-9)
     assert not reaching
 
 
 def test_root_split_gains_nearly_as_much_as_the_best_one(spark, data_dir):
     train, _ = train_and_test(brute_force.classification_rows(data_dir))
-    least = len(train)
-    for name in X:
-        ordered = train.sort_values(name)
-        left = pd.get_dummies(ordered.disease_trait).cumsum().to_numpy()
-        sides = left[:-1], left[-1] - left[:-1]
-        mass = sum(side.sum(axis=1) - (side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
-        least = min(least, mass[np.diff(ordered[name]) > 0].min())
+    least = least_gini_mass(train)
     nodes = frame(classification.tree_classifier_nodes(spark, data_dir), "node_path")
     mass = nodes.n_rows * nodes.gini
     assert mass["T"] - mass["TL"] - mass["TR"] >= 0.9 * (mass["T"] - least)

@@ -10,8 +10,8 @@ import numpy as np
 
 LEAF = -1
 
-# Among equal gains, the cut nearest the middle wins, which keeps trees shallow.
-_BALANCE_BONUS = 1e-9
+# Gains within this share of the best one, plus this amount, differ only by rounding and tie.
+TIE_SHARE, TIE_GAIN = 1e-9, 1e-13
 # A cut is even if it leaves each side this share of the node's points.
 _EVEN_SHARE = 0.25
 
@@ -60,10 +60,12 @@ class Level:
         return np.repeat(np.add.reduceat(values, self.starts, axis=-1), self.sizes, axis=-1)
 
     def running(self, values: np.ndarray) -> np.ndarray:
-        """At each place, the sum over its node up to there."""
-        sums = np.cumsum(values, axis=-1)
-        before = sums[..., self.starts] - values[..., self.starts]
-        return sums - np.repeat(before, self.sizes, axis=-1)
+        """At each place, the sum over its node up to there, as precise as if it stood alone."""
+        sums = values.copy()
+        sums[..., self.starts[1:]] -= np.add.reduceat(values, self.starts, axis=-1)[..., :-1]
+        np.cumsum(sums, axis=-1, out=sums)
+        sums -= np.repeat(sums[..., self.starts] - values[..., self.starts], self.sizes, axis=-1)
+        return sums
 
     def in_every_order(self, values: np.ndarray) -> np.ndarray:
         """Values given in the first feature's order, rearranged for each feature."""
@@ -76,46 +78,74 @@ class Level:
         own = weights[self.order[0]]
         return own / self.total(own)
 
+    def extent(self, labels: np.ndarray) -> np.ndarray:
+        """Each node's greatest label less its least."""
+        own = labels[self.order[0]]
+        return np.maximum.reduceat(own, self.starts) - np.minimum.reduceat(own, self.starts)
+
     def varies(self, labels: np.ndarray) -> np.ndarray:
         """Whether each node holds more than one label."""
-        own = labels[self.order[0]]
-        return np.minimum.reduceat(own, self.starts) < np.maximum.reduceat(own, self.starts)
+        return self.extent(labels) > 0
+
+    def gini_and_majority(self, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each node's Gini impurity and its heaviest class, the least among equals."""
+        n_labels, members = labels.max() + 1, self.order[0]
+        codes, group = np.unique(self.node * n_labels + labels[members], return_inverse=True)
+        (node, label), mass = np.divmod(codes, n_labels), np.bincount(group, weights[members])
+        heaviest = np.lexsort((-mass, node))[np.searchsorted(node, np.arange(len(self.sizes)))]
+        return 1 - np.bincount(node, mass**2) / np.bincount(node, mass) ** 2, label[heaviest]
 
 
 def squared_error_gain(level: Level, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The part of a node's squared error that a cut after each place removes."""
+    """The mean squared error that a cut after each place removes, in units of the labels' range."""
     share, label = level.shares(weights), labels[level.order[0]]
-    deviation = label - level.total(share * label)
-    spread = np.sqrt(level.total(share * deviation**2))
-    standardized = np.where(spread > 0, deviation / spread, 0)
+    extent = level.extent(labels)[level.node]
+    deviation = np.where(extent > 0, (label - level.total(share * label)) / extent, 0)
     left_share = level.running(level.in_every_order(share))
-    left_sum = level.running(level.in_every_order(share * standardized))
+    left_sum = level.running(level.in_every_order(share * deviation))
     return left_sum**2 / (left_share * (1 - left_share))
 
 
 def gini_gain(level: Level, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The Gini impurity that a cut after each place removes.
+    """The Gini impurity that a cut after each place removes."""
+    share, left, right, whole = _class_sums(level, labels, weights, np.square)
+    return left / share + right / (1 - share) - whole
+
+
+def entropy_gain(level: Level, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The entropy that a cut after each place removes."""
 
-    Moving a point across the cut changes only its own class's squared weight, so the cost does not
-    depend on the number of classes.
+    def term(share: np.ndarray) -> np.ndarray:
+        return share * np.log(np.maximum(share, 1e-300))
+
+    share, left, right, whole = _class_sums(level, labels, weights, term)
+    return left - term(share) + right - term(1 - share) - whole
+
+
+def _class_sums(
+    level: Level, labels: np.ndarray, weights: np.ndarray, term: Callable
+) -> tuple[np.ndarray, ...]:
+    """At each place the share on the left, and `term` of the class shares summed over the left,
+    the right and the node.
+
+    Moving a point across the cut changes only its own class's term, so the cost does not depend on
+    the number of classes.
     """
     share = level.shares(weights)
     codes = level.node * (labels.max() + 1) + labels[level.order[0]]
     _, group, counts = np.unique(codes, return_inverse=True, return_counts=True)
     group_share = np.bincount(group, share)
-    squares = level.total(share * group_share[group])
-    share, group = level.in_every_order(share), level.in_every_order(group)
-
-    by_group = np.argsort(group, axis=1, kind="stable")
-    passed = np.cumsum(np.take_along_axis(share, by_group, axis=1), axis=1)
-    passed -= np.repeat(np.cumsum(group_share) - group_share, counts)
-    moved = np.empty_like(passed)
-    np.put_along_axis(moved, by_group, passed, axis=1)
+    whole = level.total((term(group_share) / counts)[group])
+    share = level.in_every_order(share)
+    group = level.in_every_order(group.astype(np.min_scalar_type(len(counts))))
 
-    left_share = level.running(share)
-    left = level.running(share * (2 * moved - share))
-    right = squares - level.running(share * (2 * (group_share[group] - moved) + share))
-    return left / left_share + right / (1 - left_share) - squares
+    classes = Level(share, np.argsort(group, axis=1, kind="stable"), counts)
+    moved = np.empty_like(share)
+    np.put_along_axis(moved, classes.order, classes.running(classes.values), axis=1)
+    staying = group_share[group] - moved
+    left = level.running(term(moved) - term(moved - share))
+    right = whole - level.running(term(staying + share) - term(staying))
+    return level.running(share), left, right, whole
 
 
 def spread_gain(level: Level) -> np.ndarray:
@@ -131,12 +161,12 @@ def grow(
     points: np.ndarray,
     gain: Callable[[Level], np.ndarray],
     needs_cut: Callable[[Level], np.ndarray],
-    free_depth: int = 64,
+    least_share: float = 0.0,
 ) -> Nodes:
     """Cut every node that `needs_cut` and holds different points, where `gain` is greatest.
 
-    Below `free_depth`, even cuts are preferred to all others, so that labels which invite peeling
-    off one point at a time cannot make the work quadratic.
+    Ties go to the cut nearest the middle, then the first feature, then the least threshold. Cuts
+    that leave each side `least_share` of the points are preferred to all others.
     """
     columns = np.ascontiguousarray(points.T)
     order, sizes = np.argsort(columns, axis=1, kind="stable"), np.array([len(points)])
@@ -148,7 +178,6 @@ def grow(
         levels.append(nodes)
         if not len(cut):
             break
-        least_share = _EVEN_SHARE if len(levels) > free_depth else 0
         feature, place, possible = _best_cuts(level, gain, least_share)
         cut = cut[possible[cut]]
         feature, place = feature[cut], place[cut]
@@ -177,16 +206,17 @@ def _best_cuts(
     balance = np.minimum(n_left, size - n_left) / size
     with np.errstate(all="ignore"):
         score = np.fmin(np.fmax(gain(level), 0), 1)
-    score += _BALANCE_BONUS * balance + 2 * (balance >= least_share)
+    if least_share:
+        score += 2 * (balance >= least_share)
     score[:, :-1][level.values[:, :-1] == level.values[:, 1:]] = -1
     score[:, n_left == size] = -1
-    by_place = score.max(axis=0)
-    best = np.maximum.reduceat(by_place, level.starts)
-    winners = np.flatnonzero(by_place == best[level.node])
-    place = winners[np.searchsorted(winners, level.starts)]
-    return score[:, place].argmax(axis=0), place, best >= 0
+    best = np.maximum.reduceat(score.max(axis=0), level.starts)
+    feature, place = np.nonzero(score >= (best - TIE_SHARE * abs(best) - TIE_GAIN)[level.node])
+    tied = np.lexsort((place, feature, -balance[place], level.node[place]))
+    chosen = tied[np.searchsorted(level.node[place[tied]], np.arange(len(best)))]
+    return feature[chosen], place[chosen], best >= 0
 
 
-def divide(points: np.ndarray, most_points: float, gain=spread_gain) -> Nodes:
+def divide(points: np.ndarray, most_points: float) -> Nodes:
     """A shallow, roughly balanced tree whose leaves hold at most `most_points` different points."""
-    return grow(points, gain, lambda level: level.sizes > most_points, free_depth=0)
+    return grow(points, spread_gain, lambda level: level.sizes > most_points, _EVEN_SHARE)
