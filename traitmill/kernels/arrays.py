@@ -12,6 +12,17 @@ def to_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str] | None =
     return np.column_stack([table[name].to_numpy() for name in names])
 
 
+def list_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of one length as a matrix."""
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def matrix_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def group_members(codes: np.ndarray) -> dict[int, np.ndarray]:
     """The positions at which each integer code occurs."""
     order = np.argsort(codes, kind="stable")
