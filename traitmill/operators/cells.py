@@ -18,7 +18,7 @@ from traitmill.functions.names import quoted
 from traitmill.kernels.splits import LEAF, Nodes
 from traitmill.operators.joins import Measured, lookup, measure
 
-_LEAST_CAPACITY = 2048
+_LEAST_CAPACITY = 16_384
 _LEAST_DRAWN, _MOST_DRAWN = 256, 16_384
 # One level cuts a cell into about this many boxes at most, each about this full at most.
 _FAN_OUT, _FILL = 32, 0.75

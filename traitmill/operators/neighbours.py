@@ -15,7 +15,7 @@ from traitmill.kernels.arrays import to_matrix
 from traitmill.kernels.nearest import SLACK, nearest_sites
 from traitmill.kernels.splits import divide
 from traitmill.operators.cells import as_coordinates, axis_names, carve, cell_plan
-from traitmill.operators.joins import apply_by_key
+from traitmill.operators.joins import apply_by_key, lookup, measure
 from traitmill.runtime import materialize
 
 _FOUND = "found array<struct<distance double, neighbour_id bigint>>"
@@ -47,7 +47,7 @@ def nearest_neighbours(
     capacity, n_tasks = cell_plan(rows.sparkSession, n_rows)
     sites = materialize(_first_copies(rows.selectExpr(*as_points), axes, k + 1))
     cells = carve(sites, axes, lambda drawn, most: divide(to_matrix(drawn, axes), most), capacity)
-    sites = cells.place(sites)
+    sites = materialize(cells.place(sites)) if cells.levels else sites
 
     def search(queries: DataFrame, carried: Sequence[str]) -> DataFrame:
         def search_cell(asking: pa.Table, present: pa.Table) -> pa.Table:
@@ -69,14 +69,23 @@ def nearest_neighbours(
         *axes,
         f"coalesce(get(found, {k - 1}).distance, double('inf')) AS radius",
     )
-    probes = cells.within(probes, f"radius * {(1 + SLACK) / stretch!r}D")
-    abroad = search(probes.filter("cell != home").drop("home"), ["id"]).filter("size(found) > 0")
+    reach = f"radius * {(1 + SLACK) / stretch!r}D"
+    probes = cells.within(probes, reach).filter("cell != home").drop("home")
+    abroad = search(_near_sites(probes, sites, axes, reach), ["id"]).filter("size(found) > 0")
     # A row has at most k candidates from each cell within its radius.
     candidates = at_home.select("id", "found").unionByName(abroad).groupBy("id")
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     return _ranked(candidates.agg(nearest.alias("found")), key)
 
 
+def _near_sites(probes: DataFrame, sites: DataFrame, axes: Sequence[str], reach: str) -> DataFrame:
+    """The probes in reach of the box that their cell's sites fill; outer cells have no borders."""
+    ends = [F.expr(f"{end}({x}) AS {end}_{x}") for x in axes for end in ("min", "max")]
+    gaps = " + ".join(f"pow(greatest(0D, min_{x} - {x}, {x} - max_{x}), 2)" for x in axes)
+    boxes = measure(sites.groupBy("cell").agg(*ends))
+    return lookup(probes, boxes, ["cell"], where=F.expr(f"sqrt({gaps}) <= {reach}"))[probes.columns]
+
+
 def _first_copies(points: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
     """Of equal points, those with the least ids: no later copy can be anyone's neighbour.
 
