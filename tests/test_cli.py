@@ -42,3 +42,14 @@ def test_a_saved_reduction_accounts_for_every_feed_record(spark, awkward_dir, tm
     cli.main(["reduce-feed", f"{awkward_dir}/association_feed.parquet", model, output])
     counts = [spark.read.parquet(f"{output}/{name}").count() for name in ("scores", "set_aside")]
     assert sum(counts) == brute_force.table(awkward_dir, "association_feed").index.nunique()
+
+
+def test_model_options_reach_the_models(spark, awkward_dir, tmp_path):
+    panel = f"{awkward_dir}/panel_lines.parquet"
+    cli.main(["cluster", panel, f"{tmp_path}/a", "--clusters", "5", "--seed", "1"])
+    assert spark.read.parquet(f"{tmp_path}/a/clusters").select("cluster").distinct().count() == 5
+    cli.main(["classify", panel, f"{tmp_path}/b", "--max-depth=0", "--test-share=0.5", "--c=10"])
+    scores = spark.read.parquet(f"{tmp_path}/b/scores").first()
+    assert scores.test_rows - scores.train_rows in (0, 1)
+    leaves = spark.read.parquet(f"{tmp_path}/b/tree_nodes").filter("feature IS NULL")
+    assert {leaf.gini for leaf in leaves.collect()} == {0}

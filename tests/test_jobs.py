@@ -8,10 +8,18 @@ from tests import brute_force
 from tests.brute_force import X, train_and_test
 from tests.helpers import assert_close, frame, tuples
 from traitmill.catalog import ANALYSIS_COLUMNS
+from traitmill.operators.reduction import Reduction
+from traitmill.plans import classification as classification_plans
 from traitmill.plans.balancing import balance_panel
-from traitmill.plans.classification import classify_panel, classify_panel_leak_free
+from traitmill.plans.classification import (
+    classify_all_traits,
+    classify_all_traits_linearly,
+    classify_panel,
+    classify_panel_leak_free,
+)
 from traitmill.plans.regression import regress_catalog
-from traitmill.queries import classification, clustering, regression
+from traitmill.queries import classification, cleaning, clustering, features, regression
+from traitmill.sources.tables import read_table
 
 PREPARATION_TABLES = {"missing_cells", "trait_shares", "set_aside", "variance_spectrum"}
 
@@ -137,4 +145,51 @@ def test_all_traits_classifier_far_exceeds_guessing_the_largest_trait(spark, dat
     assert found.label.to_dict() == test.disease_trait.to_dict()
     assert found.prediction.isin(train.disease_trait).all()
     guessing = test.disease_trait.value_counts(normalize=True).max()
-    assert (found.label == found.prediction).mean() > 4 * guessing
+    assert (found.label == found.prediction).mean() > max(0.7, 4 * guessing)
+
+
+@pytest.mark.parametrize("grow_to", ["largest", 30])
+def test_all_traits_are_grown_to_the_chosen_size(spark, awkward_dir, tmp_path, monkeypatch, grow_to):
+    fit, grown = classification_plans.fit_full_tree_classifier, []
+
+    def watched_fit(train, *rest):
+        grown.extend(frame(train.rows).disease_trait.value_counts())
+        return fit(train, *rest)
+
+    monkeypatch.setattr(classification_plans, "fit_full_tree_classifier", watched_fit)
+    records = read_table(spark, awkward_dir, "associations")
+    found = classify_all_traits(records, "record_id", str(tmp_path), grow_to, "gini")
+    train, test = train_and_test(brute_force.encodable(brute_force.table(awkward_dir, "associations")))
+    sizes = train.disease_trait.value_counts()
+    assert grown == list(sizes.clip(lower=sizes.max() if grow_to == "largest" else grow_to))
+    assert found.count() == len(test)
+
+
+def test_all_traits_can_be_classified_one_against_the_rest(spark, awkward_dir, tmp_path):
+    records = read_table(spark, awkward_dir, "associations")
+    found = frame(classify_all_traits_linearly(records, "record_id", str(tmp_path), "rest"))
+    assert len(found) and found.prediction.notna().all()
+    assert written(tmp_path) == {"set_aside", "predictions", "scores", "trait_scores"}
+
+
+def test_full_depth_tree_and_forest(spark, data_dir, tmp_path):
+    train, test = train_and_test(reduced_lines(data_dir, "catalog_lines"))
+    found = regression.catalog_to_full_depth_predictions(spark, data_dir, str(tmp_path))
+    found = frame(found, "line_id")
+    assert list(found.index[found.is_test]) == list(test.index)
+    np.testing.assert_allclose(found.tree_prediction[train.index], train.pc11, atol=1e-9)
+    errors = found[["forest_prediction", "tree_prediction"]].sub(found.label, axis=0).abs()
+    typical = errors.groupby(found.is_test).median()
+    assert typical.loc[True].max() < (test.pc11 - train.pc11.mean()).abs().median()
+    assert 0 < typical.forest_prediction[False] < 0.6 * typical.forest_prediction[True]
+    scores = frame(spark.read.parquet(f"{tmp_path}/scores"), "model")
+    np.testing.assert_allclose(scores.mse, (errors[found.is_test] ** 2).mean())
+    assert written(tmp_path) > PREPARATION_TABLES | {"reduced_table", "predictions"}
+
+
+def test_queries_deliver_to_a_named_path(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        cleaned = tuples(cleaning.clean_distinct_associations(spark, awkward_dir, f"{tmp_path}/a"))
+        assert spark.read.parquet(f"{tmp_path}/a").count() == len({row[0] for row in cleaned})
+    scores = features.fit_on_train_reduce_all(spark, awkward_dir, f"{tmp_path}/model")
+    assert Reduction.load(spark, f"{tmp_path}/model").axes.n_rows == (~frame(scores).is_test).sum()

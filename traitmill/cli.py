@@ -1,6 +1,7 @@
 """The command line: `python -m traitmill <command> ...`, or this file under `spark-submit`."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from traitmill.catalog import FEATURES
 from traitmill.models.network import Network
 from traitmill.plans import balancing, classification, ingest, merge, preparation, regression
+from traitmill.plans.options import ModelOptions
 from traitmill.session import session_builder
 from traitmill.sources.tables import SCHEMAS
 from traitmill.streaming import feed, monitoring, scoring
@@ -45,6 +47,7 @@ def _score_rows(
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    "layouts": ingest.catalog_layouts,
     "ingest": ingest.ingest_catalog,
     "ingest-new": ingest_new_files,
     "trait-shares": preparation.trait_shares,
@@ -54,11 +57,13 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "reduce": preparation.export_reduced_table,
     "compare-regressors": regression.compare_regressors,
     "regress": regression.regress_catalog,
+    "regress-full-depth": regression.regress_full_depth,
     "balance": balancing.balance_panel,
     "cluster": balancing.cluster_panel,
     "classify": classification.classify_panel,
     "classify-leak-free": classification.classify_panel_leak_free,
     "classify-all": classification.classify_catalog,
+    "classify-all-svm": classification.classify_catalog_linearly,
     "clean-feed": _catching_up(feed.clean_feed, "association_feed"),
     "save-reduction": preparation.save_reduction,
     "reduce-feed": _reduce_feed,
@@ -72,7 +77,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    """A command takes its job's text parameters: paths by position, the others as options."""
+    """A command takes its job's parameters: paths by position, the others as options."""
     parser = argparse.ArgumentParser(prog="traitmill")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
@@ -82,14 +87,25 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is str and parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             elif parameter.annotation is str:
-                command.add_argument(f"--{parameter.name}", default=parameter.default)
+                command.add_argument(_flag(parameter.name), default=parameter.default)
+            elif parameter.annotation is ModelOptions:
+                for field in dataclasses.fields(ModelOptions):
+                    spec = {"type": field.type, "default": field.default, **field.metadata}
+                    command.add_argument(_flag(field.name), **spec)
     return parser
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
+    if "options" in inspect.signature(COMMANDS[command]).parameters:
+        names = [field.name for field in dataclasses.fields(ModelOptions)]
+        arguments["options"] = ModelOptions(*map(arguments.pop, names))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("traitmill").setLevel(logging.INFO)
     spark = session_builder(f"traitmill {command}").getOrCreate()

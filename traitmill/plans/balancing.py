@@ -9,6 +9,7 @@ from traitmill.models.training import TrainingSet
 from traitmill.operators.balancing import balanced_key, smote
 from traitmill.operators.charts import pair_density
 from traitmill.operators.columns import feature_vector
+from traitmill.plans.options import ModelOptions
 from traitmill.plans.preparation import LINE_KEY, reduce_records
 from traitmill.runtime import materialize
 from traitmill.sources.tables import write_table, write_tables
@@ -16,23 +17,32 @@ from traitmill.sources.tables import write_table, write_tables
 BALANCED_KEY = "row_key"
 
 
-def balanced_rows(rows: DataFrame, key: str) -> DataFrame:
+def balanced_rows(rows: DataFrame, key: str, options: ModelOptions) -> DataFrame:
     """The result of `smote` on rows of scores and traits, each with a unique `row_key`."""
-    return smote(rows, key, FEATURES, TRAIT).withColumn(BALANCED_KEY, balanced_key())
+    grown = smote(rows, key, FEATURES, TRAIT, options.neighbours, options.seed, options.stretch)
+    return grown.withColumn(BALANCED_KEY, balanced_key())
 
 
-def write_balanced_table(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def write_balanced_table(
+    spark: SparkSession, input_path: str, output_path: str, options: ModelOptions
+) -> DataFrame:
     """Reduce the raw records, grow every trait to the largest one's size, and write `balanced`."""
-    scores = reduce_records(spark, input_path, output_path).select(LINE_KEY, TRAIT, *FEATURES)
-    return write_table(balanced_rows(materialize(scores), LINE_KEY), f"{output_path}/balanced")
 
+    def balance(scores: DataFrame) -> DataFrame:
+        scores = materialize(scores.select(LINE_KEY, TRAIT, *FEATURES))
+        return write_table(balanced_rows(scores, LINE_KEY, options), f"{output_path}/balanced")
 
-def balance_panel(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    return reduce_records(spark, input_path, output_path, balance)
+
+
+def balance_panel(
+    spark: SparkSession, input_path: str, output_path: str, options: ModelOptions = ModelOptions()
+) -> DataFrame:
     """The balancing job: write `balanced` and its `pair_density`, and return its `summary`.
 
     The summary has the row counts and the range and mean of scores for each trait and component.
     """
-    balanced = write_balanced_table(spark, input_path, output_path)
+    balanced = write_balanced_table(spark, input_path, output_path, options)
     scores = F.posexplode(feature_vector(FEATURES)).alias("position", "score")
     summary = (
         balanced.select(TRAIT, "is_synthetic", scores)
@@ -50,10 +60,13 @@ def balance_panel(spark: SparkSession, input_path: str, output_path: str) -> Dat
     return write_tables(output_path, summary=summary, pair_density=density)["summary"]
 
 
-def cluster_panel(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def cluster_panel(
+    spark: SparkSession, input_path: str, output_path: str, options: ModelOptions = ModelOptions()
+) -> DataFrame:
     """The clustering job: write and return `clusters`, each balanced row's cluster and trait."""
-    balanced = write_balanced_table(spark, input_path, output_path)
-    clusters = fit_kmeans(TrainingSet(balanced, balanced.count(), BALANCED_KEY, FEATURES))
+    balanced = write_balanced_table(spark, input_path, output_path, options)
+    train = TrainingSet(balanced, balanced.count(), BALANCED_KEY, FEATURES)
+    clusters = fit_kmeans(train, options.clusters, seed=options.seed)
     line = f"if(is_synthetic, NULL, base_id) AS {LINE_KEY}"
     assigned = clusters.transform(balanced).selectExpr(
         line, "is_synthetic", TRAIT, "cluster", *FEATURES

@@ -36,6 +36,9 @@ def smote_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned_sizes(encodable_catalog(spark, data_dir), TRAIT)
 
 
-def panel_to_balanced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_to_balanced_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The raw trait panel reduced and balanced, summarised per trait and component."""
-    return balance_panel(spark, table_path(data_dir, "panel_lines"), new_folder(spark, "balancing"))
+    folder = output or new_folder(spark, "balancing")
+    return balance_panel(spark, table_path(data_dir, "panel_lines"), folder)

@@ -19,10 +19,12 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(read_table(spark, data_dir, "associations"), REQUIRED_COLUMNS)
 
 
-def clean_distinct_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_distinct_associations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored cleaned catalogue: each complete association once, with its number of copies."""
     cleaned = clean_records(read_table(spark, data_dir, "associations"), RECORD_KEY)
-    return write_table(cleaned, new_folder(spark, "cleaned"))
+    return write_table(cleaned, output or new_folder(spark, "cleaned"))
 
 
 def preview_strongest_associations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +45,11 @@ def cleaning_loss_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_loss(catalog, TRAIT, ANALYSIS_COLUMNS, REQUIRED_COLUMNS)
 
 
-def merge_feed_into_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_clean_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored cleaned catalogue after the newly released records are merged into it."""
-    table = clean_table(spark, new_folder(spark, "merged"))
+    table = clean_table(spark, output or new_folder(spark, "merged"))
     store_catalog(table, read_table(spark, data_dir, "associations"))
     merge_feed(table, read_table(spark, data_dir, "association_feed"))
     return table.read()

@@ -36,7 +36,9 @@ def cluster_trait_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.agg(F.count("*").alias("n_rows"))
 
 
-def panel_to_trait_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_to_trait_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The raw trait panel reduced, balanced and clustered: each row's cluster beside its trait."""
     lines = table_path(data_dir, "panel_lines")
-    return cluster_panel(spark, lines, new_folder(spark, "clustering"))
+    return cluster_panel(spark, lines, output or new_folder(spark, "clustering"))

@@ -22,9 +22,12 @@ def csv_select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.read_records(spark, table_path(data_dir, "catalog_lines"))
 
 
-def csv_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest_validated(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each raw catalogue line's status, with its typed fields if it is sound."""
-    return ingest_catalog(spark, table_path(data_dir, "catalog_lines"), new_folder(spark, "ingest"))
+    folder = output or new_folder(spark, "ingest")
+    return ingest_catalog(spark, table_path(data_dir, "catalog_lines"), folder)
 
 
 def catalog_to_trait_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +40,18 @@ def catalog_to_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.cleaning_report(spark, table_path(data_dir, "catalog_lines"))
 
 
-def catalog_to_reduced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_to_reduced_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The raw catalogue as eleven principal component scores, read back from their CSV export."""
     lines = table_path(data_dir, "catalog_lines")
-    return preparation.export_reduced_table(spark, lines, new_folder(spark, "preparation"))
+    folder = output or new_folder(spark, "preparation")
+    return preparation.export_reduced_table(spark, lines, folder)
 
 
-def reduced_table_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduced_table_export_reload(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The reduced table after a trip through headed CSV, which loses no bit of it."""
     reduced = read_table(spark, data_dir, "reduced_features")
-    return export_scores(reduced, new_folder(spark, "export"), ROW_KEY, SCORES)
+    return export_scores(reduced, output or new_folder(spark, "export"), ROW_KEY, SCORES)

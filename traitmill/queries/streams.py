@@ -15,57 +15,69 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tally per file of loading catalogue lines as they arrive."""
     lines = table_path(data_dir, "catalog_lines")
-    return ingest_new_files(spark, lines, new_folder(spark, "ingest"))
+    return ingest_new_files(spark, lines, output or new_folder(spark, "ingest"))
 
 
-def stream_clean_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_distinct(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each complete, distinct association of the arriving feed, exactly once."""
     records = _stream(spark, data_dir, "association_feed")
-    return feed.clean_feed(records, new_folder(spark, "clean_feed")).catch_up()
+    return feed.clean_feed(records, output or new_folder(spark, "clean_feed")).catch_up()
 
 
-def stream_trait_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trait_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each trait's count and percentage among the cleaned records of the arriving feed."""
     records = _stream(spark, data_dir, "association_feed")
-    return feed.track_trait_shares(records, new_folder(spark, "trait_shares")).catch_up()
+    return feed.track_trait_shares(records, output or new_folder(spark, "trait_shares")).catch_up()
 
 
-def stream_missing_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_missing_by_week(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The arriving feed's missing cells per column and week of entry."""
     records = _stream(spark, data_dir, "association_feed")
-    return feed.track_missing_by_week(records, new_folder(spark, "missing_cells")).catch_up()
+    folder = output or new_folder(spark, "missing_cells")
+    return feed.track_missing_by_week(records, folder).catch_up()
 
 
-def stream_reduce_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reduce_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The arriving records' component scores, under a model fitted once on the catalogue."""
-    folder = new_folder(spark, "reduce_feed")
+    folder = output or new_folder(spark, "reduce_feed")
     save_reduction(spark, table_path(data_dir, "associations"), f"{folder}/model")
     records = _stream(spark, data_dir, "association_feed")
     return feed.reduce_feed(records, f"{folder}/model", folder).catch_up()
 
 
-def stream_cnn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cnn_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored network's output for reduced rows as they arrive."""
     rows, network = _stream(spark, data_dir, "reduced_features"), stored_network(spark, data_dir)
-    return scoring.score_with_network(rows, network, new_folder(spark, "scoring")).catch_up()
+    folder = output or new_folder(spark, "scoring")
+    return scoring.score_with_network(rows, network, folder).catch_up()
 
 
-def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_linear_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The least-squares coefficients over all reduced rows that have arrived."""
     rows = _stream(spark, data_dir, "reduced_features")
-    return scoring.refit_linear(rows, new_folder(spark, "refit")).catch_up()
+    return scoring.refit_linear(rows, output or new_folder(spark, "refit")).catch_up()
 
 
-def stream_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_regression_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each regressor's daily errors, from the arriving prediction log."""
     log = _stream(spark, data_dir, "regression_predictions")
-    return monitoring.track_regression_errors(log, new_folder(spark, "daily_errors")).catch_up()
+    folder = output or new_folder(spark, "daily_errors")
+    return monitoring.track_regression_errors(log, folder).catch_up()
 
 
-def stream_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_classification_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each classifier's daily accuracy, precision and F1, from the arriving prediction log."""
     log = _stream(spark, data_dir, "trait_predictions")
-    return monitoring.track_classification_scores(log, new_folder(spark, "daily_scores")).catch_up()
+    folder = output or new_folder(spark, "daily_scores")
+    return monitoring.track_classification_scores(log, folder).catch_up()
