@@ -22,7 +22,7 @@ from traitmill.runtime import materialize, materialize_with
 from traitmill.settings import SEED
 
 _FEATURE_BITS = 24
-_BEGINNING_BYTES = (4, 5, 6, 7)
+_BEGINNING_BYTES = (4, 5, 6, 7, 8)
 # A feature enters the fit if its texts' mean grade is so many standard errors above that of all.
 _MIN_EVIDENCE = 3.0
 
@@ -63,7 +63,7 @@ def fit_severity_model(
     grade: str = "grade",
     max_documents: int = 20_000,
     max_features: int = 5_000,
-    penalty: float = 0.2,
+    penalty: float = 1.0,
     seed: int = SEED,
 ) -> SeverityModel:
     """Fit on the documents that `labels` gives an integer grade, 0 meaning harmless.
