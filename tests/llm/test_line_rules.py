@@ -16,7 +16,7 @@ def counted(text):
     words, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = {at + step for at, three in enumerate(windows) if seen[three] > 1 for step in range(3)}
+    repeats = {at + n for at, three in enumerate(windows) if seen[three] > 1 for n in range(3)}
     return [
         len(words),
         sum(map(len, words)),

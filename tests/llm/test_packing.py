@@ -87,7 +87,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, ids_of):
     found = defaultdict(list)
     for piece in sorted(rows, key=lambda piece: piece.start):
         assert piece.start == len(found[piece.doc_id])
-        found[piece.doc_id] += sequences[piece.sequence_id].input_ids[piece.offset :][: piece.length]
+        window = sequences[piece.sequence_id].input_ids
+        found[piece.doc_id] += window[piece.offset : piece.offset + piece.length]
     assert found == {at: [*ids_of(text), 1] for at, text in enumerate(texts)}
     for sequence, length in sequence_lengths(rows).items():
         assert sequences[sequence].input_ids[length:] == [9] * (64 - length)

@@ -43,7 +43,8 @@ def test_ids_under_a_unigram_model_are_those_of_sentencepiece(spark, table, tmp_
     path = unigram_model(tmp_path / "unigram.model", [piece for piece, _, _ in table.pieces], True)
     texts = [*TEXTS, *(text for text in ODD_TEXTS if text is not None and len(text) < 1000)]
     # Over 128 blocks, so that there are two regions.
-    found = by_id(encode_documents(documents(spark, texts), PieceTable.load(path), block_bytes=1200))
+    docs = documents(spark, texts)
+    found = by_id(encode_documents(docs, PieceTable.load(path), block_bytes=1200))
     expected = SentencePieceProcessor(model_file=path).encode(texts)
     assert [found[at].ids for at in range(len(texts))] == expected
 

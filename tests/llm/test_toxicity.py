@@ -61,7 +61,8 @@ def test_labels_that_teach_next_to_nothing(spark, marks, severity):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    docs, marks = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    marks = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = fit_severity_model(docs, marks.filter("doc_id % 4 > 0"), "toxic")
     truth = dict(marks.filter("doc_id % 4 = 0").select("doc_id", "toxic").dropna().collect())
     found = by_id(model.predict(docs))

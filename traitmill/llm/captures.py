@@ -21,7 +21,11 @@ from traitmill.runtime import materialize_with
 _FACTS = ("url", "record_type", "payload_bytes", "payload_digest", "refers_to", "length")
 _ORDER = ("url_key", "time", "page_order", "archive", "offset")
 _LEAST = -(2**63)
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+# Scheme, user and `www.`, then the groups host, port, path and query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:

@@ -20,7 +20,8 @@ def count_vectors(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """
     n_groups = max(_LEAST_GROUPS, int(np.median(sizes)) // 2)
     slots = owners_of(sizes) * n_groups + ((tokens >> 40) * n_groups >> 24).view(np.int64)
-    return np.bincount(slots, minlength=len(sizes) * n_groups).astype(np.int32).reshape(-1, n_groups)
+    counts = np.bincount(slots, minlength=len(sizes) * n_groups)
+    return counts.astype(np.int32).reshape(-1, n_groups)
 
 
 class CountTree:

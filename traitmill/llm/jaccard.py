@@ -58,12 +58,11 @@ class JaccardJoin:
         """
         digests, texts = self._group_texts(docs)
         facts = texts.select("digest", "n_shingles", "component_id", "n_links")
-        is_blank = F.col("n_shingles") == 0
-        grouped = salted_join(digests.drop("size"), facts, ["digest"]).select(
+        grouped = salted_join(digests.drop("size"), facts, ["digest"]).selectExpr(
             "doc_id",
             "n_shingles",
-            F.when(is_blank, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-            F.when(is_blank, 0).otherwise(F.col("n_links")).alias("n_links"),
+            "if(n_shingles = 0, doc_id, component_id) AS component_id",
+            "if(n_shingles = 0, 0, n_links) AS n_links",
         )
         return grouped if self.count_links else grouped.drop("n_links")
 

@@ -76,7 +76,8 @@ def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) ->
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     ids = F.aggregate(in_order, F.lit(b""), lambda head, piece: F.concat(head, piece))
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ids.alias("ids"))
+    n_tokens = F.sum("length").alias("n_tokens")
+    sequences = pieces.groupBy("sequence_id").agg(n_tokens, ids.alias("ids"))
     padded = F.rpad("ids", 4 * window, F.lit(pad_id.to_bytes(4, "little", signed=True)))
     return sequences.select("sequence_id", "n_tokens", as_numbers(padded).alias("input_ids"))
 

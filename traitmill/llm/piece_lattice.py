@@ -115,7 +115,7 @@ def _spelled(path: Column, table: PieceTable) -> Column:
         if table.first_byte_id is None:
             return F.array(F.lit(table.unknown_id))
         digits = F.regexp_extract_all(F.hex(F.substring("word", position, 1)), F.lit("(..)"))
-        return F.transform(digits, lambda two: F.conv(two, 16, 10).cast("int") + table.first_byte_id)
+        return F.transform(digits, lambda xx: F.conv(xx, 16, 10).cast("int") + table.first_byte_id)
 
     return F.flatten(
         F.transform(path, lambda step: F.when(step >= 0, F.array(step)).otherwise(fallback(-step)))

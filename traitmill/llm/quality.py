@@ -123,7 +123,8 @@ def classify_quality(
     labelled ones lead one to expect to be poor. Null labels teach nothing; without labels of both
     kinds all documents tie and pass.
     """
-    marks = labels.select(F.col("doc_id").cast("long"), (F.col(label).cast("int") > 0).alias("good"))
+    is_good = F.col(label).cast("int") > 0
+    marks = labels.select(F.col("doc_id").cast("long"), is_good.alias("good"))
     sample = materialize(sample_per_class(marks.dropna(), "good", ["doc_id"], max_documents, seed))
     ranker = fit_ranker(docs, _preferences(sample, 4, seed), 4 * max_documents, seed=seed)
     strengths = materialize(ranker.strengths(docs))

@@ -1,4 +1,4 @@
-"""DuckDB statements for the columns of the corpus queries that SQL can state; tests compare them."""
+"""DuckDB statements for the columns of the corpus queries that SQL can state."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_TEXT = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

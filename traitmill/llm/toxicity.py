@@ -89,7 +89,8 @@ def fit_severity_model(
     def columns_of(texts: pa.Array) -> pa.Array:
         return to_lists(*_present(texts, features))
 
-    table = rows.select(F.xxhash64("text").alias("key"), "grade", columns_of("text").alias("columns"))
+    key = F.xxhash64("text").alias("key")
+    table = rows.select(key, "grade", columns_of("text").alias("columns"))
     table = table.toArrow().sort_by([("key", "ascending"), ("grade", "ascending")])
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     columns = table["columns"].combine_chunks()

@@ -85,7 +85,8 @@ def write_archives(
     capture = ["page_id", "date", "url"]
     first = F.min(F.struct(F.isnull("page_id"), *capture))
     originals = digests.filter(F.col("size") >= min_revisit_bytes).groupBy("digest")
-    originals = originals.agg(F.count("*").alias("n"), *(first[c].alias(f"first_{c}") for c in capture))
+    firsts = [first[name].alias(f"first_{name}") for name in capture]
+    originals = originals.agg(F.count("*").alias("n"), *firsts)
     rows = lookup(rows, measure(originals.filter("n > 1").drop("n")), ["digest"], "left")
 
     is_first = " AND ".join(f"{name} <=> first_{name}" for name in capture)
