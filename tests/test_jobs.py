@@ -149,7 +149,7 @@ def test_all_traits_classifier_far_exceeds_guessing_the_largest_trait(spark, dat
 
 
 @pytest.mark.parametrize("grow_to", ["largest", 30])
-def test_all_traits_are_grown_to_the_chosen_size(spark, awkward_dir, tmp_path, monkeypatch, grow_to):
+def test_all_traits_grow_to_the_chosen_size(spark, awkward_dir, tmp_path, monkeypatch, grow_to):
     fit, grown = classification_plans.fit_full_tree_classifier, []
 
     def watched_fit(train, *rest):
@@ -159,7 +159,8 @@ def test_all_traits_are_grown_to_the_chosen_size(spark, awkward_dir, tmp_path, m
     monkeypatch.setattr(classification_plans, "fit_full_tree_classifier", watched_fit)
     records = read_table(spark, awkward_dir, "associations")
     found = classify_all_traits(records, "record_id", str(tmp_path), grow_to, "gini")
-    train, test = train_and_test(brute_force.encodable(brute_force.table(awkward_dir, "associations")))
+    catalog = brute_force.table(awkward_dir, "associations")
+    train, test = train_and_test(brute_force.encodable(catalog))
     sizes = train.disease_trait.value_counts()
     assert grown == list(sizes.clip(lower=sizes.max() if grow_to == "largest" else grow_to))
     assert found.count() == len(test)

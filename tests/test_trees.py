@@ -104,7 +104,8 @@ def test_cuts_by_spark_are_the_cuts_that_a_task_makes(spark, criterion, broadcas
     trees = in_tasks, by_spark
     pd.testing.assert_frame_equal(*(frame(tree.transform(rows), "id") for tree in trees))
     if criterion:
-        pd.testing.assert_frame_equal(*(frame(tree.node_table(spark), "node_path") for tree in trees))
+        tables = [frame(tree.node_table(spark), "node_path") for tree in trees]
+        pd.testing.assert_frame_equal(*tables)
 
 
 def test_regression_tree_predicts_leaf_means_and_beats_least_squares(spark, data_dir):

@@ -157,16 +157,17 @@ class ClassList:
         """The set with each label replaced by its class's number, and `more` numbers by class."""
         numbers = {"_class_number": range(len(self.names)), **more}
         schema = ", ".join(["_class_name string", *(f"{name} long" for name in numbers)])
-        entries = list(zip(self.names, *numbers.values()))
-        n_bytes = sum(len(name.encode()) + 64 for name in self.names)
-        side = Measured(small_table(train.rows.sparkSession, entries, schema), len(entries), n_bytes)
+        table = small_table(train.rows.sparkSession, [*zip(self.names, *numbers.values())], schema)
+        side = Measured(table, len(self.names), sum(len(name.encode()) + 64 for name in self.names))
         named = train.rows.withColumn("_class_name", column(train.label).cast("string"))
-        rows, is_dealt = lookup(named, side, ["_class_name"]), train.is_dealt and side.fits_broadcast
+        rows = lookup(named, side, ["_class_name"])
+        is_dealt = train.is_dealt and side.fits_broadcast
         return replace(train, rows=rows, label="_class_number", is_dealt=is_dealt)
 
     def name_of(self, number: Column) -> Column:
         """The name of the class with this number, or null if there is none."""
-        return F.get(F.from_json(F.lit(json.dumps(self.names)), "array<string>"), number.cast("int"))
+        names = F.from_json(F.lit(json.dumps(self.names)), "array<string>")
+        return F.get(names, number.cast("int"))
 
     def size_of(self, number: Column) -> Column:
         """The training rows of the class with this number."""

@@ -32,8 +32,8 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """The other data lines: their file, raw text, `reason` and any `absent_headings`."""
-    rejected = checked.filter("status NOT IN ('header', 'ok')")
-    return rejected.selectExpr("line_id", "file_name", "line", "status AS reason", "absent_headings")
+    rejected = checked.filter("status NOT IN ('header', 'ok')").withColumn("reason", checked.status)
+    return rejected.select("line_id", "file_name", "line", "reason", "absent_headings")
 
 
 def file_tallies(checked: DataFrame) -> DataFrame:

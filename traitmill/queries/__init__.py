@@ -1,6 +1,6 @@
 """Ready-made questions to a data folder. Each is a function of `(spark, data_dir)`.
 
-A query that also writes tables puts them at its `output` path or, without one, in a new folder under
-`spark.checkpoint.dir`. Where a result can be stated in SQL, the `*_sql` module beside a query's own
-holds that statement for DuckDB.
+A query that also writes tables puts them at its `output` path or, without one, in a new folder
+under `spark.checkpoint.dir`. Where a result can be stated in SQL, the `*_sql` module beside a
+query's own holds that statement for DuckDB.
 """

@@ -30,7 +30,7 @@ from traitmill.queries.inputs import (
     encodable_catalog,
     regression_rows,
 )
-from traitmill.runtime import materialize, new_folder, store, together
+from traitmill.runtime import new_folder, store, together
 from traitmill.sources.tables import read_table, write_table
 
 _INDEXES = tuple(map(index_name, TEXT_COLUMNS))

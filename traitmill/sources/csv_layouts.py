@@ -73,7 +73,7 @@ def with_layout(
     marker nor half of the wanted headings has no header, and is read in the standard layout.
     """
     wanted, marker = F.lit([field.heading.lower() for field in fields]), standard[0].lower()
-    header = F.lower(F.ltrim("first_line", F.lit("﻿")))
+    header = F.lower(F.ltrim("first_line", F.lit("\ufeff")))
     if assume_standard:
         own = split_header(header)
         is_header = (own[0] == marker) | (2 * F.size(F.array_intersect(own, wanted)) >= len(fields))

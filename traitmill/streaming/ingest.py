@@ -49,18 +49,20 @@ def _layouts(batch: DataFrame, known: DataFrame) -> Layouts:
     if "split_start" in batch.columns:
         placed = batch.withColumn("place", F.monotonically_increasing_id())
         files = first_lines(placed, F.struct("split_start", "place"))
-        return Layouts.of(with_layout(files, ANALYSIS_FIELDS, CATALOG_HEADER, False), ANALYSIS_FIELDS)
+        files = with_layout(files, ANALYSIS_FIELDS, CATALOG_HEADER, assume_standard=False)
+        return Layouts.of(files, ANALYSIS_FIELDS)
     new = first_lines(batch).withColumn("is_new", F.lit(True))
     both = new.unionByName(known.selectExpr(*_FIRST, "false AS is_new"))
-    files = with_layout(both, ANALYSIS_FIELDS, CATALOG_HEADER, True).groupBy("file_name")
-    files = files.agg(
+    files = with_layout(both, ANALYSIS_FIELDS, CATALOG_HEADER, assume_standard=True)
+    files = files.groupBy("file_name").agg(
         F.expr("min_by(struct(*), first_line_id) AS first"),
         F.expr("bool_or(is_new) AS is_in_batch"),
         F.expr("min(positions) <> max(positions) AS differs"),
     )
     message = "concat(file_name, ': lines arrived before their non-standard header')"
     is_sound = f"assert_true(NOT (first.is_new AND differs), {message}) IS NULL"
-    return Layouts.of(files.filter(f"is_in_batch AND {is_sound}").select("first.*"), ANALYSIS_FIELDS)
+    files = files.filter(f"is_in_batch AND {is_sound}")
+    return Layouts.of(files.select("first.*"), ANALYSIS_FIELDS)
 
 
 def ingest_new_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
