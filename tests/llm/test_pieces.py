@@ -11,6 +11,7 @@ from traitmill.llm import queries
 from traitmill.llm.documents import tokenizer_file
 from traitmill.llm.piece_lattice import PieceTable
 from traitmill.llm.pieces import decode, encode_documents
+from traitmill.sources.tables import read_whole_table
 
 TEXTS = [prose(seed, 40, lang) for seed in range(100) for lang in SYLLABLES]
 
@@ -49,6 +50,15 @@ def test_ids_under_a_unigram_model_are_those_of_sentencepiece(spark, table, tmp_
     assert [found[at].ids for at in range(len(texts))] == expected
 
 
+def test_ids_in_merge_order_are_those_of_the_bpe_model(spark, table, data_dir):
+    texts = [*TEXTS, *(text for text in ODD_TEXTS if text is not None and len(text) < 1000)]
+    texts += [mark * n + "the end" for n in range(1, 70) for mark in " -=.a"]
+    texts += [doc.text or "" for doc in read_whole_table(spark, data_dir, "documents").take(100)]
+    found = by_id(encode_documents(documents(spark, texts), table, merge_order=True))
+    expected = SentencePieceProcessor(model_proto=table.model).encode(texts)
+    assert [text for at, text in enumerate(texts) if found[at].ids != expected[at]] == []
+
+
 def test_without_byte_fallback_an_unknown_character_is_the_unknown_id(spark, tmp_path):
     small = PieceTable.load(unigram_model(tmp_path / "small.model", ["▁", "a"], False))
     assert encode_documents(documents(spark, ["a汉"]), small).first().ids == [3, 4, 0]

@@ -51,7 +51,7 @@ class PieceTable:
                 ids += [] if processor.is_unused(at) else [at]
         scores = np.array(processor.get_score(ids))
         if np.array_equal(scores, scores.round()):
-            ranks = 1 + np.argsort(np.argsort(-scores, kind="stable"))
+            ranks = 1 + np.searchsorted(np.sort(-scores), -scores)
             scores = -np.log(ranks * (1 / ranks).sum())
         pieces = list(zip(processor.id_to_piece(ids), ids, scores.tolist()))
         return cls(model, pieces, surfaces, processor.unk_id(), min(byte_ids, default=None))
@@ -62,13 +62,13 @@ class PieceTable:
         return min(score for _, _, score in self.pieces) - _UNKNOWN_PENALTY
 
 
-def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
+def segment_words(words: DataFrame, table: PieceTable, merge_order: bool = False) -> DataFrame:
     """Add the `ids` of the highest-scoring split to distinct rows with a non-empty `word`.
 
     Every substring up to the longest piece's length is joined to the piece table, which gives the
     edges of the word's lattice; they are grouped by word and folded by Viterbi's rule. Of equal
-    splits the one with the longer last piece wins. Rows that are already partitioned by some of
-    their columns are not shuffled.
+    splits the one with the longer last piece wins. With `merge_order` the edges are folded as BPE
+    merges instead. Rows that are already partitioned by some of their columns are not shuffled.
     """
     pieces = small_table(words.sparkSession, table.pieces, "piece string, id int, score double")
     longest = max(len(piece) for piece, _, _ in table.pieces)
@@ -90,7 +90,8 @@ def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
     # Grouping sorts the edges, and a leading hash spares that sort most comparisons of text.
     lattices = edges.groupBy(F.xxhash64("word"), *words.columns)
     lattices = lattices.agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _spelled(_viterbi(F.col("edges")), table).alias("ids"))
+    fold = _merged if merge_order else _viterbi
+    return lattices.select(*words.columns, _spelled(fold(F.col("edges")), table).alias("ids"))
 
 
 def _viterbi(edges: Column) -> Column:
@@ -108,6 +109,30 @@ def _viterbi(edges: Column) -> Column:
     return F.aggregate(edges, F.array(origin), relax, lambda best: F.element_at(best, -1)["ids"])
 
 
+def _merged(edges: Column) -> Column:
+    """The ids left once each edge, best and leftmost first, has joined two pieces if it spans two.
+
+    The fold keeps a digit for every position, 1 where a piece ends.
+    """
+
+    def span(cuts: Column, edge: Column) -> Column:
+        return F.substring(cuts, edge["start"] + 1, edge["end"] - edge["start"] + 1)
+
+    def join(cuts: Column, edge: Column) -> Column:
+        inside = F.repeat(F.lit("0"), edge["end"] - edge["start"] - 1)
+        joined = F.overlay(cuts, inside, edge["start"] + 2)
+        return F.when(span(cuts, edge).rlike("^10*10*1$"), joined).otherwise(cuts)
+
+    def pieces(cuts: Column) -> Column:
+        return F.filter(edges, lambda edge: span(cuts, edge).rlike("^10*1$"))["id"]
+
+    def ranked(edge: Column) -> Column:
+        return F.struct(-edge["score"], edge["end"], -edge["start"], edge.alias("edge"))
+
+    in_turn = F.sort_array(F.transform(edges, ranked))["edge"]
+    return F.aggregate(in_turn, F.repeat(F.lit("1"), F.length("word") + 1), join, pieces)
+
+
 def _spelled(path: Column, table: PieceTable) -> Column:
     """Replace each unknown character by the ids of its bytes, or else by the unknown id."""
 

@@ -6,8 +6,9 @@ distinct words, the lattice (`piece_lattice`) splits a word once for a whole reg
 the answers return to the blocks. Regions keep every group bounded at any corpus size: the
 commonest word is asked for once per block, and a bucket hears from one region only.
 
-Under a unigram model the ids are SentencePiece's own. Under a BPE model they are the likeliest
-split over the same vocabulary: they decode to the same text, but need not be what merging gives.
+Under a unigram model the ids are SentencePiece's own. Under a BPE model Viterbi gives the likeliest
+split over the same vocabulary, which decodes to the same text but is often not the split that
+merging gives. To feed a network trained on that model's ids, pass `merge_order=True`.
 """
 
 from dataclasses import dataclass
@@ -38,13 +39,18 @@ _BLOCKS_PER_REGION = 128
 
 
 def encode_documents(
-    docs: DataFrame, table: PieceTable, block_bytes: int = 2**23, max_word_bytes: int = 1024
+    docs: DataFrame,
+    table: PieceTable,
+    merge_order: bool = False,
+    block_bytes: int = 2**23,
+    max_word_bytes: int = 1024,
 ) -> DataFrame:
     """`(doc_id, ids)` for every row. A null text gives null, and an empty one no ids.
 
     A run of over `max_word_bytes` with no place to cut, such as one letter repeated, is cut at
     that length; nothing is lost, but a piece will not span that cut. Repeated rows and null ids
-    pass through, and other columns are ignored. A task holds about `block_bytes` of text.
+    pass through, and other columns are ignored. A task holds about `block_bytes` of text; copies
+    of a text spread by their ids, and only rows equal in both stay together.
     """
     docs = id_and_text(docs)
     n_blocks, model = count_blocks(docs, block_bytes), table.model
@@ -70,7 +76,8 @@ def encode_documents(
     asked = blocks.applyInArrow(lambda rows: steps.ask(rows), "bucket long, block long, words string")
     asked = deal(asked, "bucket")
     words = asked.selectExpr("bucket AS bucket", "explode(split(words, ' ')) AS word").distinct()
-    both = asked.groupBy("bucket").cogroup(segment_words(words, table).groupBy("bucket"))
+    split = segment_words(words, table, merge_order)
+    both = asked.groupBy("bucket").cogroup(split.groupBy("bucket"))
     answers = both.applyInArrow(
         lambda questions, known: steps.answer(questions, known),
         "block long, bucket long, counts binary, ids binary",
