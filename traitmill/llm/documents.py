@@ -34,9 +34,13 @@ def count_blocks(docs: DataFrame, block_bytes: int) -> int:
     return max(1, math.ceil((total or 0) / block_bytes))
 
 
-def deal(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows for work that is heavy for their size, which Spark would else coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def deal(rows: DataFrame, *keys: str, spread: int = 1) -> DataFrame:
+    """Partition rows for work that is heavy for their size, which Spark would else coalesce.
+
+    They get `spread` times the session's number of shuffle partitions.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(spread * n_partitions, *keys)
 
 
 def tokenizer_file(name: str) -> str:

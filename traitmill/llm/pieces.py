@@ -11,6 +11,8 @@ split over the same vocabulary, which decodes to the same text but is often not
 merging gives. To feed a network trained on that model's ids, pass `merge_order=True`.
 """
 
+import json
+from base64 import b64encode
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +31,14 @@ from traitmill.llm.ragged import (
     offsets_of,
     ranges,
     runs_of,
-    slice_bounds,
     to_binary,
     to_lists,
 )
 from traitmill.llm.words import Words
 
 _BLOCKS_PER_REGION = 128
+# A word has some thirty edges, so the lattice gets this many times the text's groups and tasks.
+_LATTICE_SPREAD = 4
 
 
 def encode_documents(
@@ -68,13 +71,16 @@ def encode_documents(
         def compress(text: str) -> bytes:
             return packer.compress(processor.normalize(text).replace(SPACE_MARK, " ").encode())
 
-        return pa.array([compress(str(text)) if text.is_valid else None for text in texts], "binary")
+        packed = [compress(text.as_py()) if text.is_valid else None for text in texts]
+        return pa.array(packed, pa.binary())
 
     block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
     blocks = docs.withColumn("block", block).withColumn("text", normalize_and_compress("text"))
     blocks = deal(blocks, "block").groupBy("block")
-    asked = blocks.applyInArrow(lambda rows: steps.ask(rows), "bucket long, block long, words string")
-    asked = deal(asked, "bucket")
+    asked = blocks.applyInArrow(
+        lambda rows: steps.ask(rows), "bucket long, block long, words string"
+    )
+    asked = deal(asked, "bucket", spread=_LATTICE_SPREAD)
     words = asked.selectExpr("bucket AS bucket", "explode(split(words, ' ')) AS word").distinct()
     split = segment_words(words, table, merge_order)
     both = asked.groupBy("bucket").cogroup(split.groupBy("bucket"))
@@ -94,21 +100,13 @@ def decode(ids: Column | str, table: PieceTable) -> Column:
     Control ids give nothing, null ids and those out of range the unknown mark, and bytes that are
     not UTF-8 the replacement character. As in SentencePiece, a `▁` in a text returns as a space.
     """
-    surfaces, unknown_id = pa.array(table.surfaces), table.unknown_id
-    adds_space = SentencePieceProcessor(model_proto=table.model).normalize("a")[0] == SPACE_MARK
-
-    @F.arrow_udf("binary")
-    def spell(rows: pa.Array) -> pa.Array:
-        counts, parts = rows.value_lengths().fill_null(0).to_numpy(), []
-        for start, end in slice_bounds(counts + 1, SLICE_BYTES):
-            flat = rows[start:end].flatten().fill_null(-1).to_numpy()
-            flat = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
-            data, lengths = flatten(surfaces.take(flat))
-            parts.append(to_binary(data, np.diff(offsets_of(lengths)[offsets_of(counts[start:end])])))
-        texts = pc.if_else(rows.is_valid(), pa.concat_arrays(parts), None)
-        return pc.replace_substring_regex(texts, b"^ ", b"", max_replacements=int(adds_space))
-
-    return F.make_valid_utf8(spell(ids).cast("string"))
+    encoded = json.dumps([b64encode(surface).decode() for surface in table.surfaces])
+    surfaces = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+    unknown = F.lit(table.surfaces[table.unknown_id].decode())
+    text = F.concat_ws("", F.transform(ids, lambda at: F.coalesce(F.get(surfaces, at), unknown)))
+    if SentencePieceProcessor(model_proto=table.model).normalize("a")[0] == SPACE_MARK:
+        text = F.regexp_replace(text, "^ ", "")
+    return F.make_valid_utf8(F.when(F.isnotnull(ids), text))
 
 
 def _joinable_bytes(table: PieceTable) -> np.ndarray:
@@ -130,7 +128,7 @@ class _Steps:
 
     joinable: np.ndarray
     max_word_bytes: int
-    buckets_per_region: int
+    blocks_per_region: int
     id_type: np.dtype
 
     def ask(self, rows: pa.Table) -> pa.Table:
@@ -139,9 +137,10 @@ class _Steps:
         marked, buckets, order = self._sort_into_buckets(words.dictionary)
         starts, lengths = runs_of(buckets[order])
         block = rows["block"][0].as_py()
+        first_bucket = _LATTICE_SPREAD * (block - block % self.blocks_per_region)
         return pa.table(
             {
-                "bucket": block - block % self.buckets_per_region + buckets[order[starts]],
+                "bucket": first_bucket + buckets[order[starts]],
                 "block": np.full(len(starts), block),
                 "words": pc.binary_join(to_lists(marked.take(order), lengths), " "),
             }
@@ -206,5 +205,6 @@ class _Steps:
     def _sort_into_buckets(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The words as pieces spell them, their buckets, and their order by bucket."""
         marked = pc.replace_substring(words.cast(pa.string()), " ", SPACE_MARK)
-        buckets = (Words.whole(words).hashes() % self.buckets_per_region).astype(np.uint8)
+        n_buckets = _LATTICE_SPREAD * self.blocks_per_region
+        buckets = (Words.whole(words).hashes() % n_buckets).astype(np.uint16)
         return marked, buckets.astype(np.int64), np.argsort(buckets, kind="stable")
