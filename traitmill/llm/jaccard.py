@@ -22,6 +22,9 @@ from traitmill.llm.shingle_cells import sets_in_cells, text_digest
 from traitmill.operators.joins import Measured, lookup, measure, salted_join
 from traitmill.runtime import materialize
 
+# The members of a tile in the pass that only looks for a flood.
+_SMALL_TILE = 256
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -100,10 +103,11 @@ class JaccardJoin:
         cells = self._count_tiles(members.withColumn("settled", F.lit(False)))
         if self.count_links or (cells.facts["most_tiles"] or 0) <= 2:
             return self._compare_tiles(members.withColumn("settled", F.lit(False)), cells)
-        # Two independent deals into tiles connect a flood without pairing any tiles.
+        # Two independent deals into small tiles connect a flood without pairing any tiles.
         crowded = lookup(members, cells, ["cell"]).filter("n_tiles > 2")
         dealt = crowded.withColumn("deal", F.explode(F.array(F.lit(0), F.lit(1))))
-        tile = 2 * F.pmod(F.xxhash64("node", "deal"), "n_tiles") + F.col("deal")
+        n_small = F.greatest("n_tiles", F.ceil(F.col("n") / _SMALL_TILE))
+        tile = 2 * F.pmod(F.xxhash64("node", "deal"), n_small) + F.col("deal")
         early = materialize(self._compare(dealt.withColumns({"tile": tile, "partner": tile})))
         known = lookup(members, connected_components(early.drop("n_links")), ["node"], "left")
         counts = known.filter("component IS NOT NULL").groupBy("cell", "component").count()
@@ -113,7 +117,7 @@ class JaccardJoin:
         return early.union(self._compare_tiles(marked, self._count_tiles(marked)))
 
     def _count_tiles(self, members: DataFrame) -> Measured:
-        """Each cell's `n_tiles`, of which the first `n_open` hold its unsettled members."""
+        """Each cell's `n` members and `n_tiles`, of which the first `n_open` hold the unsettled."""
 
         def tiles(chosen: Column) -> Column:
             size = F.when(chosen, 8 * F.col("n_shingles") + ROW_BYTES).otherwise(0)
@@ -123,7 +127,7 @@ class JaccardJoin:
         cells = members.groupBy("cell").agg(
             n_open.alias("n_open"), (n_open + n_settled).alias("n_tiles"), F.count("*").alias("n")
         )
-        return measure(cells.filter("n > 1 AND n_open > 0").drop("n"), most_tiles=F.max("n_tiles"))
+        return measure(cells.filter("n > 1 AND n_open > 0"), most_tiles=F.max("n_tiles"))
 
     def _compare_tiles(self, members: DataFrame, cells: Measured) -> DataFrame:
         draw, n_open, n_tiles = F.xxhash64("node"), F.col("n_open"), F.col("n_tiles")
