@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 from traitmill.llm import queries
 from traitmill.llm.documents import tokenizer_file
@@ -87,6 +88,13 @@ def test_odd_rows_survive_the_round_trip(spark, table):
     assert encode_documents(docs.limit(0), table).collect() == []
 
 
+def test_texts_questions_and_answers_are_each_shuffled_once(spark, table, data_dir):
+    encoded = encode_documents(read_whole_table(spark, data_dir, "documents"), table)
+    encoded.toArrow()
+    plan = physical_plan(encoded).partition("== Initial Plan ==")[0]
+    assert plan.count(" Exchange hashpartitioning") - plan.count("ReusedExchange") == 3
+
+
 def test_a_table_without_words(spark, table):
     found = by_id(encode_documents(documents(spark, [None, ""]), table))
     assert [found[0].ids, found[1].ids] == [None, []]

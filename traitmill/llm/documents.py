@@ -34,7 +34,7 @@ def count_blocks(docs: DataFrame, block_bytes: int) -> int:
     return max(1, math.ceil((total or 0) / block_bytes))
 
 
-def deal(rows: DataFrame, *keys: str, spread: int = 1) -> DataFrame:
+def deal(rows: DataFrame, *keys: Column | str, spread: int = 1) -> DataFrame:
     """Partition rows for work that is heavy for their size, which Spark would else coalesce.
 
     They get `spread` times the session's number of shuffle partitions.

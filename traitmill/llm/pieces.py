@@ -77,10 +77,10 @@ def encode_documents(
     block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
     blocks = docs.withColumn("block", block).withColumn("text", normalize_and_compress("text"))
     blocks = deal(blocks, "block").groupBy("block")
-    asked = blocks.applyInArrow(
-        lambda rows: steps.ask(rows), "bucket long, block long, words string"
-    )
-    asked = deal(asked, "bucket", spread=_LATTICE_SPREAD)
+    asked = blocks.applyInArrow(lambda rows: steps.ask(rows), "route long, words string")
+    # Bucket and sender share one column, so both readers need all columns and share one shuffle.
+    bucket = F.expr(f"route DIV {steps.blocks_per_region}")
+    asked = deal(asked, bucket, spread=_LATTICE_SPREAD).withColumn("bucket", bucket)
     words = asked.selectExpr("bucket AS bucket", "explode(split(words, ' ')) AS word").distinct()
     split = segment_words(words, table, merge_order)
     both = asked.groupBy("bucket").cogroup(split.groupBy("bucket"))
@@ -136,12 +136,11 @@ class _Steps:
         _, words, _ = self._split(rows)
         marked, buckets, order = self._sort_into_buckets(words.dictionary)
         starts, lengths = runs_of(buckets[order])
-        block = rows["block"][0].as_py()
-        first_bucket = _LATTICE_SPREAD * (block - block % self.blocks_per_region)
+        region, sender = divmod(rows["block"][0].as_py(), self.blocks_per_region)
+        wanted = region * self._buckets_per_region + buckets[order[starts]]
         return pa.table(
             {
-                "bucket": first_bucket + buckets[order[starts]],
-                "block": np.full(len(starts), block),
+                "route": wanted * self.blocks_per_region + sender,
                 "words": pc.binary_join(to_lists(marked.take(order), lengths), " "),
             }
         )
@@ -154,10 +153,11 @@ class _Steps:
         places = pc.index_in(words.flatten(), known["word"].combine_chunks())
         ids, counts = flatten(packed.take(places), self.id_type)
         n_words = words.value_lengths().to_numpy()
+        bucket, sender = np.divmod(questions["route"].to_numpy(), self.blocks_per_region)
         return pa.table(
             {
-                "block": questions["block"],
-                "bucket": questions["bucket"],
+                "block": bucket // self._buckets_per_region * self.blocks_per_region + sender,
+                "bucket": bucket,
                 "counts": to_binary(counts.astype(self._count_type), n_words),
                 "ids": to_binary(ids, np.diff(offsets_of(counts)[offsets_of(n_words)])),
             }
@@ -175,6 +175,10 @@ class _Steps:
         is_null = rows["text"].is_null().combine_chunks()
         return pa.table({"doc_id": rows["doc_id"], "ids": to_lists(ids, n_ids, is_null)})
 
+    @property
+    def _buckets_per_region(self) -> int:
+        return _LATTICE_SPREAD * self.blocks_per_region
+
     @property
     def _count_type(self) -> np.dtype:
         return np.min_scalar_type(3 * (self.max_word_bytes + 3))
@@ -205,6 +209,5 @@ class _Steps:
     def _sort_into_buckets(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The words as pieces spell them, their buckets, and their order by bucket."""
         marked = pc.replace_substring(words.cast(pa.string()), " ", SPACE_MARK)
-        n_buckets = _LATTICE_SPREAD * self.blocks_per_region
-        buckets = (Words.whole(words).hashes() % n_buckets).astype(np.uint16)
+        buckets = (Words.whole(words).hashes() % self._buckets_per_region).astype(np.uint16)
         return marked, buckets.astype(np.int64), np.argsort(buckets, kind="stable")
