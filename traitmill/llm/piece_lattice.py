@@ -14,6 +14,19 @@ SPACE_MARK = "▁"
 # How far below the worst piece SentencePiece scores a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
 
+# The fold keeps the best path to every position so far. The first edge to reach a position adds a
+# path, and a later one replaces that path if it scores higher.
+_SCORE = "best[edge.start].score + edge.score"
+_PATH = f"named_struct('score', {_SCORE}, 'ids', array_append(best[edge.start].ids, edge.id))"
+_VITERBI = f"""aggregate(
+    edges,
+    array(named_struct('score', 0D, 'ids', cast(array() AS array<int>))),
+    (best, edge) ->
+        if(size(best) = edge.end, array_append(best, {_PATH}),
+        if(best[edge.end].score >= {_SCORE}, best,
+        array_append(slice(best, 1, edge.end), {_PATH}))),
+    best -> element_at(best, -1).ids)"""
+
 
 @dataclass(frozen=True)
 class PieceTable:
@@ -73,8 +86,10 @@ def segment_words(words: DataFrame, table: PieceTable, merge_order: bool = False
     pieces = small_table(words.sparkSession, table.pieces, "piece string, id int, score double")
     longest = max(len(piece) for piece, _, _ in table.pieces)
     start, end = F.col("start"), F.col("end")
+    # Grouping sorts the edges. That costs little if they come in the order of its leading key.
+    hashed = words.withColumn("word_hash", F.xxhash64("word")).sortWithinPartitions("word_hash")
     substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        hashed.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
@@ -87,26 +102,10 @@ def segment_words(words: DataFrame, table: PieceTable, merge_order: bool = False
         F.coalesce("id", -end).alias("id"),
         F.coalesce("score", F.lit(table.unknown_score)).alias("score"),
     )
-    # Grouping sorts the edges, and a leading hash spares that sort most comparisons of text.
-    lattices = edges.groupBy(F.xxhash64("word"), *words.columns)
+    lattices = edges.groupBy("word_hash", *words.columns)
     lattices = lattices.agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    fold = _merged if merge_order else _viterbi
-    return lattices.select(*words.columns, _spelled(fold(F.col("edges")), table).alias("ids"))
-
-
-def _viterbi(edges: Column) -> Column:
-    """The ids along the best path. The fold keeps the best path to every position so far."""
-
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        score = before["score"] + edge["score"]
-        ids = F.concat(before["ids"], F.array(edge["id"]))
-        path = F.struct(score.alias("score"), ids.alias("ids"))
-        improved = F.concat(F.slice(best, 1, edge["end"]), F.array(path))
-        return F.when(F.get(best, edge["end"])["score"] >= score, best).otherwise(improved)
-
-    origin = F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(edges, F.array(origin), relax, lambda best: F.element_at(best, -1)["ids"])
+    path = _merged(F.col("edges")) if merge_order else F.expr(_VITERBI)
+    return lattices.select(*words.columns, _spelled(path, table).alias("ids"))
 
 
 def _merged(edges: Column) -> Column:
