@@ -78,7 +78,7 @@ def fit_severity_model(
     sample = materialize(sample.select("doc_id", "grade"))
     rows = texts_of(docs, sample).join(F.broadcast(sample), "doc_id").select("grade", "text")
     rows, spread = materialize_with(
-        deal(rows, "text").distinct(), mean=F.avg("grade"), deviation=F.stddev_pop("grade")
+        deal(rows.distinct(), "text"), mean=F.avg("grade"), deviation=F.stddev_pop("grade")
     )
     if not spread["deviation"]:
         nothing = np.empty(0)
