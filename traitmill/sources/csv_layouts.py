@@ -1,5 +1,6 @@
 """Where each CSV file keeps the wanted fields, according to its own header."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from traitmill.operators.joins import Measured, measure
 
 # A quoted field ends at its closing quote or, failing that, with its line.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+LAYOUT_COLUMNS = ("header", "marker", "width", "positions", "absent_headings")
 
 
 class CsvField(NamedTuple):
@@ -32,7 +34,15 @@ class Layouts:
     def of(cls, files: DataFrame, fields: Sequence[CsvField]) -> "Layouts":
         """Store and measure the result of `with_layout`."""
         lacking = F.count_if(F.size("absent_headings") > 0)
-        return cls(fields, measure(files, width=F.max("width"), n_lacking=lacking))
+        layout = F.to_json(F.struct(*LAYOUT_COLUMNS), {"ignoreNullFields": "false"})
+        ends = {"least": F.min(layout), "greatest": F.max(layout)}
+        return cls(fields, measure(files, width=F.max("width"), n_lacking=lacking, **ends))
+
+    @property
+    def shared(self) -> dict | None:
+        """The layout's values if all files have the same, complete one, which spares a join."""
+        least, greatest = self.files.facts["least"], self.files.facts["greatest"]
+        return json.loads(least) if least and least == greatest and not self.n_lacking else None
 
     @property
     def width(self) -> int:

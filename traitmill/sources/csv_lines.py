@@ -17,6 +17,7 @@ from traitmill.runtime import pin_partitions, small_table
 from traitmill.sources.csv_files import CSV_DIALECT
 from traitmill.sources.csv_layouts import (
     FIELD_PATTERN,
+    LAYOUT_COLUMNS,
     CsvField,
     Layouts,
     first_lines,
@@ -32,7 +33,6 @@ TEXT_LINES = (
 )
 
 _PARSER_MAX_FIELDS = 20_480
-_LAYOUT = ("header", "marker", "width", "positions", "absent_headings")
 
 
 def is_line_table(path: str) -> bool:
@@ -119,24 +119,30 @@ def _split_fields(lines: DataFrame, width: int) -> DataFrame:
 
 def _split_by_layout(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Add each line's layout, the fields of `_split_fields`, and whether it `is_header`."""
-    files = layouts.files.select("file_name", *_LAYOUT)
+    if layouts.shared:
+        lines = lines.withColumns({name: F.lit(value) for name, value in layouts.shared.items()})
+        lines = lines.withColumn("absent_headings", F.array().cast("array<string>"))
+    else:
+        lines = lookup(lines, layouts.files.select("file_name", *LAYOUT_COLUMNS), ["file_name"])
     is_copy = "octet_length(line) - octet_length(header) BETWEEN 0 AND 3"
     is_copy += " AND lower(ltrim('\ufeff', line)) = header"
     is_header = F.expr(f"(lower(field_0) = marker OR {is_copy}) IS TRUE")
-    split = _split_fields(lookup(lines, files, ["file_name"]), layouts.width)
-    return split.withColumn("is_header", is_header)
+    return _split_fields(lines, layouts.width).withColumn("is_header", is_header)
 
 
 def _wanted_texts(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Add the text of each wanted field, wherever the line's file has it, as `text_0` and so on."""
+    split, kept = _split_by_layout(lines, layouts), [*lines.columns, "width", "absent_headings"]
+    if layouts.shared:
+        places = enumerate(layouts.shared["positions"])
+        named = [f"field_{position - 1} AS text_{at}" for at, position in places]
+        return split.selectExpr(*kept, "is_header", *named)
     every = ", ".join(f"field_{position}" for position in range(layouts.width))
     texts = ", ".join(
         f"elt(int(nullif(positions[{at}], 0)), {every}) AS text_{at}"
         for at in range(len(layouts.fields))
     )
-    picked = f"inline(array(struct(is_header, {texts})))"
-    kept = [*lines.columns, "width", "absent_headings"]
-    return _split_by_layout(lines, layouts).selectExpr(*kept, picked)
+    return split.selectExpr(*kept, f"inline(array(struct(is_header, {texts})))")
 
 
 def parse_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
