@@ -88,6 +88,15 @@ def test_odd_rows_survive_the_round_trip(spark, table):
     assert encode_documents(docs.limit(0), table).collect() == []
 
 
+def test_the_costliest_words_of_full_length_do_not_overflow_a_path(spark, table):
+    texts = ["q" * 5000, "z" * 1023 + "я" * 600, " " * 5000]
+    encoded = encode_documents(documents(spark, texts), table)
+    found = by_id(encoded.withColumn("text", decode("ids", table)))
+    assert [found[at].text for at in range(len(texts))] == texts
+    with pytest.raises(ValueError, match="too long"):
+        encode_documents(documents(spark, texts), table, max_word_bytes=2**30)
+
+
 def test_texts_questions_and_answers_are_each_shuffled_once(spark, table, data_dir):
     encoded = encode_documents(read_whole_table(spark, data_dir, "documents"), table)
     encoded.toArrow()

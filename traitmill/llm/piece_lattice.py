@@ -1,5 +1,6 @@
 """The best split of each word into SentencePiece pieces, as a join and a fold in Spark SQL."""
 
+import math
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,19 +14,8 @@ from traitmill.runtime import small_table
 SPACE_MARK = "▁"
 # How far below the worst piece SentencePiece scores a character that is no piece.
 _UNKNOWN_PENALTY = 10.0
-
-# The fold keeps the best path to every position so far. The first edge to reach a position adds a
-# path, and a later one replaces that path if it scores higher.
-_SCORE = "best[edge.start].score + edge.score"
-_PATH = f"named_struct('score', {_SCORE}, 'ids', array_append(best[edge.start].ids, edge.id))"
-_VITERBI = f"""aggregate(
-    edges,
-    array(named_struct('score', 0D, 'ids', cast(array() AS array<int>))),
-    (best, edge) ->
-        if(size(best) = edge.end, array_append(best, {_PATH}),
-        if(best[edge.end].score >= {_SCORE}, best,
-        array_append(slice(best, 1, edge.end), {_PATH}))),
-    best -> element_at(best, -1).ids)"""
+# Costs are kept to so many binary places or more, like single-precision sums in the hundreds.
+_MIN_FRACTION_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -75,36 +65,121 @@ class PieceTable:
         return min(score for _, _, score in self.pieces) - _UNKNOWN_PENALTY
 
 
-def segment_words(words: DataFrame, table: PieceTable, merge_order: bool = False) -> DataFrame:
-    """Add the `ids` of the highest-scoring split to distinct rows with a non-empty `word`.
+class _EdgeCode:
+    """An edge as one 64-bit number, which Spark collects, sorts and adds far faster than a struct.
+
+    From the highest bits down it holds the edge's end, how much shorter it is than the longest
+    piece, its cost in fixed point, that shortfall again, and its id. So edges sort by end, longest
+    first. The last three fields also make a path, given its whole cost and its last piece, and of
+    two paths the smaller number is the better.
+    """
+
+    def __init__(self, table: PieceTable, max_length: int):
+        self.longest = max(len(piece) for piece, _, _ in table.pieces)
+        self._unknown_id = table.unknown_id
+        self._id_bits = (len(table.surfaces) - 1).bit_length()
+        self._length_bits = (self.longest - 1).bit_length()
+        self._cost_at = self._id_bits + self._length_bits
+        self._end_at = 63 - max_length.bit_length()
+        self._path_bits = self._end_at - self._length_bits
+        whole_bits = math.ceil(-table.unknown_score).bit_length()
+        self._fraction_bits = self._path_bits - self._cost_at - whole_bits
+        if self._fraction_bits < _MIN_FRACTION_BITS:
+            raise ValueError(f"Words of {max_length} characters are too long for this vocabulary")
+
+    def of_piece(self, length: int, piece_id: int, score: float) -> int:
+        """An edge but for its end."""
+        shortfall, cost = self.longest - length, round(max(-score, 0) * 2**self._fraction_bits)
+        path = cost << self._cost_at | shortfall << self._id_bits | piece_id
+        return shortfall << self._path_bits | path
+
+    def ending_at(self, end: Column, code: Column) -> Column:
+        """The edge of a piece's code at a place in a word."""
+        return F.shiftleft(end.cast("long"), self._end_at) + code
+
+    def viterbi(self, edges: Column) -> Column:
+        """The ids along the cheapest path through sorted edges.
+
+        The fold keeps the best path to every position so far. The first edge to reach a position
+        adds a path, and a later one replaces that path if it is better.
+        """
+
+        def relax(best: Column, edge: Column) -> Column:
+            end = self._end(edge)
+            cost_before = best[self._start(edge, end)].bitwiseAND(-(2**self._cost_at))
+            path = cost_before + edge.bitwiseAND(2**self._path_bits - 1)
+            return (
+                F.when(F.size(best) == end, F.array_append(best, path))
+                .when(best[end] <= path, best)
+                .otherwise(F.array_append(F.slice(best, 1, end), path))
+            )
+
+        def trace_back(best: Column) -> Column:
+            def step(ends: Column, _: Column) -> Column:
+                start = self._start(best[ends[0]], ends[0])
+                return F.when(ends[0] == 0, ends).otherwise(F.array_prepend(ends, start))
+
+            ends = F.array_remove(F.aggregate(best, F.array(F.size(best) - 1), step), 0)
+            return F.transform(ends, lambda end: self._id(best[end], end))
+
+        return F.aggregate(edges, F.array(F.lit(0).cast("long")), relax, trace_back)
+
+    def fields(self, edge: Column) -> Column:
+        """The struct `(end, start, id, cost)` of an edge."""
+        end = self._end(edge)
+        return F.struct(
+            end.alias("end"),
+            self._start(edge, end).alias("start"),
+            self._id(edge, end).alias("id"),
+            F.shiftright(edge.bitwiseAND(2**self._path_bits - 1), self._cost_at).alias("cost"),
+        )
+
+    def _end(self, edge: Column) -> Column:
+        return F.shiftright(edge, self._end_at).cast("int")
+
+    def _start(self, code: Column, end: Column) -> Column:
+        shortfall = F.shiftright(code, self._id_bits).bitwiseAND(2**self._length_bits - 1)
+        return end + shortfall.cast("int") - self.longest
+
+    def _id(self, code: Column, end: Column) -> Column:
+        """An unknown character has its negated position in place of an id."""
+        piece_id = code.bitwiseAND(2**self._id_bits - 1).cast("int")
+        return F.when(piece_id == self._unknown_id, -end).otherwise(piece_id)
+
+
+def segment_words(
+    words: DataFrame, table: PieceTable, max_length: int, merge_order: bool = False
+) -> DataFrame:
+    """Add the `ids` of the best split to distinct rows with a `word` of 1 to `max_length` letters.
 
     Every substring up to the longest piece's length is joined to the piece table, which gives the
     edges of the word's lattice; they are grouped by word and folded by Viterbi's rule. Of equal
     splits the one with the longer last piece wins. With `merge_order` the edges are folded as BPE
     merges instead. Rows that are already partitioned by some of their columns are not shuffled.
     """
-    pieces = small_table(words.sparkSession, table.pieces, "piece string, id int, score double")
-    longest = max(len(piece) for piece, _, _ in table.pieces)
+    code = _EdgeCode(table, max_length)
+    coded = [(piece, code.of_piece(len(piece), at, score)) for piece, at, score in table.pieces]
+    pieces = small_table(words.sparkSession, coded, "piece string, code long")
     start, end = F.col("start"), F.col("end")
+    starts = F.sequence(F.greatest(end - code.longest, F.lit(0)), end - 1)
     # Grouping sorts the edges. That costs little if they come in the order of its leading key.
     hashed = words.withColumn("word_hash", F.xxhash64("word")).sortWithinPartitions("word_hash")
     substrings = (
         hashed.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("start", F.explode(starts))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left")
-    edges = edges.filter(F.col("id").isNotNull() | (end - start == 1))
-    # An unknown character's edge carries its negated position in place of an id.
-    edge = F.struct(
-        end,
-        start,
-        F.coalesce("id", -end).alias("id"),
-        F.coalesce("score", F.lit(table.unknown_score)).alias("score"),
-    )
+    edges = edges.filter(F.col("code").isNotNull() | (end - start == 1))
+    unknown = F.lit(code.of_piece(1, table.unknown_id, table.unknown_score))
+    edge = code.ending_at(end, F.coalesce("code", unknown))
     lattices = edges.groupBy("word_hash", *words.columns)
     lattices = lattices.agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    path = _merged(F.col("edges")) if merge_order else F.expr(_VITERBI)
+    if merge_order:
+        path = _merged(F.col("edges"))
+        lattices = lattices.withColumn("edges", F.transform("edges", code.fields))
+    else:
+        path = code.viterbi(F.col("edges"))
     return lattices.select(*words.columns, _spelled(path, table).alias("ids"))
 
 
@@ -126,7 +201,7 @@ def _merged(edges: Column) -> Column:
         return F.filter(edges, lambda edge: span(cuts, edge).rlike("^10*1$"))["id"]
 
     def ranked(edge: Column) -> Column:
-        return F.struct(-edge["score"], edge["end"], -edge["start"], edge.alias("edge"))
+        return F.struct(edge["cost"], edge["end"], -edge["start"], edge.alias("edge"))
 
     in_turn = F.sort_array(F.transform(edges, ranked))["edge"]
     return F.aggregate(in_turn, F.repeat(F.lit("1"), F.length("word") + 1), join, pieces)

@@ -82,7 +82,8 @@ def encode_documents(
     bucket = F.expr(f"route DIV {steps.blocks_per_region}")
     asked = deal(asked, bucket, spread=_LATTICE_SPREAD).withColumn("bucket", bucket)
     words = asked.selectExpr("bucket AS bucket", "explode(split(words, ' ')) AS word").distinct()
-    split = segment_words(words, table, merge_order)
+    # A cut moves back by up to three bytes to the start of a character.
+    split = segment_words(words, table, max_word_bytes + 3, merge_order)
     both = asked.groupBy("bucket").cogroup(split.groupBy("bucket"))
     answers = both.applyInArrow(
         lambda questions, known: steps.answer(questions, known),
