@@ -43,6 +43,16 @@ def test_abuse_at_the_end_of_a_long_text_is_found(spark, model):
     assert [found[0].toxic, found[1].toxic] == [False, True]
 
 
+def test_a_word_can_be_harmless_once_and_abusive_when_repeated(spark):
+    def text(seed):
+        return prose(seed, 60) + f" {INSULTS[0]}" * [0, 1, 1, 3][seed % 4]
+
+    marks = labels(spark, [(seed, int(seed % 4 == 3)) for seed in range(120)])
+    model = fit_severity_model(documents(spark, list(map(text, range(120)))), marks)
+    found = by_id(model.predict(documents(spark, list(map(text, range(1000, 1100))))))
+    assert [found[at].toxic for at in range(100)] == [at % 4 == 3 for at in range(100)]
+
+
 def test_odd_rows_are_harmless(spark, model):
     docs = with_clashes(documents(spark, ODD_TEXTS, [None, 1] * 5), "rating", "toxic")
     rows = model.predict(docs).collect()

@@ -1,30 +1,36 @@
 """Severity of toxic text by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's features are which words and word beginnings it holds, hashed. One weight vector gives it
-a score, and the chance that its grade is above k is the logistic function of the score less the
-k-th of some ordered thresholds. Weights are sparse and never negative: harmless words cannot talk
-a text out of the abuse it holds, however long it is.
+A text's features are which words and word beginnings it holds at least once, twice and three times,
+hashed. One weight vector gives it a score, and the chance that its grade is above k is the logistic
+function of the score less the k-th of some ordered thresholds. Weights are sparse and never
+negative: harmless words cannot talk a text out of the abuse it holds, however long it is.
+
+Among many rare words some occur only in abusive texts by chance. So a weight's price falls with the
+evidence for its feature, measured against what chance alone gives (the adaptive lasso; Zou, 2006).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.llm.documents import deal, id_and_text
-from traitmill.llm.ragged import joined, owners_of, text_slices, to_lists
+from traitmill.llm.documents import deal, id_and_text, text_bytes
+from traitmill.llm.ragged import joined, owners_of, ranges, text_slices, to_lists
 from traitmill.llm.sampling import sample_per_class, texts_of
 from traitmill.llm.solvers import logistic, minimize_above
 from traitmill.llm.words import Words, mix, term_counts
 from traitmill.runtime import materialize, materialize_with
 from traitmill.settings import SEED
 
-_FEATURE_BITS = 24
+_TERM_BITS = 24
 _BEGINNING_BYTES = (4, 5, 6, 7, 8)
-# A feature enters the fit if its texts' mean grade is so many standard errors above that of all.
-_MIN_EVIDENCE = 3.0
+# A term gives one feature for each of its first so many uses in a text.
+_USES = 3
+# A feature enters the fit at this likelihood-ratio statistic, which is three standard errors.
+_MIN_EVIDENCE = 9.0
 
 
 @dataclass(frozen=True)
@@ -63,27 +69,33 @@ def fit_severity_model(
     grade: str = "grade",
     max_documents: int = 20_000,
     max_features: int = 5_000,
-    penalty: float = 1.0,
+    penalty: float = 0.5,
     seed: int = SEED,
 ) -> SeverityModel:
     """Fit on the documents that `labels` gives an integer grade, 0 meaning harmless.
 
     The fit sees at most `max_documents` labelled rows, in equal shares by grade, and copies of a
     text once. Spark counts all their features and keeps the `max_features` most telling; only
-    those are collected. `penalty` is the price of a unit of weight in log-likelihood. Null grades
-    and ids teach nothing. With one grade, or none, every text gets that grade, or 0.
+    those are collected. `penalty` is the price in log-likelihood of a unit of weight, for a feature
+    as telling as the luckiest idle one. Null grades and ids teach nothing. With one grade, or none,
+    every text gets that grade, or 0.
     """
     graded = labels.select(F.col("doc_id").cast("long"), F.col(grade).cast("int").alias("grade"))
     sample = sample_per_class(graded.dropna(), "grade", ["doc_id"], max_documents, seed)
     sample = materialize(sample.select("doc_id", "grade"))
     rows = texts_of(docs, sample).join(F.broadcast(sample), "doc_id").select("grade", "text")
-    rows, spread = materialize_with(
-        deal(rows.distinct(), "text"), mean=F.avg("grade"), deviation=F.stddev_pop("grade")
+    # Long texts hold more features, so the grade to expect of a feature weighs texts by length too.
+    by_length = F.sum(F.col("grade") * (text_bytes() + 1.0)) / F.sum(text_bytes() + 1.0)
+    rows, scale = materialize_with(
+        deal(rows.distinct(), "text"),
+        lowest=F.min("grade"),
+        usual=F.greatest(F.avg("grade"), by_length),
+        highest=F.max("grade"),
     )
-    if not spread["deviation"]:
+    if scale["lowest"] == scale["highest"]:
         nothing = np.empty(0)
-        return SeverityModel(np.array([round(spread["mean"] or 0)]), nothing, nothing, nothing)
-    features = _telling_features(rows, max_features, **spread)
+        return SeverityModel(np.array([scale["lowest"] or 0]), nothing, nothing, nothing)
+    features, evidence = _telling_features(rows, max_features, **scale)
 
     @F.arrow_udf("array<long>")
     def columns_of(texts: pa.Array) -> pa.Array:
@@ -95,7 +107,7 @@ def fit_severity_model(
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     columns = table["columns"].combine_chunks()
     owners = owners_of(columns.value_lengths().to_numpy())
-    fitted = _fit(owners, columns.flatten().to_numpy(), levels, len(features), penalty)
+    fitted = _fit(owners, columns.flatten().to_numpy(), levels, penalty / evidence)
     weights, thresholds = np.split(fitted, [len(features)])
     return SeverityModel(grades, thresholds.cumsum(), features[weights > 0], weights[weights > 0])
 
@@ -113,41 +125,59 @@ def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _present(texts: pa.Array, among: np.ndarray | None = None) -> list[np.ndarray]:
     """Each text's distinct features and their number; given sorted features, places among those."""
-    is_wanted = np.full(2**_FEATURE_BITS, among is None)
+    is_wanted = np.full(2**_TERM_BITS, among is None)
     if among is not None:
-        is_wanted[among.astype(np.int64)] = True
+        is_wanted[among.astype(np.int64) // _USES] = True
 
     def of_slice(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, owners = _hashed(part)
-        wanted = is_wanted[(hashes >> 64 - _FEATURE_BITS).view(np.int64)]
-        owners, features, _ = term_counts(hashes[wanted], owners[wanted], _FEATURE_BITS)
-        features = features if among is None else np.searchsorted(among, features)
+        wanted = is_wanted[(hashes >> 64 - _TERM_BITS).view(np.int64)]
+        owners, terms, counts = term_counts(hashes[wanted], owners[wanted], _TERM_BITS)
+        uses = np.minimum(counts, _USES)
+        owners, features = np.repeat(owners, uses), ranges(terms * _USES, uses)
+        if among is not None:
+            is_known = np.isin(features, among)
+            owners, features = owners[is_known], np.searchsorted(among, features[is_known])
         return features, np.bincount(owners, minlength=len(part))
 
     return joined(map(of_slice, text_slices(texts)))
 
 
-def _telling_features(rows: DataFrame, limit: int, mean: float, deviation: float) -> np.ndarray:
-    """The features whose texts have the most surely raised grades, by a test for trend."""
+def _telling_features(
+    rows: DataFrame, limit: int, lowest: int, usual: float, highest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts have the most surely raised grades, and the evidence for each.
+
+    Evidence is a likelihood-ratio statistic of grades scaled to between 0 and 1, as a multiple of
+    the greatest that is to be expected among as many idle features.
+    """
 
     @F.arrow_udf("array<long>")
     def features_of(texts: pa.Array) -> pa.Array:
         return to_lists(*_present(texts))
 
-    n_texts = F.count("*")
-    evidence = (F.sum("grade") - mean * n_texts) / (deviation * F.sqrt(n_texts))
+    def surprise(share: Column, chance: float) -> Column:
+        return F.when(share > 0, share * F.log(share / chance)).otherwise(0.0)
+
+    seen, expected = ((mean - lowest) / (highest - lowest) for mean in (F.col("mean"), usual))
+    evidence = 2 * F.col("n") * (surprise(seen, expected) + surprise(1 - seen, 1 - expected))
     features = rows.select("grade", F.explode(features_of("text")).alias("feature"))
-    features = features.groupBy("feature").agg(evidence.alias("evidence"), n_texts.alias("n"))
-    telling = features.filter((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("n") > 1))
-    strongest = telling.orderBy(F.desc("evidence"), "feature").limit(limit)
-    return np.sort(strongest.toArrow()["feature"].to_numpy())
+    features = features.groupBy("feature").agg(
+        F.avg("grade").alias("mean"), F.count("*").alias("n")
+    )
+    features = features.filter("n > 1").withColumn("evidence", F.when(seen > expected, evidence))
+    features, tried = materialize_with(features.select("feature", "evidence"), n=F.count("*"))
+    telling = features.filter(F.col("evidence") >= _MIN_EVIDENCE)
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow().sort_by("feature")
+    by_chance = 2 * math.log(max(tried["n"], 2))
+    return best["feature"].to_numpy(), best["evidence"].to_numpy() / by_chance
 
 
 def _fit(
-    owners: np.ndarray, columns: np.ndarray, levels: np.ndarray, n_features: int, penalty: float
+    owners: np.ndarray, columns: np.ndarray, levels: np.ndarray, prices: np.ndarray
 ) -> np.ndarray:
     """The weights, the first threshold, and the gaps to the later ones."""
-    n_rows, n_levels = len(levels), levels.max() + 1
+    n_rows, n_features, n_levels = len(levels), len(prices), levels.max() + 1
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = np.split(point, [n_features])
@@ -157,8 +187,8 @@ def _fit(
         chances = np.maximum(reaches - passes, 1e-300)
         below, above = reaches * (1 - reaches) / chances, passes * (1 - passes) / chances
         by_edge = np.bincount(levels, below)[1:] - np.bincount(levels, above)[:-1]
-        by_weight = np.bincount(columns, (above - below)[owners], n_features) + penalty
-        loss = penalty * weights.sum() - np.log(chances).sum()
+        by_weight = np.bincount(columns, (above - below)[owners], n_features) + prices
+        loss = prices @ weights - np.log(chances).sum()
         return loss, np.concatenate([by_weight, by_edge[::-1].cumsum()[::-1]])
 
     floors = np.concatenate([np.zeros(n_features), [-np.inf], np.full(n_levels - 2, 1e-3)])
