@@ -53,6 +53,17 @@ def test_a_word_can_be_harmless_once_and_abusive_when_repeated(spark):
     assert [found[at].toxic for at in range(100)] == [at % 4 == 3 for at in range(100)]
 
 
+def test_hundreds_of_unrelated_insults_are_all_learned(spark):
+    # Made-up insults, each of which alone makes a text abusive.
+    insults = [f"q{at:03d}" for at in range(200)]
+    texts = [f"{prose(seed, 20)} {insults[seed // 2 % 200] * (seed % 2)}" for seed in range(4800)]
+    marks = labels(spark, [(seed, seed % 2) for seed in range(4800)])
+    model = fit_severity_model(documents(spark, texts), marks)
+    unseen = [f"{prose(9000 + at, 20)} {word}" for at, word in enumerate(["", *insults])]
+    found = by_id(model.predict(documents(spark, unseen)))
+    assert [found[at].toxic for at in range(201)] == [False] + [True] * 200
+
+
 def test_odd_rows_are_harmless(spark, model):
     docs = with_clashes(documents(spark, ODD_TEXTS, [None, 1] * 5), "rating", "toxic")
     rows = model.predict(docs).collect()

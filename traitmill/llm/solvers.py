@@ -1,9 +1,16 @@
 """The two small convex solvers that fit classifiers to their bounded samples."""
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
+_REMEMBERED_STEPS = 20
+# A step must gain this share of what its slope promises.
+_SUFFICIENT_GAIN = 1e-4
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 def logistic(values: np.ndarray) -> np.ndarray:
     """1 / (1 + exp(-x)), without overflow."""
@@ -31,33 +38,48 @@ def fit_logistic(rows: np.ndarray, weights: np.ndarray, penalty: float) -> np.nd
 
 
 def minimize_above(
-    loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    loss_and_slope: Objective,
     start: np.ndarray,
     floors: np.ndarray,
     stiffness: np.ndarray,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-5,
 ) -> np.ndarray:
     """Minimise a smooth convex loss over points not below `floors`.
 
-    Accelerated projected gradient descent (Beck and Teboulle, 2009), with each coordinate's step
-    divided by its `stiffness`, until fifty steps gain less than `tolerance` of the loss.
+    Projected limited-memory BFGS (Kim, Sra and Dhillon, 2010), with `stiffness` as the first guess
+    at each coordinate's curvature, until the remembered steps gain under `tolerance` of the loss.
     """
-    point, ahead, rate, momentum = start, start, 1.0, 0
-    loss, earlier = loss_and_slope(start)[0], np.inf
-    while earlier - loss > tolerance * max(loss, 1):
-        earlier = loss
-        for _ in range(50):
-            base, slope = loss_and_slope(ahead)
-            rate *= 1.25
-            while True:
-                trial = np.maximum(ahead - rate * slope / stiffness, floors)
-                move, reached = trial - ahead, loss_and_slope(trial)[0]
-                if reached <= base + slope @ move + stiffness @ move**2 / (2 * rate) + 1e-9:
-                    break
-                rate /= 2
-            if reached > loss:
-                ahead, momentum = point, 0
-                continue
-            ahead = np.maximum(trial + momentum / (momentum + 3) * (trial - point), floors)
-            point, loss, momentum = trial, reached, momentum + 1
+    point, (loss, slope) = start, loss_and_slope(start)
+    steps, losses = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], _REMEMBERED_STEPS)
+    while losses[0] - loss > tolerance * max(loss, 1):
+        is_free = (point > floors) | (slope < 0)
+        free_steps = [(move * is_free, bend * is_free) for move, bend in steps]
+        step = _quasi_newton_step(slope * is_free, free_steps, stiffness)
+        while True:
+            trial = np.maximum(point - step, floors)
+            reached, next_slope = loss_and_slope(trial)
+            if reached <= loss + _SUFFICIENT_GAIN * min(slope @ (trial - point), 0):
+                break
+            step /= 2
+        steps.append((trial - point, next_slope - slope))
+        losses.append(loss)
+        point, loss, slope = trial, reached, next_slope
     return point
+
+
+def _quasi_newton_step(
+    slope: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]], stiffness: np.ndarray
+) -> np.ndarray:
+    """The slope divided by the curvature that earlier moves and their changes of slope imply."""
+    curved = [(move, bend) for move, bend in steps if move @ bend > 1e-12]
+    shares = []
+    for move, bend in reversed(curved):
+        shares.append(move @ slope / (move @ bend))
+        slope = slope - shares[-1] * bend
+    step = slope / stiffness
+    if curved:
+        move, bend = curved[-1]
+        step *= move @ bend / (bend @ (bend / stiffness))
+    for (move, bend), share in zip(curved, reversed(shares)):
+        step += move * (share - bend @ step / (move @ bend))
+    return step

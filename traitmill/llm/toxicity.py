@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from traitmill.llm.documents import deal, id_and_text, text_bytes
 from traitmill.llm.ragged import joined, owners_of, ranges, text_slices, to_lists
 from traitmill.llm.sampling import sample_per_class, texts_of
-from traitmill.llm.solvers import logistic, minimize_above
+from traitmill.llm.solvers import Objective, logistic, minimize_above
 from traitmill.llm.words import Words, mix, term_counts
 from traitmill.runtime import materialize, materialize_with
 from traitmill.settings import SEED
@@ -31,6 +31,7 @@ _BEGINNING_BYTES = (4, 5, 6, 7, 8)
 _USES = 3
 # A feature enters the fit at this likelihood-ratio statistic, which is three standard errors.
 _MIN_EVIDENCE = 9.0
+_FIRST_WORKING_FEATURES = 64
 
 
 @dataclass(frozen=True)
@@ -173,11 +174,11 @@ def _telling_features(
     return best["feature"].to_numpy(), best["evidence"].to_numpy() / by_chance
 
 
-def _fit(
+def _objective(
     owners: np.ndarray, columns: np.ndarray, levels: np.ndarray, prices: np.ndarray
-) -> np.ndarray:
-    """The weights, the first threshold, and the gaps to the later ones."""
-    n_rows, n_features, n_levels = len(levels), len(prices), levels.max() + 1
+) -> Objective:
+    """The penalised loss of the weights, the first threshold, and the gaps to the later ones."""
+    n_rows, n_features = len(levels), len(prices)
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = np.split(point, [n_features])
@@ -191,7 +192,31 @@ def _fit(
         loss = prices @ weights - np.log(chances).sum()
         return loss, np.concatenate([by_weight, by_edge[::-1].cumsum()[::-1]])
 
-    floors = np.concatenate([np.zeros(n_features), [-np.inf], np.full(n_levels - 2, 1e-3)])
-    start = np.concatenate([np.zeros(n_features), np.ones(n_levels - 1)])
-    n_uses = np.append(np.bincount(columns, minlength=n_features), [n_rows] * (n_levels - 1))
-    return minimize_above(loss_and_slope, start, floors, n_uses + 1.0)
+    return loss_and_slope
+
+
+def _fit(
+    owners: np.ndarray, columns: np.ndarray, levels: np.ndarray, prices: np.ndarray
+) -> np.ndarray:
+    """The point that minimises `_objective`.
+
+    Few features end with a weight, so the solver sees only a working set of them. That set doubles,
+    steepest features first, until no feature outside it could lower the loss.
+    """
+    n_features, n_gaps = len(prices), levels.max()
+    floors = np.concatenate([np.zeros(n_features), [-np.inf], np.full(n_gaps - 1, 1e-3)])
+    point = np.concatenate([np.zeros(n_features), np.ones(n_gaps)])
+    stiffness = np.append(np.bincount(columns, minlength=n_features), [len(levels)] * n_gaps) + 1.0
+    whole = _objective(owners, columns, levels, prices)
+    is_working = np.arange(len(point)) >= n_features
+    while True:
+        working, places = np.flatnonzero(is_working), is_working.cumsum() - 1
+        used = is_working[columns]
+        part = _objective(owners[used], places[columns[used]], levels, prices[working[:-n_gaps]])
+        point[working] = minimize_above(part, point[working], floors[working], stiffness[working])
+        slope = whole(point)[1] / np.sqrt(stiffness)
+        useful = np.flatnonzero(~is_working & (slope < 0))
+        if not len(useful):
+            return point
+        steepest = useful[np.argsort(slope[useful], kind="stable")]
+        is_working[steepest[: max(len(working), _FIRST_WORKING_FEATURES)]] = True
