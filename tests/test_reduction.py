@@ -1,13 +1,16 @@
 """Indexing, scaling and principal components."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, MinMaxScaler, StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_close, assert_matches_sql, frame, table_of, tuples
+from tests.helpers import assert_close, assert_matches_sql, configured, frame, table_of, tuples
 from traitmill.catalog import (
     ANALYSIS_COLUMNS,
     NUMBER_COLUMNS,
@@ -97,6 +100,23 @@ def test_dictionaries_too_large_to_broadcast(spark, awkward_dir, tight_limits):
     assert_matches_sql(indexed, features_sql.INDEX_FEED_WITH_UNSEEN, awkward_dir)
 
 
+def test_fitted_rows_are_scaled_without_counting_their_keys(spark, awkward_dir, tight_limits):
+    with patch("traitmill.operators.joins.KeyCensus", side_effect=AssertionError):
+        scaled = features.minmax_scaled_features(spark, awkward_dir)
+    assert_matches_sql(scaled, features_sql.MINMAX_SCALED_FEATURES, awkward_dir)
+
+
+def test_a_dictionary_spreads_its_own_heavy_value(spark, tight_limits):
+    rows = spark.range(1800).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS k")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with configured(spark, plain):
+        indexed = fit_dictionaries(rows, ["k"]).transform(rows, fitted=True)
+        found = frame(indexed.withColumn("part", F.spark_partition_id()), "id")
+    hot = found[found.k_index == 0]
+    assert len(found) == 1800 and list(hot.k) == ["hot"] * 600
+    assert hot.part.value_counts().max() < 300
+
+
 def test_numbers_are_indexed_as_text(spark):
     rows = small_table(spark, [(10,), (9,), (2,), (2,), (100,)], "`a.b c` int")
     ranked = frame(fit_dictionaries(rows, ["a.b c"]).transform(rows).distinct(), "a.b c_index")

@@ -7,13 +7,14 @@ are therefore tables too, where `StringIndexer` would hold every label in one pr
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.names import column, quoted
 from traitmill.operators.columns import category_cells
-from traitmill.operators.joins import Measured, lookup, row_bytes
+from traitmill.operators.joins import KeyCounts, Measured, lookup, row_bytes
 from traitmill.operators.ordering import with_position
 from traitmill.runtime import small_table, store
 
@@ -25,19 +26,33 @@ def index_name(name: str) -> str:
     return f"{name}_index"
 
 
+class _Extent(NamedTuple):
+    """A dictionary's entries and bytes, the rows behind it, and those of its commonest value."""
+
+    size: int = 0
+    n_bytes: int = 0
+    n_rows: int = 0
+    largest: int = 0
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The `(column_name, category, category_index, n_rows)` table, and each column's part of it."""
 
     table: DataFrame
-    sizes: Mapping[str, int]
-    n_bytes: Mapping[str, int]
+    extents: Mapping[str, _Extent]
 
-    def transform(self, rows: DataFrame, unseen: str = "keep") -> DataFrame:
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of categories in each column."""
+        return {name: extent.size for name, extent in self.extents.items()}
+
+    def transform(self, rows: DataFrame, unseen: str = "keep", fitted: bool = False) -> DataFrame:
         """Add `<column>_index`, a double, for every column.
 
         `unseen` decides on null and unknown values: `keep` gives them the dictionary's size, `skip`
-        drops their rows, and `error` fails the job.
+        drops their rows, and `error` fails the job. Pass `fitted` for the rows fitted on, if they
+        have no nulls: their heavy values are then read from the dictionaries, not counted again.
         """
         if unseen not in ("keep", "skip", "error"):
             raise ValueError(f"unseen must be keep, skip or error, not {unseen!r}")
@@ -45,9 +60,10 @@ class Dictionaries:
         as_text = [f"string({quoted(name)}) AS {key}" for name, key in keys.items()]
         indexed = keyed = rows.selectExpr("*", *as_text)
         how = "inner" if unseen == "skip" else "left"
-        for name in sorted(keys, key=self.n_bytes.get):
+        for name in sorted(keys, key=lambda name: self.extents[name].n_bytes):
             side = self._entries(name, keys[name])
-            indexed = lookup(indexed, side, [keys[name]], how, key_source=keyed)
+            source = self._counts(name, keys[name]) if fitted and not side.fits_broadcast else keyed
+            indexed = lookup(indexed, side, [keys[name]], how, key_source=source)
         indexes = [self._index(name, unseen).alias(index_name(name)) for name in keys]
         return indexed.select(*map(quoted, rows.columns), *indexes)
 
@@ -64,13 +80,18 @@ class Dictionaries:
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "Dictionaries":
         """Read the saved dictionaries of the given columns."""
         table = spark.read.schema(_SCHEMA).parquet(path)
-        return cls(table, *_measure_columns(table, columns))
+        return cls(table, _measure_columns(table, columns))
 
     def _entries(self, name: str, key: str) -> Measured:
         entries = self.table.filter(F.col("column_name") == name).selectExpr(
             f"category AS {key}", f"double(category_index) AS {quoted(index_name(name))}"
         )
-        return Measured(entries, self.sizes[name], self.n_bytes[name])
+        return Measured(entries, self.extents[name].size, self.extents[name].n_bytes)
+
+    def _counts(self, name: str, key: str) -> KeyCounts:
+        entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("category", key)
+        extent = self.extents[name]
+        return KeyCounts.known(entries, [key], extent.n_rows, extent.largest)
 
     def _index(self, name: str, unseen: str) -> Column:
         if unseen == "error":
@@ -83,28 +104,24 @@ class Dictionaries:
 def fit_dictionaries(rows: DataFrame, columns: Sequence[str]) -> Dictionaries:
     """Rank each column's non-null values from 0: most frequent first, ties in UTF-8 byte order."""
     if not columns:
-        return Dictionaries(small_table(rows.sparkSession, [], _SCHEMA), {}, {})
+        return Dictionaries(small_table(rows.sparkSession, [], _SCHEMA), {})
     cells = category_cells(rows, columns)
     counts = cells.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
     # All columns are ranked in one sort; each then counts from its own first position.
     order = ["column_name", F.desc("n_rows"), "category"]
     ranked = with_position(counts, order, "position", lambda rows: store(rows, "column_name"))
-    sizes, n_bytes = _measure_columns(ranked, columns)
+    extents = _measure_columns(ranked, columns)
     in_order = sorted(columns)
-    starts = list(accumulate((sizes[name] for name in in_order[:-1]), initial=0))
+    starts = list(accumulate((extents[name].size for name in in_order[:-1]), initial=0))
     start = F.map_from_arrays(F.lit(in_order), F.lit(starts))[F.col("column_name")]
     index = (F.col("position") - start).alias("category_index")
-    return Dictionaries(ranked.select("column_name", "category", index, "n_rows"), sizes, n_bytes)
+    return Dictionaries(ranked.select("column_name", "category", index, "n_rows"), extents)
 
 
-def _measure_columns(
-    entries: DataFrame, columns: Sequence[str]
-) -> tuple[dict[str, int], dict[str, int]]:
-    """The entries and the bytes of each column's dictionary."""
-    sizes, n_bytes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+def _measure_columns(entries: DataFrame, columns: Sequence[str]) -> dict[str, _Extent]:
     entry_bytes = row_bytes(entries.select("category", "n_rows"))
-    totals = entries.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes))
-    for name, size, weight in totals.collect():
-        if name in sizes:
-            sizes[name], n_bytes[name] = size, weight
-    return sizes, n_bytes
+    totals = entries.groupBy("column_name").agg(
+        F.count("*"), F.sum(entry_bytes), F.sum("n_rows"), F.max("n_rows")
+    )
+    found = {name: _Extent(*figures) for name, *figures in totals.collect()}
+    return {name: found.get(name, _Extent()) for name in columns}

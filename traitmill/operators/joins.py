@@ -69,17 +69,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    key_source: DataFrame | None = None,
+    key_source: "DataFrame | KeyCounts | None" = None,
 ) -> DataFrame:
     """Add the columns of `side`, which has few rows per key, to the rows with the same keys.
 
     `how` is `inner` or `left`, null matches null, and `where` is a further join condition. The side
     is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows of
     heavy keys dealt over several tasks by the hash of all their columns, so `rows` should include
-    an identifier. `key_source` is a cheaper table with the same keys as `rows` to count them in.
+    an identifier. `key_source` is a cheaper table with the same keys as `rows` to count them in, or
+    their counts if those are known.
     """
     if side.fits_broadcast:
         return _join(rows, F.broadcast(side.table), keys, how, where)
+    if isinstance(key_source, KeyCounts):
+        return _join(*key_source.salt(rows, side.table), [*keys, _SALT], how, where)
     census = KeyCensus(rows if key_source is None else key_source, keys)
     return _join(*census.salt(rows, census.screen(side.table)), [*keys, _SALT], how, where)
 
@@ -124,30 +127,29 @@ def apply_by_key(
     return left.cogroup(right).applyInArrow(function, schema)
 
 
-class KeyCensus:
-    """The keys of a table and how heavy each is, by hash. A collision costs only time."""
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._key_hash = F.xxhash64(*map(quoted, keys))
-        counts = rows.groupBy(self._key_hash.alias("_hash")).agg(F.count("*").alias("_rows"))
-        self._keys = measure(counts, total=F.sum("_rows"), largest=F.max("_rows"))
 
-    def screen(self, side: DataFrame) -> DataFrame:
-        """If the keys are few enough to broadcast, drop the side's rows that match none of them.
+class KeyCounts:
+    """How heavy each key of a table is, by hash. A collision or a wrong count costs only time."""
 
-        A small batch then scans a huge side without shuffling it.
-        """
-        if not self._keys.fits_broadcast:
-            return side
-        return self._join(side, self._keys.table, "left_semi")
+    def __init__(self, keys: Sequence[str], hashes: DataFrame, total: int, largest: int):
+        self._key_hash, self._hashes = _key_hash(keys), hashes
+        self._total, self._largest = total, largest
+
+    @staticmethod
+    def known(counts: DataFrame, keys: Sequence[str], total: int, largest: int) -> "KeyCounts":
+        """From a stored table of keys and their `n_rows`, with the sum and greatest of those."""
+        hashes = counts.select(_key_hash(keys).alias("_hash"), F.col("n_rows").alias("_rows"))
+        return KeyCounts(keys, hashes, total, largest)
 
     def salt(self, rows: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Put each row in one of its key's portions, and repeat the side for every portion."""
-        total, largest = (self._keys.facts[name] or 0 for name in ("total", "largest"))
-        portion = settings.fair_share(rows.sparkSession, total, _LEAST_PORTION)
-        if largest <= portion:
+        portion = settings.fair_share(rows.sparkSession, self._total, _LEAST_PORTION)
+        if self._largest <= portion:
             return rows.withColumn(_SALT, F.lit(0)), side.withColumn(_SALT, F.lit(0))
-        heavy = self._keys.table.filter(F.col("_rows") > portion)
+        heavy = self._hashes.filter(F.col("_rows") > portion)
         heavy = heavy.orderBy(F.desc("_rows"), "_hash").limit(_MAX_HEAVY_KEYS)
         portions = F.expr(f"coalesce(ceil(_rows / {portion}), 1)")
 
@@ -162,3 +164,21 @@ class KeyCensus:
 
     def _join(self, table: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
         return table.join(F.broadcast(hashes), self._key_hash == F.col("_hash"), how)
+
+
+class KeyCensus(KeyCounts):
+    """The counts of all keys of a table, from a pass over it."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        counts = rows.groupBy(_key_hash(keys).alias("_hash")).agg(F.count("*").alias("_rows"))
+        counts = measure(counts, total=F.sum("_rows"), largest=F.max("_rows"))
+        total, largest = (counts.facts[name] or 0 for name in ("total", "largest"))
+        super().__init__(keys, counts.table, total, largest)
+        self._fits_broadcast = counts.fits_broadcast
+
+    def screen(self, side: DataFrame) -> DataFrame:
+        """If the keys are few enough to broadcast, drop the side's rows that match none of them.
+
+        A small batch then scans a huge side without shuffling it.
+        """
+        return self._join(side, self._hashes, "left_semi") if self._fits_broadcast else side

@@ -35,17 +35,20 @@ class FeatureScaler:
         """The names of the scaled columns."""
         return [f"{name}_scaled" for name in self.bounds]
 
-    def transform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def transform(
+        self, rows: DataFrame, keep: Sequence[str] = (), fitted: bool = False
+    ) -> DataFrame:
         """The `keep` columns and `<column>_scaled` for every feature.
 
         Nothing is clipped, so values and categories not seen in fitting may fall outside 0 to 1.
+        `fitted` says that these are the rows fitted on, which spares counting their categories.
         """
         scaled = [
             rescaled(index_name(name) if name in self.dictionaries.sizes else name, low, high)
             for name, (low, high) in self.bounds.items()
         ]
         named = [value.alias(name) for value, name in zip(scaled, self.outputs)]
-        return self.dictionaries.transform(rows).select(*map(quoted, keep), *named)
+        return self.dictionaries.transform(rows, fitted=fitted).select(*map(quoted, keep), *named)
 
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str]) -> FeatureScaler:

@@ -43,7 +43,7 @@ def _stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _indexed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _stored_catalog(spark, data_dir)
-    return fit_dictionaries(records, TEXT_COLUMNS).transform(records)
+    return fit_dictionaries(records, TEXT_COLUMNS).transform(records, fitted=True)
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def feature_vectors_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's eleven encoded features, scaled to run from 0 to 1."""
     records = _stored_catalog(spark, data_dir)
-    return fit_scaler(records, ANALYSIS_COLUMNS).transform(records, keep=[RECORD_KEY])
+    return fit_scaler(records, ANALYSIS_COLUMNS).transform(records, keep=[RECORD_KEY], fitted=True)
 
 
 def pca_variance_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
