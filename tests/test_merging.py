@@ -1,5 +1,7 @@
 """The table that takes upserts, and merging the feed into the cleaned catalogue."""
 
+import re
+
 import pytest
 
 from tests.helpers import assert_matches_sql, configured, physical_plan, tuples
@@ -62,3 +64,23 @@ def test_keys_that_differ_only_in_where_the_null_is_stay_apart(spark, tmp_path):
     for row in (("x", None), (None, "x")):
         table.upsert(small_table(spark, [row], schema))
     assert tuples(table.read()) == [("x", None), (None, "x")]
+
+
+def test_stored_values_are_found_without_reading_the_keys(spark, tmp_path, any_limits):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    asked = small_table(spark, ["a", "b", "z", [None]], "name string")
+    assert {value for _, value in tuples(table.with_stored(asked, "value"))} == {None}
+    for rows in ([("a", 1), ("b", 1), ("c", 1)], [("b", 2), (None, 2)], [("b", 3)]):
+        table.upsert(small_table(spark, rows, SCHEMA))
+    found = table.with_stored(asked, "value")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(found))
+    assert scans and not any("name" in columns for columns in scans)
+    assert tuples(found) == [("a", 1), ("b", 3), ("z", None), (None, 2)]
+
+
+def test_rows_stored_without_digests_are_not_taken_for_new(spark, tmp_path):
+    rows = small_table(spark, [("a", 1)], SCHEMA)
+    rows.write.parquet(f"{tmp_path}/snapshot-0")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    with pytest.raises(Exception, match="lacks key digests"):
+        table.with_stored(rows.select("name"), "value").collect()

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from traitmill.catalog import ANALYSIS_COLUMNS, ANALYSIS_SCHEMA, REQUIRED_COLUMNS
 from traitmill.functions.dates import utc_date
 from traitmill.operators.cleaning import drop_incomplete
-from traitmill.operators.joins import KeyCensus
 from traitmill.plans.preparation import clean_records
-from traitmill.runtime import materialize
 from traitmill.sources.keyed_table import KeyedTable
 
 
@@ -27,23 +25,15 @@ def store_catalog(table: KeyedTable, associations: DataFrame) -> None:
 def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
     """Insert the feed's new associations, and give known ones an earlier `first_release`.
 
-    Only those rows are written. Merging the same records again, or in other portions and another
-    order, gives the same table.
+    Only those rows are written, and the stored analysis columns are not read. Merging the same
+    records again, or in other portions and another order, gives the same table.
     """
-    released = materialize(
-        drop_incomplete(feed, REQUIRED_COLUMNS)
-        .groupBy(*ANALYSIS_COLUMNS)
-        .agg(F.min(utc_date("released_at")).alias("released_on"))
-    )
-    stored = KeyCensus(released, ANALYSIS_COLUMNS).screen(table.read())
-    both = stored.unionByName(released, allowMissingColumns=True)
-    matched = both.groupBy(*ANALYSIS_COLUMNS).agg(
-        F.expr("if(bool_or(origin = 'catalog'), 'catalog', 'feed') AS origin"),
-        F.min("first_release").alias("stored_release"),
-        F.min("released_on").alias("first_release"),
-    )
-    is_news = "coalesce(first_release < stored_release, first_release IS NOT NULL)"
-    table.upsert(matched.filter(is_news).drop("stored_release"))
+    released = drop_incomplete(feed, REQUIRED_COLUMNS).groupBy(*ANALYSIS_COLUMNS)
+    released = released.agg(F.min(utc_date("released_at")).alias("released_on"))
+    is_news = "origin IS NULL OR coalesce(released_on < first_release, released_on IS NOT NULL)"
+    news = table.with_stored(released, "origin", "first_release").filter(is_news)
+    values = "coalesce(origin, 'feed') AS origin", "released_on AS first_release"
+    table.upsert(news.selectExpr(*ANALYSIS_COLUMNS, *values))
 
 
 def store_catalog_at(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

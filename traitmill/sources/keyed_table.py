@@ -7,14 +7,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from traitmill import settings
-from traitmill.functions.names import column
-from traitmill.runtime import small_table
+from traitmill.functions.names import column, quoted
+from traitmill.runtime import materialize_with, small_table
 from traitmill.sources.files import is_file, matching_paths
 
 _FOLDER = re.compile(r".*/(?P<kind>snapshot|changes)-(?P<number>\d+)")
+_DIGEST = ["_key_high", "_key_low"]
 _DIGEST_ROW_BYTES = 48
 
 
@@ -32,6 +33,9 @@ class KeyedTable:
     complete, so a write that is stopped leaves the table as it was and can simply be repeated.
     After `compact_after` changes the next revision is a new snapshot; the folders before it are no
     longer read and may be archived. A table has one writer at a time.
+
+    Every row is stored with a 128-bit digest of its key, by which rows are matched. However wide
+    the keys, the snapshot is not shuffled while the other side's digests fit a broadcast.
     """
 
     spark: SparkSession
@@ -42,15 +46,18 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given revision."""
-        live = self._live_revisions(before)
-        if not live:
-            return small_table(self.spark, [], self.schema)
-        snapshot = self._scan(live[:1])
-        if len(live) == 1:
-            return snapshot
-        changes = self._scan(live[1:])
-        untouched = self._without(snapshot, changes)
-        return untouched.unionByName(changes if len(live) == 2 else self._newest(changes))
+        return self._digested_rows(before).drop(*_DIGEST)
+
+    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add the table's `columns` to rows with distinct keys; they are null for a new key.
+
+        Of the table only the digests and those columns are read.
+        """
+        rows, size = materialize_with(self._with_digest(rows), n_rows=F.count("*"))
+        stored = self._digested_rows(None).select(*_DIGEST, *map(quoted, columns))
+        if self._digests_fit_broadcast(size["n_rows"]):
+            stored = stored.join(F.broadcast(rows.select(_DIGEST)), _DIGEST, "left_semi")
+        return rows.join(stored, _DIGEST, "left").drop(*_DIGEST)
 
     def replace(self, rows: DataFrame, revision: int | None = None) -> None:
         """Make the rows the whole table, as the given revision or else the next."""
@@ -65,26 +72,39 @@ class KeyedTable:
             self._write(self.read(), "snapshot", revision)
 
     def _write(self, rows: DataFrame, kind: str, revision: int) -> None:
-        rows.write.parquet(f"{self.path}/{kind}-{revision:012d}", mode="overwrite")
+        self._with_digest(rows).write.parquet(f"{self.path}/{kind}-{revision:012d}", "overwrite")
 
-    def _scan(self, revisions: Sequence[_Revision]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(each.folder for each in revisions))
+    def _with_digest(self, rows: DataFrame) -> DataFrame:
+        cells = [part for key in map(column, self.keys) for part in (key, key.isNull())]
+        halves = {name: F.xxhash64(F.lit(half), *cells) for half, name in enumerate(_DIGEST)}
+        return rows.withColumns(halves)
 
-    def _without(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """The snapshot less the changed keys, which are matched by 128-bit digests.
+    def _digests_fit_broadcast(self, n_rows: int) -> bool:
+        return n_rows * _DIGEST_ROW_BYTES <= settings.broadcast_bytes(self.spark)
 
-        However wide the keys, the snapshot is not shuffled while their digests fit a broadcast.
-        """
-        cells = [part for key in map(column, self.keys) for part in (key, key.isNull())]
-        digest = [F.xxhash64(F.lit(half), *cells) for half in range(2)]
-        changed = changes.select(*digest).toDF("_high", "_low")
-        if changes.count() * _DIGEST_ROW_BYTES <= settings.broadcast_bytes(self.spark):
-            changed = F.broadcast(changed)
-        is_same = (digest[0] == F.col("_high")) & (digest[1] == F.col("_low"))
-        return snapshot.join(changed, is_same, "left_anti")
+    def _digested_rows(self, before: int | None) -> DataFrame:
+        live = self._live_revisions(before)
+        if not live:
+            return self._with_digest(small_table(self.spark, [], self.schema))
+        snapshot = self._scan(live[:1])
+        if len(live) == 1:
+            return snapshot
+        changes = self._scan(live[1:])
+        changed = changes.select(_DIGEST)
+        changed = F.broadcast(changed) if self._digests_fit_broadcast(changes.count()) else changed
+        untouched = snapshot.join(changed, _DIGEST, "left_anti")
+        return untouched.unionByName(changes if len(live) == 2 else self._newest(changes))
+
+    def _scan(self, revisions: Sequence[_Revision]) -> DataFrame:
+        """The stored rows. One without a digest would match nothing, so using it is an error."""
+        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        schema = StructType([*fields, *(StructField(name, LongType()) for name in _DIGEST)])
+        rows = self.spark.read.schema(schema).parquet(*(each.folder for each in revisions))
+        error = F.raise_error(f"{self.path} lacks key digests and must be built anew")
+        return rows.withColumns({name: F.coalesce(name, error) for name in _DIGEST})
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
+        newest_first = Window.partitionBy(*_DIGEST).orderBy(F.desc("_file"))
         aged = changes.withColumn("_file", F.col("_metadata.file_path"))
         aged = aged.withColumn("_age", F.row_number().over(newest_first))
         return aged.filter("_age = 1").drop("_file", "_age")
