@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM's own case mappings serve, and ICU's take every process over a second to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
