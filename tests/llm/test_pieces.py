@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.helpers import physical_plan
@@ -104,6 +105,17 @@ def test_texts_questions_and_answers_are_each_shuffled_once(spark, table, data_d
     assert plan.count(" Exchange hashpartitioning") - plan.count("ReusedExchange") == 3
 
 
+@pytest.mark.parametrize("flood_id", [0, None])
+def test_a_flood_of_one_row_does_not_gather_in_one_task(spark, table, flood_id):
+    ids = [flood_id if at % 3 == 0 else at for at in range(300)]
+    texts = [TEXTS[at or 0] for at in ids]
+    docs = documents(spark, texts, ids).repartition(6)
+    encoded = encode_documents(docs, table, block_bytes=20_000)
+    rows = encoded.select("doc_id", decode("ids", table), F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in rows) == Counter(zip(ids, texts))
+    assert max(Counter(part for doc_id, _, part in rows if doc_id == flood_id).values()) < 50
+
+
 def test_a_table_without_words(spark, table):
     found = by_id(encode_documents(documents(spark, [None, ""]), table))
     assert [found[0].ids, found[1].ids] == [None, []]

@@ -1,6 +1,5 @@
 """What the corpus operators share about their input rows."""
 
-import math
 import os
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +27,6 @@ def text_bytes(text: Column | str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """How many blocks of about `block_bytes` the documents fill."""
-    total = docs.agg(F.sum(text_bytes() + ROW_BYTES)).first()[0]
-    return max(1, math.ceil((total or 0) / block_bytes))
-
-
 def deal(rows: DataFrame, *keys: Column | str, spread: int = 1) -> DataFrame:
     """Partition rows for work that is heavy for their size, which Spark would else coalesce.
 

@@ -12,6 +12,7 @@ merging gives. To feed a network trained on that model's ids, pass `merge_order=
 """
 
 import json
+import math
 from base64 import b64encode
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from traitmill.llm.documents import count_blocks, deal, id_and_text
+from traitmill.llm.documents import ROW_BYTES, deal, id_and_text, text_bytes
 from traitmill.llm.piece_lattice import SPACE_MARK, PieceTable, segment_words
 from traitmill.llm.ragged import (
     SLICE_BYTES,
@@ -35,6 +36,8 @@ from traitmill.llm.ragged import (
     to_lists,
 )
 from traitmill.llm.words import Words
+from traitmill.operators.joins import lookup, measure
+from traitmill.runtime import materialize_with
 
 _BLOCKS_PER_REGION = 128
 # A word has some thirty edges, so the lattice gets this many times the text's groups and tasks.
@@ -53,10 +56,36 @@ def encode_documents(
     A run of over `max_word_bytes` with no place to cut, such as one letter repeated, is cut at
     that length; nothing is lost, but a piece will not span that cut. Repeated rows and null ids
     pass through, and other columns are ignored. A task holds about `block_bytes` of text; copies
-    of a text spread by their ids, and only rows equal in both stay together.
+    of a text spread by their ids, and a row whose repeats would flood a block is encoded only once.
     """
-    docs = id_and_text(docs)
-    n_blocks, model = count_blocks(docs, block_bytes), table.model
+    keyed = id_and_text(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    sizes = keyed.groupBy("key").agg(
+        F.max(text_bytes() + ROW_BYTES).alias("size"), F.count("*").alias("n")
+    )
+    sizes, found = materialize_with(
+        sizes.withColumn("floods", F.expr(f"(n - 1) * size > {block_bytes}")),
+        usual_bytes=F.expr("sum(if(floods, 0, n * size))"),
+        flooding_bytes=F.expr("sum(if(floods, size, 0))"),
+    )
+
+    def encode(rows: DataFrame, n_bytes: int | None) -> DataFrame:
+        n_blocks = max(1, math.ceil((n_bytes or 0) / block_bytes))
+        return _encode_blocks(id_and_text(rows), n_blocks, table, merge_order, max_word_bytes)
+
+    if not found["flooding_bytes"]:
+        return encode(keyed, found["usual_bytes"])
+    marked = lookup(keyed, measure(sizes.filter("floods").select("key", "floods")), ["key"], "left")
+    flooding = marked.filter("floods")
+    once = encode(flooding.selectExpr("key AS doc_id", "text").distinct(), found["flooding_bytes"])
+    repeats = lookup(flooding.select("doc_id", "key"), measure(once.toDF("key", "ids")), ["key"])
+    usual = encode(marked.filter("floods IS NULL"), found["usual_bytes"])
+    return usual.unionByName(repeats.drop("key"))
+
+
+def _encode_blocks(
+    docs: DataFrame, n_blocks: int, table: PieceTable, merge_order: bool, max_word_bytes: int
+) -> DataFrame:
+    model = table.model
     steps = _Steps(
         _joinable_bytes(table),
         max_word_bytes,
