@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
-from traitmill.llm import queries
+from traitmill.llm import packing, queries
 from traitmill.llm.bm25 import CorpusStatistics, ShardIndex
 from traitmill.llm.byte_pairs import BytePairEncoder, read_byte_vocabulary
 from traitmill.llm.documents import tokenizer_file
@@ -79,6 +79,20 @@ def test_windows_hold_related_documents(spark):
     assert len(mixes) > 15 and sum(len(mix) > 1 for mix in mixes.values()) <= 2
 
 
+def test_a_seed_finds_its_twin_in_any_shard(spark):
+    texts = [" ".join(f"t{at % 60}w{word}" for word in range(30)) for at in range(120)]
+    # A text outlasts a window, so each seeds the choice of the next; a shard holds about four.
+    pieces = pack_documents(documents(spark, texts), window=16, shard_bytes=2000).collect()
+    firsts = sorted((p.sequence_id, p.offset, p.doc_id % 60) for p in pieces if p.start == 0)
+    assert sum(one[2] == other[2] for one, other in zip(firsts, firsts[1:])) >= 54
+
+
+def test_seeds_whose_hits_run_out_choose_as_one_whole_index_does(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_DEPTH", 2)
+    docs = documents(spark, [prose(seed % 50, 20 + seed % 50) for seed in range(60)])
+    assert tuples(pack_documents(docs, shard_bytes=2000)) == tuples(pack_documents(docs))
+
+
 def test_every_id_of_odd_rows_lies_in_one_piece(spark, ids_of):
     texts = [*ODD_TEXTS, *(prose(seed) for seed in range(40))]
     docs = with_clashes(documents(spark, texts), "shard", "ids", "offset")

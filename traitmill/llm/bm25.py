@@ -1,12 +1,21 @@
-"""BM25 retrieval (Robertson and Zaragoza, 2009): corpus statistics and the index of one shard."""
+"""BM25 retrieval (Robertson and Zaragoza, 2009): corpus statistics, indexes and queries."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from traitmill.llm.ragged import byte_sizes, joined, offsets_of, owners_of, ranges, text_slices
+from traitmill.llm.ragged import (
+    byte_sizes,
+    joined,
+    offsets_of,
+    owners_of,
+    ranges,
+    slice_bounds,
+    text_slices,
+)
 from traitmill.llm.totals import sum_vectors
 from traitmill.llm.words import word_terms
 
@@ -16,6 +25,10 @@ _N_TERMS = 2**_TERM_BITS
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # A posting list that names over this share of a shard is faster as a dense row.
 _DENSE_SHARE = 1 / 32
+# So is a term that over this share of all pairs of a seed and a text have in common.
+_DENSE_PAIR_SHARE = 1 / 96
+# So many matches of a term are added up at a time.
+_SLICE_MATCHES = 2**16
 
 
 @dataclass(frozen=True)
@@ -44,16 +57,25 @@ class CorpusStatistics:
         idf = np.log1p((totals[0] - holders + 0.5) / (holders + 0.5))
         return cls(idf.astype(np.float32), *totals)
 
+    def weights(self, terms: np.ndarray, repeats: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What each term of `text_terms` adds to its text's score for a query that has it."""
+        docs = owners_of(sizes)
+        lengths = np.bincount(docs, repeats, len(sizes)) * self.n_docs / max(1, self.n_words)
+        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths)
+        return self.idf[terms] * (_SATURATION + 1) * repeats / (repeats + damping[docs])
+
+
+def text_terms(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Each text's distinct terms, their counts, and how many each text has."""
+    return joined(word_terms(part, _TERM_BITS) for part in text_slices(texts))
+
 
 class ShardIndex:
     """The inverted index of some texts, weighted by the statistics of the whole corpus."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, corpus: CorpusStatistics):
-        terms, repeats, sizes = joined(word_terms(part, _TERM_BITS) for part in text_slices(texts))
-        docs = owners_of(sizes)
-        lengths = np.bincount(docs, repeats, len(texts)) * corpus.n_docs / max(1, corpus.n_words)
-        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths)
-        weights = corpus.idf[terms] * (_SATURATION + 1) * repeats / (repeats + damping[docs])
+        terms, repeats, sizes = text_terms(texts)
+        docs, weights = owners_of(sizes), corpus.weights(terms, repeats, sizes)
 
         list_lengths = np.bincount(terms, minlength=_N_TERMS)
         is_long = list_lengths > max(1, _DENSE_SHARE * len(texts))
@@ -80,6 +102,54 @@ class ShardIndex:
         return scores + np.bincount(docs, weights, len(scores))
 
 
+class SeedQueries:
+    """The queries of all distinct terms of some seeds, inverted so that texts can stream past."""
+
+    def __init__(self, terms: np.ndarray, sizes: np.ndarray, corpus: CorpusStatistics):
+        self._n_seeds, seeds = len(sizes), owners_of(sizes)
+        list_lengths = np.bincount(terms, minlength=_N_TERMS)
+        seed_shares, text_shares = list_lengths / len(sizes), np.exp(-corpus.idf)
+        is_long = (seed_shares > _DENSE_SHARE) & (seed_shares * text_shares > _DENSE_PAIR_SHARE)
+        self._dense_terms, is_dense = np.flatnonzero(is_long), is_long[terms]
+        self._is_asked = np.zeros((len(self._dense_terms), len(sizes)), bool)
+        self._is_asked[(is_long.cumsum() - 1)[terms[is_dense]], seeds[is_dense]] = True
+
+        self._listed_terms = np.flatnonzero((list_lengths > 0) & ~is_long).astype(np.int32)
+        self._list_lengths = list_lengths[self._listed_terms].astype(np.int32)
+        by_term = np.sort(terms[~is_dense].astype(np.int64) * len(sizes) + seeds[~is_dense])
+        self._listed_seeds = (by_term % len(sizes)).astype(np.min_scalar_type(len(sizes)))
+
+    @property
+    def width(self) -> int:
+        """How many numbers scoring holds for each text."""
+        return self._n_seeds + len(self._dense_terms)
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A row for each text of so many weighted terms, with its score for every seed."""
+        dense, dense_rows, list_starts, list_lengths = self._tables
+        # Multiples of a power of two add up exactly, so no score depends on the order of its terms.
+        weights, docs = np.ceil(weights * 2**28) / 2**28, owners_of(sizes)
+        common = np.zeros((len(sizes), len(dense) + 1))
+        common[docs, dense_rows[terms]] = weights
+        scores = (common[:, 1:] @ dense).ravel()
+        starts, lengths, firsts = list_starts[terms], list_lengths[terms], docs * self._n_seeds
+        for start, end in slice_bounds(lengths, _SLICE_MATCHES):
+            n_matches = lengths[start:end]
+            cells = np.repeat(firsts[start:end], n_matches)
+            cells += self._listed_seeds.take(ranges(starts[start:end], n_matches))
+            np.add.at(scores, cells, np.repeat(weights[start:end], n_matches))
+        return scores.reshape(len(sizes), self._n_seeds)
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """The dense queries, and every term's row there, counted from 1, and its list of seeds."""
+        dense_rows, list_starts, list_lengths = np.zeros((3, _N_TERMS), np.int32)
+        dense_rows[self._dense_terms] = 1 + np.arange(len(self._dense_terms))
+        list_starts[self._listed_terms] = offsets_of(self._list_lengths)[:-1]
+        list_lengths[self._listed_terms] = self._list_lengths
+        return self._is_asked.astype(float), dense_rows, list_starts, list_lengths
+
+
 def _split(values: np.ndarray, docs: np.ndarray, n_docs: int) -> list[np.ndarray]:
     """The values of each document, given in document order."""
     bounds = np.searchsorted(docs, np.arange(n_docs + 1)).tolist()

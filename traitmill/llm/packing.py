@@ -1,30 +1,50 @@
 """Packing of documents into training sequences in which neighbours are about the same things.
 
-Documents are dealt into shards of a bounded size, each with its own BM25 index. A window opens with
-a seed document, and the seed's best unused neighbours in the shard fill it. The neighbour that
-overflows is cut, and its rest seeds the next window, so only a shard's last sequence is padded.
-The texts are scanned twice and shuffled once.
+A window opens with a seed document, and the seed's best unused BM25 neighbours in the whole corpus
+fill it. The neighbour that overflows is cut, and its rest seeds the next window, so only the last
+sequence of such a chain is padded. A small corpus is one chain, made by one task. A larger one is
+stored as ids and terms, and many chains take turns, so that one pass answers the seeds of them all.
+
+Every seed is scored against every unused document, so the work is quadratic in the corpus. No text
+is shuffled, but a few numbers for each document are collected.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.llm.bm25 import CorpusStatistics, ShardIndex
+from traitmill.llm.bm25 import CorpusStatistics, ShardIndex, text_terms
 from traitmill.llm.byte_pairs import BytePairEncoder, read_byte_vocabulary
-from traitmill.llm.documents import ROW_BYTES, deal, id_and_text, tokenizer_file
-from traitmill.llm.ragged import byte_sizes, flatten, offsets_of, runs_of, slice_bounds, to_binary
+from traitmill.llm.documents import ROW_BYTES, id_and_text, tokenizer_file
+from traitmill.llm.ragged import (
+    byte_sizes,
+    flatten,
+    offsets_of,
+    owners_of,
+    ranges,
+    slice_bounds,
+    to_binary,
+)
+from traitmill.llm.retrieval import CorpusIndex
+from traitmill.runtime import store
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
 )
-# A sequence's id is its shard above this many bits of its number in the shard.
-_SEQUENCE_BITS = 32
+_ENCODED = (
+    "doc_id long, draw long, n_tokens long, n_terms long, ids binary, terms binary, repeats binary"
+)
+# The mean number of windows in a chain. Longer chains take more passes, and shorter ones pad more.
+_CHAIN_WINDOWS = 64
+# What one pass asks and fetches. Other seeds wait, and a seed whose hits run out asks again.
+_PASS_TERMS, _PASS_HITS, _LEAST_DEPTH = 2**22, 2**20, 128
 
 
 def pack_documents(
@@ -40,31 +60,19 @@ def pack_documents(
     `offset` in sequence `sequence_id`. `ids` are its ids as little-endian 32-bit integers. Every
     document ends in `end_id`, so a null or empty text is that one id. Repeated rows and null ids
     are packed like any others, ties between neighbours go to the smaller id, and other columns
-    are ignored. `tokenizer` is a byte-level BPE file, by default `byte_bpe_50k.json`.
+    are ignored. `tokenizer` is a byte-level BPE file, by default `byte_bpe_50k.json`. A task
+    encodes about `shard_bytes` of text at a time, which does not limit what a seed can reach.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     docs = id_and_text(docs)
     vocabulary = read_byte_vocabulary(tokenizer or tokenizer_file("byte_bpe_50k.json"))
     statistics = CorpusStatistics.of(docs)
-    n_shards = max(1, math.ceil((statistics.n_bytes + ROW_BYTES * statistics.n_docs) / shard_bytes))
     # Both have a fixed size, a few megabytes.
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, statistics))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequence = None, 0
-        for shard in _shards(batches, 2 * shard_bytes):
-            encoder = encoder or BytePairEncoder(shared.value[0])
-            ids, lengths = encoder.encode(shard["text"])
-            ids, lengths = np.insert(ids, lengths.cumsum(), end_id), lengths + 1
-            order = _retrieval_order(ShardIndex(shard["text"], shared.value[1]), lengths, window)
-            sequence = max(sequence, shard["shard"][0].as_py() << _SEQUENCE_BITS)
-            yield from _cut(shard["doc_id"], ids, lengths, order, window, sequence).to_batches(512)
-            sequence += math.ceil(len(ids) / window)
-
-    draw = F.xxhash64("doc_id", "text")
-    shards = deal(docs.withColumn("shard", F.pmod(draw, n_shards)), "shard")
-    return shards.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack, _PIECES)
+    if statistics.n_bytes + ROW_BYTES * statistics.n_docs <= shard_bytes:
+        return _pack_in_one_task(docs, shared, window, end_id)
+    return _pack_in_passes(docs, shared, window, end_id, shard_bytes)
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -82,21 +90,116 @@ def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) ->
     return sequences.select("sequence_id", "n_tokens", as_numbers(padded).alias("input_ids"))
 
 
-def _shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """The rows of each shard. One that repeated rows have swollen comes in bounded portions."""
-    held, size = [], 0
-    for batch in batches:
-        sizes = byte_sizes(batch["text"]) + ROW_BYTES
-        for first, n_rows in zip(*runs_of(batch["shard"].to_numpy())):
-            for start, end in slice_bounds(sizes[first : first + n_rows], max(1, limit // 4)):
-                part = batch[first + start : first + end]
-                if held and (size >= limit or held[0]["shard"][0] != part["shard"][0]):
-                    yield pa.Table.from_batches(held)
-                    held, size = [], 0
-                held.append(part)
-                size += sizes[first + start : first + end].sum()
-    if held:
-        yield pa.Table.from_batches(held)
+def _pack_in_one_task(docs: DataFrame, shared: Broadcast, window: int, end_id: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows, (vocabulary, statistics) = pa.Table.from_batches(held), shared.value
+            ids, lengths = _encode(BytePairEncoder(vocabulary), rows["text"], end_id)
+            order = _retrieval_order(ShardIndex(rows["text"], statistics), lengths, window)
+            places = offsets_of(lengths[order])[np.argsort(order)]
+            yield from _cut(rows["doc_id"], ids, lengths, places, window).to_batches(512)
+
+    return docs.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PIECES)
+
+
+def _pack_in_passes(
+    docs: DataFrame, shared: Broadcast, window: int, end_id: int, shard_bytes: int
+) -> DataFrame:
+    id_type = np.min_scalar_type(max(len(shared.value[0]), end_id))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or BytePairEncoder(shared.value[0])
+            for start, end in slice_bounds(byte_sizes(batch["text"]) + ROW_BYTES, shard_bytes):
+                shard = batch[start:end]
+                ids, lengths = _encode(encoder, shard["text"], end_id)
+                terms, repeats, n_terms = text_terms(shard["text"])
+                yield pa.record_batch(
+                    {
+                        "doc_id": shard["doc_id"],
+                        "draw": shard["draw"],
+                        "n_tokens": lengths,
+                        "n_terms": n_terms,
+                        "ids": to_binary(ids.astype(id_type), lengths),
+                        "terms": to_binary(terms.astype(np.int32), n_terms),
+                        "repeats": to_binary(repeats.astype(np.int32), n_terms),
+                    }
+                )
+
+    encoded = docs.withColumn("draw", F.xxhash64("text")).mapInArrow(encode, _ENCODED)
+    encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
+    # Documents are numbered by id and text, so the result does not depend on the partitioning.
+    sizes = encoded.select("doc_id", "draw", "row", "n_tokens", "n_terms").toArrow()
+    sizes = sizes.sort_by([("doc_id", "ascending"), ("draw", "ascending")])
+    rows, n_tokens, n_terms = (sizes[name].to_numpy() for name in ("row", "n_tokens", "n_terms"))
+    places = _chain_places(CorpusIndex(encoded, rows, shared.value[1]), n_tokens, n_terms, window)
+    by_row = np.argsort(rows)
+    layout = docs.sparkSession.sparkContext.broadcast((rows[by_row], places[by_row]))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slice_bounds(byte_sizes(batch["ids"]), shard_bytes):
+                shard, (rows, places) = batch[start:end], layout.value
+                ids, lengths = flatten(shard["ids"], id_type)
+                own = places[np.searchsorted(rows, shard["row"].to_numpy())]
+                yield from _cut(shard["doc_id"], ids, lengths, own, window).to_batches(512)
+
+    return encoded.select("row", "doc_id", "ids").mapInArrow(cut, _PIECES)
+
+
+def _encode(
+    encoder: BytePairEncoder, texts: pa.Array | pa.ChunkedArray, end_id: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each closed by `end_id`, and how many each has."""
+    ids, lengths = encoder.encode(texts)
+    return np.insert(ids, lengths.cumsum(), end_id), lengths + 1
+
+
+def _chain_places(
+    index: CorpusIndex, lengths: np.ndarray, n_terms: np.ndarray, window: int
+) -> np.ndarray:
+    """Where each document starts when all chains, padded to whole windows, lie end to end.
+
+    Chains choose in turn, and pass over hits that another has just taken. Whatever a list of hits
+    leaves out is worse than all it holds, so each choice is the best unused document of the corpus.
+    """
+    n_docs = len(lengths)
+    n_chains = min(n_docs, math.ceil(lengths.sum() / (window * _CHAIN_WINDOWS)))
+    seeds = np.arange(n_chains) * n_docs // n_chains
+    filled, is_used = np.zeros(n_chains, np.int64), np.zeros(n_docs, bool)
+    chains, starts = np.zeros((2, n_docs), np.int64)
+
+    def append(chain: int, docs: np.ndarray, last_start: int) -> np.ndarray:
+        docs = docs[~is_used[docs]]
+        edges = filled[chain] + offsets_of(lengths[docs])
+        docs = docs[edges[:-1] <= last_start]
+        chains[docs], starts[docs], is_used[docs] = chain, edges[: len(docs)], True
+        filled[chain] = edges[len(docs)]
+        return docs
+
+    waiting, depth = deque(range(n_chains)), _LEAST_DEPTH
+    while not is_used.all():
+        asking, n_asked, n_unfilled = [], 0, 0
+        while waiting and n_asked < _PASS_TERMS and len(asking) * depth < _PASS_HITS:
+            asking.append(waiting.popleft())
+            n_asked += n_terms[seeds[asking[-1]]]
+        for chain, hits in zip(asking, index.best_unused(seeds[asking], is_used, depth)):
+            # A chain whose first document went to another chain never opens.
+            if not filled[chain] and not len(append(chain, seeds[[chain]], 0)):
+                continue
+            window_end = math.ceil((starts[seeds[chain]] + lengths[seeds[chain]]) / window) * window
+            taken = append(chain, hits, window_end)
+            if filled[chain] > window_end:
+                seeds[chain] = taken[-1]
+            else:
+                n_unfilled += 1
+            waiting.append(chain)
+        if 4 * n_unfilled > len(asking):
+            depth = min(4 * depth, _PASS_HITS)
+        elif not n_unfilled:
+            depth = max(depth // 2, _LEAST_DEPTH)
+    return offsets_of(filled + -filled % window)[chains] + starts
 
 
 def _retrieval_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -115,27 +218,25 @@ def _retrieval_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.
 
 
 def _cut(
-    doc_ids: pa.ChunkedArray,
+    doc_ids: pa.Array | pa.ChunkedArray,
     ids: np.ndarray,
     lengths: np.ndarray,
-    order: np.ndarray,
+    places: np.ndarray,
     window: int,
-    first_sequence: int,
 ) -> pa.Table:
-    """Lay the documents end to end in this order, and cut wherever one or a window ends."""
-    edges = offsets_of(lengths[order])
-    cuts = np.union1d(edges[:-1], np.arange(0, edges[-1], window))
-    places = np.searchsorted(edges, cuts, side="right") - 1
-    piece_lengths = np.diff(cuts, append=edges[-1])
-    laid_out, _ = flatten(to_binary(ids, lengths).take(order), "<u4")
+    """Cut documents that start at these places of one stream of tokens wherever a window ends."""
+    n_pieces = (places + lengths - 1) // window - places // window + 1
+    docs, sequences = owners_of(n_pieces), ranges(places // window, n_pieces)
+    cuts = np.maximum(places[docs], sequences * window)
+    piece_lengths = np.minimum((places + lengths)[docs], (sequences + 1) * window) - cuts
     return pa.table(
         {
-            "doc_id": doc_ids.take(order[places]),
-            "start": cuts - edges[places],
+            "doc_id": doc_ids.take(docs),
+            "start": cuts - places[docs],
             "length": piece_lengths,
-            "doc_tokens": lengths[order[places]],
-            "sequence_id": first_sequence + cuts // window,
+            "doc_tokens": lengths[docs],
+            "sequence_id": sequences,
             "offset": cuts % window,
-            "ids": to_binary(laid_out, piece_lengths),
+            "ids": to_binary(ids.astype("<u4", copy=False), piece_lengths),
         }
     )
