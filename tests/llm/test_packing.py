@@ -22,7 +22,6 @@ from traitmill.llm.packing import pack_documents, padded_sequences
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -48,6 +47,19 @@ def test_ids_are_those_of_the_tokenizers_library(encoder, ids_of, texts):
     assert found == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ["<|endoftext|>", None, "a  <|endoftext|> b", "", "é<|endoftext|><|endoftext|>'s", "plain"],
+        ["ends in <|endof", "text|> begins"],
+    ],
+)
+def test_an_added_token_within_a_text_is_one_id(encoder, ids_of, texts):
+    ids, lengths = encoder.encode(pa.array(texts, pa.string()))
+    found = [part.tolist() for part in np.split(ids, lengths.cumsum())[:-1]]
+    assert found == [ids_of(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_byte_vocabulary(tokenizer_file("word_bpe_49k.json"))

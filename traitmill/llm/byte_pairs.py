@@ -1,12 +1,13 @@
 """Token ids of many texts under a byte-level BPE tokenizer file of the `tokenizers` library.
 
-The ids are those of that library without special tokens, whose strings count as ordinary text.
-They come about ten times faster because each distinct word of a batch is encoded only once, and
-by `tiktoken`.
+The ids are those of that library with `add_special_tokens=False`, so the string of an added token
+gives that token's id. They come about ten times faster because each distinct word of a batch is
+encoded only once, and by `tiktoken`.
 """
 
 import json
-from collections.abc import Sequence
+import re
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,19 @@ from traitmill.llm.ragged import flatten, offsets_of, to_binary
 _SPLIT_PATTERN = r"(?:'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 
-def read_byte_vocabulary(path: str) -> list[bytes]:
-    """The bytes of each id. Raises `ValueError` for a file of another kind of tokenizer."""
+@dataclass(frozen=True)
+class ByteVocabulary:
+    """The bytes of each id of the model, and the id of each added token."""
+
+    tokens: list[bytes]
+    added: dict[bytes, int]
+
+    def __len__(self) -> int:
+        return max(len(self.tokens), 1 + max(self.added.values(), default=0))
+
+
+def read_byte_vocabulary(path: str) -> ByteVocabulary:
+    """The tokens of a file. Raises `ValueError` for a file of another kind of tokenizer."""
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -29,26 +41,51 @@ def read_byte_vocabulary(path: str) -> list[bytes]:
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != sorted(merged) or max(model["vocab"].values()) >= len(model["vocab"]):
         raise ValueError(f"The ids of {path} do not follow the order of its merges")
+    added = spec.get("added_tokens") or []
+    has_rules = any(token.get(key) for token in added for key in ("single_word", "lstrip", "rstrip"))
+    if has_rules or len({token.get("normalized") for token in added}) > 1:
+        raise ValueError(f"The added tokens of {path} are not all matched as plain strings")
     # Printable bytes stand for themselves, and the others follow from code point 256 on.
     printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
     others = sorted(set(range(256)) - set(printable))
     byte_of = dict(zip(printable, printable)) | dict(enumerate(others, 256))
     tokens = sorted(model["vocab"], key=model["vocab"].get)
-    return [token.translate(byte_of).encode("latin-1") for token in tokens]
+    return ByteVocabulary(
+        [token.translate(byte_of).encode("latin-1") for token in tokens],
+        {token["content"].encode(): token["id"] for token in added},
+    )
 
 
 class BytePairEncoder:
     """Encodes columns of text; build one for each task."""
 
-    def __init__(self, vocabulary: Sequence[bytes]):
-        ranks = {token: rank for rank, token in enumerate(vocabulary)}
+    def __init__(self, vocabulary: ByteVocabulary):
+        ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
         self._encoding = tiktoken.Encoding(
             "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._token_bytes = np.array([len(token) for token in vocabulary], np.int32)
+        self._token_bytes = np.array([len(token) for token in vocabulary.tokens], np.int32)
+        self._added = vocabulary.added
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._added_pattern = re.compile(b"(%b)" % b"|".join(map(re.escape, longest_first)))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has; a null has none."""
+        if not self._added or not self._added_pattern.search(flatten(texts)[0].data):
+            return self._encode_plain(texts)
+        # Plain stretches, perhaps empty, alternate with added tokens.
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        splits = [self._added_pattern.split(text or b"") for text in raw]
+        plain = pa.array([part for split in splits for part in split[::2]], pa.large_binary())
+        ids, counts = self._encode_plain(plain)
+        bounds = offsets_of([len(split) // 2 + 1 for split in splits])
+        is_followed = np.ones(len(plain), bool)
+        is_followed[bounds[1:] - 1] = False
+        added = [self._added[token] for split in splits for token in split[1::2]]
+        ids = np.insert(ids, counts.cumsum()[is_followed], added)
+        return ids, np.diff(offsets_of(counts + is_followed)[bounds])
+
+    def _encode_plain(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         data, lengths = flatten(texts)
         offsets = offsets_of(lengths)
         is_cut = np.zeros(len(data) + 1, bool)
