@@ -90,6 +90,13 @@ def test_query_matches_sql(spark, data_dir):
     assert_matches_sql(found, queries_sql.SHINGLE_COMPONENTS, data_dir)
 
 
+def test_query_counts_links_between_texts_that_are_already_connected(spark, tmp_path):
+    texts = [*(edited(prose(1, 300), seed, 1) for seed in range(4)), prose(2), prose(2), None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.near_duplicate_documents(spark, str(tmp_path)).collect())
+    assert [row.n_links for row in found] == [3, 3, 3, 3, 1, 1, 0]
+
+
 def test_one_row_of_each_group_stays(spark, any_limits):
     one, two, three = prose(1, 200), prose(2), prose(3)
     texts = [one, edited(one, 0, 1), one, two, two, three, three, None, None, prose(4)]

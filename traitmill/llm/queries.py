@@ -81,8 +81,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of five-word shingles and its group of 80% similar documents."""
-    return JaccardJoin().groups(read_whole_table(spark, data_dir, "documents"))
+    """Each document's number of five-word shingles, and its group and links at 80% similarity."""
+    return JaccardJoin(count_links=True).groups(read_whole_table(spark, data_dir, "documents"))
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
