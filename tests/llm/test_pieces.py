@@ -61,6 +61,17 @@ def test_ids_in_merge_order_are_those_of_the_bpe_model(spark, table, data_dir):
     assert [text for at, text in enumerate(texts) if found[at].ids != expected[at]] == []
 
 
+@pytest.mark.parametrize("merge_order", [False, True])
+def test_long_unbroken_runs_get_the_ids_of_sentencepiece(spark, table, tmp_path, merge_order):
+    if not merge_order:
+        pieces = [piece for piece, _, _ in table.pieces]
+        table = PieceTable.load(unigram_model(tmp_path / "unigram.model", pieces, True))
+    texts = [f"so {run * n} 😀 ends" for run in ("a", "-", " ", "the", "ста") for n in (1025, 2501)]
+    found = by_id(encode_documents(documents(spark, texts), table, merge_order))
+    expected = SentencePieceProcessor(model_proto=table.model).encode(texts)
+    assert [at for at, ids in enumerate(expected) if found[at].ids != ids] == []
+
+
 def test_without_byte_fallback_an_unknown_character_is_the_unknown_id(spark, tmp_path):
     small = PieceTable.load(unigram_model(tmp_path / "small.model", ["▁", "a"], False))
     assert encode_documents(documents(spark, ["a汉"]), small).first().ids == [3, 4, 0]

@@ -4,7 +4,8 @@ A text is normalized and cut into words wherever no piece can span the cut, so t
 the text is the best splits of its words. Documents are dealt into blocks. Each block asks for its
 distinct words, the lattice (`piece_lattice`) splits a word once for a whole region of blocks, and
 the answers return to the blocks. Regions keep every group bounded at any corpus size: the
-commonest word is asked for once per block, and a bucket hears from one region only.
+commonest word is asked for once per block, and a bucket hears from one region only. A word too long
+for the lattice is split whole by its block's own task (`long_words`).
 
 Under a unigram model the ids are SentencePiece's own. Under a BPE model Viterbi gives the likeliest
 split over the same vocabulary, which decodes to the same text but is often not the split that
@@ -20,21 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from traitmill.llm.documents import ROW_BYTES, deal, id_and_text, text_bytes
+from traitmill.llm.long_words import LongWordSplitter
 from traitmill.llm.piece_lattice import SPACE_MARK, PieceTable, segment_words
-from traitmill.llm.ragged import (
-    SLICE_BYTES,
-    flatten,
-    offsets_of,
-    ranges,
-    runs_of,
-    to_binary,
-    to_lists,
-)
+from traitmill.llm.ragged import SLICE_BYTES, flatten, offsets_of, runs_of, to_binary, to_lists
 from traitmill.llm.words import Words
 from traitmill.operators.joins import lookup, measure
 from traitmill.runtime import materialize_with
@@ -53,8 +48,8 @@ def encode_documents(
 ) -> DataFrame:
     """`(doc_id, ids)` for every row. A null text gives null, and an empty one no ids.
 
-    A run of over `max_word_bytes` with no place to cut, such as one letter repeated, is cut at
-    that length; nothing is lost, but a piece will not span that cut. Repeated rows and null ids
+    A run of over `max_word_bytes` with no place to cut, such as one letter repeated, is split whole
+    outside the lattice, so that length does not change the result. Repeated rows and null ids
     pass through, and other columns are ignored. A task holds about `block_bytes` of text; copies
     of a text spread by their ids, and a row whose repeats would flood a block is encoded only once.
     """
@@ -91,6 +86,8 @@ def _encode_blocks(
         max_word_bytes,
         min(n_blocks, _BLOCKS_PER_REGION),
         np.min_scalar_type(len(table.surfaces)),
+        docs.sparkSession.sparkContext.broadcast(table),
+        merge_order,
     )
 
     @F.arrow_udf("binary")
@@ -111,8 +108,7 @@ def _encode_blocks(
     bucket = F.expr(f"route DIV {steps.blocks_per_region}")
     asked = deal(asked, bucket, spread=_LATTICE_SPREAD).withColumn("bucket", bucket)
     words = asked.selectExpr("bucket AS bucket", "explode(split(words, ' ')) AS word").distinct()
-    # A cut moves back by up to three bytes to the start of a character.
-    split = segment_words(words, table, max_word_bytes + 3, merge_order)
+    split = segment_words(words, table, max_word_bytes, merge_order)
     both = asked.groupBy("bucket").cogroup(split.groupBy("bucket"))
     answers = both.applyInArrow(
         lambda questions, known: steps.answer(questions, known),
@@ -160,11 +156,14 @@ class _Steps:
     max_word_bytes: int
     blocks_per_region: int
     id_type: np.dtype
+    table: Broadcast
+    merge_order: bool
 
     def ask(self, rows: pa.Table) -> pa.Table:
         """For each bucket, the block's distinct words that belong to it."""
         _, words, _ = self._split(rows)
-        marked, buckets, order = self._sort_into_buckets(words.dictionary)
+        short = words.dictionary.filter(~self._is_long(words.dictionary))
+        marked, buckets, order = self._sort_into_buckets(short)
         starts, lengths = runs_of(buckets[order])
         region, sender = divmod(rows["block"][0].as_py(), self.blocks_per_region)
         wanted = region * self._buckets_per_region + buckets[order[starts]]
@@ -199,7 +198,12 @@ class _Steps:
         answers = answers.sort_by("bucket")
         counts = flatten(answers["counts"], self._count_type)[0]
         known = to_binary(flatten(answers["ids"], self.id_type)[0].astype(np.int32), counts)
-        known = known.take(np.argsort(self._sort_into_buckets(words.dictionary)[2]))
+        is_long = self._is_long(words.dictionary)
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+        asked = short[self._sort_into_buckets(words.dictionary.take(short))[2]]
+        if len(long):
+            known = pa.concat_arrays([known, self._split_long(words.dictionary.take(long))])
+        known = known.take(np.argsort(np.concatenate([asked, long])))
         ids, counts = flatten(known.take(words.indices), np.int32)
         n_ids = np.diff(offsets_of(counts)[offsets_of(n_words)])
         is_null = rows["text"].is_null().combine_chunks()
@@ -211,7 +215,16 @@ class _Steps:
 
     @property
     def _count_type(self) -> np.dtype:
-        return np.min_scalar_type(3 * (self.max_word_bytes + 3))
+        return np.min_scalar_type(3 * self.max_word_bytes)
+
+    def _is_long(self, words: pa.Array) -> np.ndarray:
+        return pc.binary_length(words).to_numpy() > self.max_word_bytes
+
+    def _split_long(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as 32-bit integers."""
+        splitter = LongWordSplitter(self.table.value, self.merge_order)
+        marked = (word.as_py().decode().replace(" ", SPACE_MARK) for word in words)
+        return pa.array([np.array(splitter.ids(word), np.int32).tobytes() for word in marked])
 
     def _split(self, rows: pa.Table) -> tuple[pa.Table, pa.DictionaryArray, np.ndarray]:
         """The rows in a fixed order, all their words, and how many each row has."""
@@ -225,14 +238,6 @@ class _Steps:
             is_cut[start + 1 : start + len(part)] = ~self.joinable.take(part[:-1] << 8 | part[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        long = np.flatnonzero(np.diff(cuts) > self.max_word_bytes)
-        if len(long):
-            n_more = (cuts[long + 1] - cuts[long] - 1) // self.max_word_bytes
-            more = np.repeat(cuts[long], n_more) + ranges(1, n_more) * self.max_word_bytes
-            while (is_inside_character := data[more] >> 6 == 2).any():
-                more -= is_inside_character
-            is_cut[more] = True
-            cuts = np.flatnonzero(is_cut)
         words = to_binary(data, np.diff(cuts)).dictionary_encode()
         return rows, words, np.diff(np.searchsorted(cuts, offsets))
 
