@@ -2,6 +2,7 @@ import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -140,3 +141,12 @@ def test_query_checksums_and_padding(spark, data_dir, ids_of):
     lengths = sequence_lengths(pieces)
     assert lengths.total() == sum(map(len, ids.values())) > 0.98 * 2048 * len(lengths)
     assert max(lengths.values()) == 2048
+
+
+def test_a_large_shard_is_encoded_in_small_slices(encoder, ids_of):
+    text, watched = prose(0, 400), Mock(wraps=encoder)
+    texts = pa.array([text] * (2**23 // len(text.encode())))
+    ids, lengths = packing._encode(watched, texts, 1)
+    assert (ids.reshape(len(texts), -1) == [*ids_of(text), 1]).all()
+    assert list(lengths) == [len(ids_of(text)) + 1] * len(texts)
+    assert max(call.args[0].nbytes for call in watched.encode.call_args_list) < texts.nbytes / 3
