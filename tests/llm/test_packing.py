@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.helpers import tuples
@@ -18,6 +19,7 @@ from traitmill.llm.bm25 import CorpusStatistics, ShardIndex
 from traitmill.llm.byte_pairs import BytePairEncoder, read_byte_vocabulary
 from traitmill.llm.documents import tokenizer_file
 from traitmill.llm.packing import pack_documents, padded_sequences
+from traitmill.llm.retrieval import CorpusIndex
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +152,16 @@ def test_a_large_shard_is_encoded_in_small_slices(encoder, ids_of):
     assert (ids.reshape(len(texts), -1) == [*ids_of(text), 1]).all()
     assert list(lengths) == [len(ids_of(text)) + 1] * len(texts)
     assert max(call.args[0].nbytes for call in watched.encode.call_args_list) < texts.nbytes / 3
+
+
+def test_a_search_sends_one_list_of_hits_per_core(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    one = F.lit(np.int32(1).tobytes())
+    table = spark.range(0, 200, 1, 2 * n_cores + 8).toDF("row")
+    table = table.withColumns({"terms": one, "repeats": one})
+    corpus = CorpusStatistics(np.ones(2**20, np.float32), 200, 200, 200)
+    index, tracker = CorpusIndex(table, np.arange(200), corpus), spark.sparkContext.statusTracker()
+    hits = index.best_unused(np.array([0, 1]), np.arange(200) % 50 < 49, 3)
+    assert hits.tolist() == [[49, 99, 149]] * 2
+    scoring = min(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+    assert tracker.getStageInfo(scoring).numTasks == n_cores
