@@ -1,6 +1,8 @@
 """Depth-limited trees, the forest, and trees with no depth limit."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -13,9 +15,14 @@ from tests import brute_force
 from tests.brute_force import X, linear_test_error, mse, train_and_test
 from tests.helpers import configured, frame, table_of
 from traitmill.kernels.splits import LEAF, entropy_gain, gini_gain, grow, squared_error_gain
-from traitmill.models.full_tree import fit_full_tree_classifier, fit_full_tree_regressor
+from traitmill.models.full_tree import (
+    fit_full_forest_regressor,
+    fit_full_tree_classifier,
+    fit_full_tree_regressor,
+)
 from traitmill.models.training import TrainingSet
 from traitmill.queries import classification, regression
+from traitmill.runtime import shared_folder
 from traitmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
 
 
@@ -206,3 +213,16 @@ def test_a_point_shared_by_many_classes_takes_the_heaviest(spark, tight_limits):
     rows = table_of(spark, pd.concat([shared, others], ignore_index=True))
     tree = fit_full_tree_classifier(TrainingSet(rows, 200, "id", ["x"], "kind"), F.col("mass"))
     assert list(frame(tree.transform(rows), "id").prediction) == ["k99"] * 100 + ["other"] * 100
+
+
+def test_a_forest_stores_no_copy_of_the_rows_for_each_tree(spark):
+    values = pd.DataFrame(np.random.default_rng(0).random((3000, 10)), columns=X)
+    values = pd.concat([values, values[:20]], ignore_index=True)
+    rows = table_of(spark, values.assign(y=1.0 * (values.pc1 > 0.5)))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.rglob("part-*"))
+    forest = fit_full_forest_regressor(TrainingSet(rows, len(values), "id", X, "y"), trees=40)
+    stored = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - earlier)
+    assert stored < 3 * values.to_numpy().nbytes
+    found = frame(forest.transform(rows), "id")
+    assert (found.prediction.round() == found.y).all()
