@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.brute_force import X, linear_test_error, mse, train_and_test
 from tests.helpers import configured, frame, table_of
 from traitmill.kernels.splits import LEAF, entropy_gain, gini_gain, grow, squared_error_gain
+from traitmill.models.criteria import CLASS_CRITERIA
 from traitmill.models.full_tree import (
     fit_full_forest_regressor,
     fit_full_tree_classifier,
@@ -226,3 +227,17 @@ def test_a_forest_stores_no_copy_of_the_rows_for_each_tree(spark):
     assert stored < 3 * values.to_numpy().nbytes
     found = frame(forest.transform(rows), "id")
     assert (found.prediction.round() == found.y).all()
+
+
+def test_a_cut_among_many_classes_is_the_best_over_all_ranges(spark, tight_limits):
+    random = np.random.default_rng(5)
+    points = random.random((3000, 3)).round(3)
+    points[:, 0] = points[:, 0].round()
+    labels = (400 * points[:, 1] + 200 * points[:, 2] + 50 * random.random(3000)).astype(int)
+    weights = random.dirichlet(np.ones(3000))
+    rows = pd.DataFrame(points, columns=list("abc")).assign(label=labels.astype(str), share=weights)
+    rows = table_of(spark, rows.assign(cell="T"))
+    (cut,) = CLASS_CRITERIA["entropy"].best_cuts(rows, list("abc"), 3000, 3000).collect()
+    gain = partial(entropy_gain, labels=labels, weights=weights)
+    stump = grow(points, gain, lambda level: level.sizes == 3000)
+    assert (cut.feature, cut.threshold) == (stump.feature[0], stump.threshold[0])
