@@ -241,3 +241,14 @@ def test_a_cut_among_many_classes_is_the_best_over_all_ranges(spark, tight_limit
     gain = partial(entropy_gain, labels=labels, weights=weights)
     stump = grow(points, gain, lambda level: level.sizes == 3000)
     assert (cut.feature, cut.threshold) == (stump.feature[0], stump.threshold[0])
+
+
+def test_a_large_node_is_cut_without_storing_a_row_for_each_feature(spark):
+    values = pd.DataFrame(np.random.default_rng(0).random((20_000, 10)), columns=X)
+    rows = table_of(spark, values.assign(kind=values.pc4 > 0.3))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier = set(folder.rglob("part-*"))
+    tree = fit_full_tree_classifier(TrainingSet(rows, len(values), "id", X, "kind"))
+    stored = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - earlier)
+    assert stored < 2 * values.to_numpy().nbytes
+    assert list(frame(tree.node_table(spark), "node_path").feature) == ["pc4", None, None]
