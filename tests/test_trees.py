@@ -252,3 +252,14 @@ def test_a_large_node_is_cut_without_storing_a_row_for_each_feature(spark):
     stored = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - earlier)
     assert stored < 2 * values.to_numpy().nbytes
     assert list(frame(tree.node_table(spark), "node_path").feature) == ["pc4", None, None]
+
+
+def test_rows_that_stop_at_different_levels_all_reach_a_leaf(spark):
+    kinds = np.repeat(list("abcdefg"), [70, 60, 50, 40, 30, 20, 10])
+    rows = table_of(spark, pd.get_dummies(kinds, dtype=float).assign(kind=kinds, x=range(280)))
+    with configured(spark, {ROWS_PER_TASK: 50}):
+        tree = fit_full_tree_classifier(TrainingSet(rows, 280, "id", list("abcdefgx"), "kind"))
+    assert len(tree.levels) == 5
+    leaves = frame(tree.node_table(spark).filter("feature IS NULL"), "majority_class")
+    assert list(leaves.n_rows) == [70, 60, 50, 40, 30, 20, 10]
+    assert list(frame(tree.transform(rows), "id").prediction) == list(kinds)
