@@ -1,5 +1,7 @@
 """Nearest neighbours and SMOTE."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -122,3 +124,27 @@ def test_a_lone_row_is_copied_under_unique_keys_whatever_the_partitioning(spark)
 def test_balanced_input_gains_nothing(spark, values):
     rows = small_table(spark, values, "id bigint, x double, kind string")
     assert tuples(smote(rows, "id", ["x"], "kind").select("base_id", "x", "kind")) == values
+
+
+def search_with_peak(points: np.ndarray, reach: float = 1.0) -> tuple[np.ndarray, int]:
+    """Each point's five distances to its neighbours, and the most bytes that the search held."""
+    ids, radii = np.arange(len(points)), np.full(len(points), np.inf)
+    tracemalloc.start()
+    try:
+        _, _, distances = nearest_sites(points, ids, radii, points, ids, 5, reach)
+        return distances.reshape(-1, 5), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def least_distances(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return np.array([np.sort(np.linalg.norm(points - query, axis=1))[1:6] for query in queries])
+
+
+def test_near_copies_are_searched_without_holding_all_their_pairs():
+    random = np.random.default_rng(0)
+    points = np.repeat(random.normal(size=(40, 10)), 150, axis=0)
+    points += 1e-9 * random.normal(size=points.shape)
+    distances, peak = search_with_peak(points)
+    np.testing.assert_allclose(distances[::100], least_distances(points, points[::100]))
+    assert peak < 40 * 2**20

@@ -8,7 +8,10 @@ from traitmill.kernels.arrays import group_members
 from traitmill.kernels.splits import LEAF, Nodes, divide
 
 _BLOCK_SITES = 384
-_CHUNK_QUERIES = 1024
+# The candidates of a batch of queries are held together, and a chunk meets a block at once.
+_BATCH_QUERIES, _CHUNK_QUERIES = 8192, 1024
+# Near copies leave many pairs in doubt; beyond this many, all but each query's nearest are let go.
+_HELD_PAIRS = 2**17
 # Bounds are widened by this relative amount, so floating-point error cannot hide a neighbour.
 SLACK = 1e-11
 # More than the relative error that one term adds to a single-precision squared distance.
@@ -33,22 +36,56 @@ def nearest_sites(
     """
     tree = divide(sites, _BLOCK_SITES)
     blocks = group_members(tree.leaf_of(sites))
+
+    def nearest(query: np.ndarray, site: np.ndarray) -> tuple[np.ndarray, ...]:
+        distance = np.sqrt(sum((x[query] - y[site]) ** 2 for x, y in zip(queries.T, sites.T)))
+        kept = np.flatnonzero((distance <= radii[query]) & (query_ids[query] != site_ids[site]))
+        kept = kept[np.lexsort((site_ids[site[kept]], distance[kept], query[kept]))]
+        kept = kept[np.arange(len(kept)) - np.searchsorted(query[kept], query[kept]) < k]
+        return query[kept], site[kept], distance[kept]
+
+    def search(batch: np.ndarray) -> tuple[np.ndarray, ...]:
+        best = batch[:0], batch[:0], np.empty(0)
+        for query, site in _candidates(tree, blocks, queries[batch], radii[batch], sites, k, reach):
+            best = nearest(np.append(best[0], batch[query]), np.append(best[1], site))
+        return best
+
+    # Queries that lie together visit the same blocks.
+    by_leaf = np.argsort(tree.leaf_of(queries), kind="stable")
+    batches = np.split(by_leaf, range(_BATCH_QUERIES, len(queries), _BATCH_QUERIES))
     with np.errstate(over="ignore", invalid="ignore"):
-        bounds = radii**2 * (1 + SLACK)
-        candidates = [
-            (query, blocks[leaf][site], least)
-            for leaf, visitors in _visits(tree, queries, bounds, reach)
-            for query, site, least in _screen(queries, bounds, visitors, sites[blocks[leaf]], k)
-        ]
-        query, site, least = map(np.concatenate, zip(*candidates))
-        in_doubt = ~(least > bounds[query])
-        query, site = query[in_doubt], site[in_doubt]
-        distance = np.sqrt(sum((queries[query] - sites[site]).T ** 2))
-    kept = np.flatnonzero((distance <= radii[query]) & (query_ids[query] != site_ids[site]))
-    kept = kept[np.lexsort((site_ids[site[kept]], distance[kept], query[kept]))]
-    kept = kept[np.arange(len(kept)) - np.searchsorted(query[kept], query[kept]) < k]
-    offsets = np.searchsorted(query[kept], np.arange(len(queries) + 1))
-    return offsets, site_ids[site[kept]], distance[kept]
+        query, site, distance = map(np.concatenate, zip(*map(search, batches)))
+    order = np.argsort(query, kind="stable")
+    offsets = np.searchsorted(query[order], np.arange(len(queries) + 1))
+    return offsets, site_ids[site[order]], distance[order]
+
+
+def _candidates(
+    tree: Nodes,
+    blocks: dict[int, np.ndarray],
+    queries: np.ndarray,
+    radii: np.ndarray,
+    sites: np.ndarray,
+    k: int,
+    reach: float,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of query and site that screening leaves in doubt, in portions of bounded size."""
+
+    def in_doubt() -> tuple[np.ndarray, np.ndarray]:
+        query, site, least = map(np.concatenate, zip(*held))
+        is_open = ~(least > bounds[query])
+        return query[is_open], site[is_open]
+
+    bounds, held, n_held = radii**2 * (1 + SLACK), [], 0
+    for leaf, visitors in _visits(tree, queries, bounds, reach):
+        for query, site, least in _screen(queries, bounds, visitors, sites[blocks[leaf]], k):
+            held.append((query, blocks[leaf][site], least))
+            n_held += len(query)
+            if n_held >= _HELD_PAIRS:
+                yield in_doubt()
+                held, n_held = [], 0
+    if held:
+        yield in_doubt()
 
 
 def _visits(
@@ -66,7 +103,7 @@ def _visits(
         node, members, gap = pending.pop()
         near = ~(gap > bounds[members] * reach**2)
         members, gap, axis = members[near], gap[near], tree.feature[node]
-        if axis == LEAF:
+        if axis == LEAF and len(members):
             yield node, members[home[members] != node]
         elif len(members):
             x = queries[members, axis]
