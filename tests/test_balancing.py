@@ -148,3 +148,10 @@ def test_near_copies_are_searched_without_holding_all_their_pairs():
     distances, peak = search_with_peak(points)
     np.testing.assert_allclose(distances[::100], least_distances(points, points[::100]))
     assert peak < 40 * 2**20
+
+
+def test_a_large_cell_is_searched_a_batch_of_queries_at_a_time():
+    points = np.random.default_rng(0).normal(size=(40_000, 5))
+    distances, peak = search_with_peak(points)
+    np.testing.assert_allclose(distances[::500], least_distances(points, points[::500]))
+    assert peak < 25 * 2**20

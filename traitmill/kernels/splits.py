@@ -151,10 +151,14 @@ def _class_sums(
 def spread_gain(level: Level) -> np.ndarray:
     """The part of a node's spread in space that a cut after each place removes along its axis."""
     size = level.sizes[level.node]
-    deviation = level.values - level.total(level.values) / size
+    gains, squares = np.empty(level.values.shape), np.zeros(len(size))
+    for axis, values in enumerate(level.values):
+        deviation = values - level.total(values) / size
+        gains[axis] = level.running(deviation) ** 2
+        squares += deviation**2
     n_left = level.running(np.ones(len(size)))
-    spread = level.total((deviation**2).sum(axis=0))
-    return level.running(deviation) ** 2 * (size / (n_left * (size - n_left) * spread))
+    gains *= size / (n_left * (size - n_left) * level.total(squares))
+    return gains
 
 
 def grow(
@@ -205,7 +209,8 @@ def _best_cuts(
     n_left = np.arange(len(size)) + 1 - level.starts[level.node]
     balance = np.minimum(n_left, size - n_left) / size
     with np.errstate(all="ignore"):
-        score = np.fmin(np.fmax(gain(level), 0), 1)
+        score = gain(level)
+        np.fmin(np.fmax(score, 0, out=score), 1, out=score)
     if least_share:
         score += 2 * (balance >= least_share)
     score[:, :-1][level.values[:, :-1] == level.values[:, 1:]] = -1
