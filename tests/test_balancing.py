@@ -155,3 +155,11 @@ def test_a_large_cell_is_searched_a_batch_of_queries_at_a_time():
     distances, peak = search_with_peak(points)
     np.testing.assert_allclose(distances[::500], least_distances(points, points[::500]))
     assert peak < 25 * 2**20
+
+
+def test_a_narrow_search_does_not_depend_on_its_batches(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(5000, 6))
+    whole, _ = search_with_peak(points, 0.5)
+    monkeypatch.setattr("traitmill.kernels.nearest._BATCH_QUERIES", 700)
+    monkeypatch.setattr("traitmill.kernels.nearest._HELD_PAIRS", 900)
+    np.testing.assert_array_equal(search_with_peak(points, 0.5)[0], whole)
