@@ -15,7 +15,7 @@ from tests import brute_force
 from tests.brute_force import X, linear_test_error, mse, train_and_test
 from tests.helpers import configured, frame, table_of
 from traitmill.kernels.splits import LEAF, entropy_gain, gini_gain, grow, squared_error_gain
-from traitmill.models.criteria import CLASS_CRITERIA
+from traitmill.models.criteria import CLASS_CRITERIA, SQUARED_ERROR
 from traitmill.models.full_tree import (
     fit_full_forest_regressor,
     fit_full_tree_classifier,
@@ -263,3 +263,16 @@ def test_rows_that_stop_at_different_levels_all_reach_a_leaf(spark):
     leaves = frame(tree.node_table(spark).filter("feature IS NULL"), "majority_class")
     assert list(leaves.n_rows) == [70, 60, 50, 40, 30, 20, 10]
     assert list(frame(tree.transform(rows), "id").prediction) == list(kinds)
+
+
+def test_a_regression_cut_is_the_best_over_all_ranges(spark, tight_limits):
+    random = np.random.default_rng(7)
+    points = random.random((2000, 3)).round(3)
+    points[:, 0] = points[:, 0].round()
+    labels, weights = points @ [0.3, 0.5, 1] + random.random(2000), random.dirichlet(np.ones(2000))
+    rows = pd.DataFrame(points, columns=list("abc")).assign(cell="T", share=weights)
+    rows = table_of(spark, rows.assign(deviation=(labels - labels @ weights) / np.ptp(labels)))
+    (cut,) = SQUARED_ERROR.best_cuts(rows, list("abc"), 2000, 2000).collect()
+    gain = partial(squared_error_gain, labels=labels, weights=weights)
+    stump = grow(points, gain, lambda level: level.sizes == 2000)
+    assert (cut.feature, cut.threshold) == (stump.feature[0], stump.threshold[0])
