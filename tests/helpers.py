@@ -1,6 +1,7 @@
 """Reading results, and comparing them with DuckDB."""
 
 import math
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -71,6 +72,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def with_shuffled_bytes(spark, action: Callable) -> tuple:
+    """What the action returns, and the size of the shuffle files that it writes."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {path for top in disks.localDirsString() for path in Path(top).rglob("*.data")}
+
+    earlier, result = files(), action()
+    return result, sum(path.stat().st_size for path in files() - earlier)
+
+
 @contextmanager
 def configured(spark, values: dict):
     """Session settings for the length of a `with` block."""
