@@ -53,11 +53,16 @@ def nearest_sites(
     # Queries that lie together visit the same blocks.
     by_leaf = np.argsort(tree.leaf_of(queries), kind="stable")
     batches = np.split(by_leaf, range(_BATCH_QUERIES, len(queries), _BATCH_QUERIES))
+    ids, distances = np.empty((len(queries), k), site_ids.dtype), np.empty((len(queries), k))
+    is_found = np.zeros((len(queries), k), bool)
     with np.errstate(over="ignore", invalid="ignore"):
-        query, site, distance = map(np.concatenate, zip(*map(search, batches)))
-    order = np.argsort(query, kind="stable")
-    offsets = np.searchsorted(query[order], np.arange(len(queries) + 1))
-    return offsets, site_ids[site[order]], distance[order]
+        for query, site, distance in map(search, batches):
+            ranked = query, np.arange(len(query)) - np.searchsorted(query, query)
+            ids[ranked], distances[ranked], is_found[ranked] = site_ids[site], distance, True
+    offsets = np.append(0, is_found.sum(axis=1).cumsum())
+    if is_found.all():
+        return offsets, ids.ravel(), distances.ravel()
+    return offsets, ids[is_found], distances[is_found]
 
 
 def _candidates(
