@@ -6,6 +6,7 @@ from collections.abc import Callable
 import numpy as np
 
 from traitmill.kernels.splits import divide
+from traitmill.models.margins import Side, _side_sums
 
 
 def with_peak(action: Callable) -> tuple:
@@ -22,3 +23,14 @@ def test_a_large_cell_is_divided_a_few_features_at_a_time():
     tree, peak = with_peak(lambda: divide(points, 384))
     assert np.bincount(tree.leaf_of(points)).max() <= 384
     assert peak < 4.8 * points.nbytes
+
+
+def test_a_large_class_meets_its_planes_a_chunk_at_a_time():
+    random = np.random.default_rng(0)
+    points, planes = random.normal(size=(200_000, 10)), 1 + random.normal(0, 0.01, (20, 11))
+    side = Side(0, points, -1.0, 1.0, np.zeros(10))
+    (_, sums), peak = with_peak(lambda: _side_sums(side, planes))
+    by_group = np.maximum(sums[-1][:, None] - np.column_stack(sums[:-1]) @ planes.T, 0)
+    by_row = np.maximum(1 + points @ planes[:, :-1].T + planes[:, -1], 0)
+    np.testing.assert_allclose(by_group.sum(axis=0), by_row.sum(axis=0))
+    assert peak < points.nbytes
