@@ -22,6 +22,7 @@ from traitmill.models.full_tree import (
     fit_full_tree_regressor,
 )
 from traitmill.models.training import TrainingSet
+from traitmill.models.trees import fit_forest_regressor
 from traitmill.queries import classification, regression
 from traitmill.runtime import shared_folder
 from traitmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
@@ -276,3 +277,15 @@ def test_a_regression_cut_is_the_best_over_all_ranges(spark, tight_limits):
     gain = partial(squared_error_gain, labels=labels, weights=weights)
     stump = grow(points, gain, lambda level: level.sizes == 2000)
     assert (cut.feature, cut.threshold) == (stump.feature[0], stump.threshold[0])
+
+
+def test_a_forest_on_many_rows_grows_the_same_trees_in_small_passes(spark, monkeypatch):
+    values = pd.DataFrame(np.random.default_rng(0).random((2000, 10)), columns=X)
+    rows = table_of(spark, values.assign(y=(100 * values.sum(axis=1)).round()))
+    fit = partial(fit_forest_regressor, TrainingSet(rows, 2000, "id", X, "y"), 8, 6, bins=200)
+    by_levels = fit()
+    monkeypatch.setattr("traitmill.models.trees._MANY_TASK_ROWS", 100)
+    in_small_passes = fit()
+    assert in_small_passes.model.getMaxMemoryInMB() == 8 < by_levels.model.getMaxMemoryInMB()
+    found = (frame(forest.transform(rows), "id") for forest in (by_levels, in_small_passes))
+    pd.testing.assert_frame_equal(*found, check_exact=True)
