@@ -289,3 +289,15 @@ def test_a_forest_on_many_rows_grows_the_same_trees_in_small_passes(spark, monke
     assert in_small_passes.model.getMaxMemoryInMB() == 8 < by_levels.model.getMaxMemoryInMB()
     found = (frame(forest.transform(rows), "id") for forest in (by_levels, in_small_passes))
     pd.testing.assert_frame_equal(*found, check_exact=True)
+
+
+def test_a_forest_on_still_more_rows_grows_the_same_trees_in_halved_passes(spark, monkeypatch):
+    values = pd.DataFrame(np.random.default_rng(1).random((2000, 10)), columns=X)
+    rows = table_of(spark, values.assign(y=(100 * values.sum(axis=1)).round()))
+    fit = partial(fit_forest_regressor, TrainingSet(rows, 2000, "id", X, "y"), 4, 6, bins=200)
+    by_levels = fit()
+    monkeypatch.setattr("traitmill.models.trees._MANY_TASK_ROWS", 10)
+    in_halved_passes = fit()
+    assert in_halved_passes.model.getMaxMemoryInMB() == 4
+    found = (frame(forest.transform(rows), "id") for forest in (by_levels, in_halved_passes))
+    pd.testing.assert_frame_equal(*found, check_exact=True)

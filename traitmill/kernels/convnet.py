@@ -8,6 +8,9 @@ KERNEL, FILTERS, POOL, HIDDEN = 3, 32, 2, 64
 
 # Adam's decay rates for the gradient and its square, and its guard against division by zero.
 _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+# The running means of an idle unit decay into subnormal numbers, which are slow to compute with. So
+# those far too small to move any weight are set to zero every so many steps.
+_NEGLIGIBLE, _ZEROING_STEPS = 1e-200, 512
 _SCORING_ROWS = 256
 
 
@@ -106,6 +109,8 @@ def adam_epoch(
     state = state.copy()
     weights, mean, square = state
     for step, start in enumerate(range(0, len(rows), batch_size), steps_done + 1):
+        if step % _ZEROING_STEPS == 0:
+            state[1:][np.abs(state[1:]) < _NEGLIGIBLE] = 0
         batch = rows[start : start + batch_size]
         slope = gradient(weights, batch[:, :-1], batch[:, -1])
         mean += (1 - _DECAY) * (slope - mean)

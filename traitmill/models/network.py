@@ -6,13 +6,12 @@ results are averaged by row count (McMahan et al., 2017). One shard is plain Ada
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,18 +100,23 @@ def fit_network(
     batch_size: int = 32,
     rate: float = 0.001,
     seed: int = SEED,
+    most_tasks: Callable[[], int] | None = None,
 ) -> TrainedNetwork:
     """Minimise squared error over the rows that are not for validation, in one job per epoch.
 
-    The job that trains an epoch also measures the losses of the epoch before it.
+    The job that trains an epoch also measures the losses of the epoch before it. `most_tasks` is
+    asked before each job how many tasks may share its shards, which does not change the result.
     """
     weights = convnet.glorot_weights(len(train.features), seed) if start is None else start.weights
     state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
     history, n_shards = [], train.n_shards
-    with train.matrix_shards(column(train.label), is_validation) as shards:
+    with train.matrix_shards(column(train.label), is_validation, F.spark_partition_id()) as shards:
         for epoch in range(epochs + 1):
             plan = _Pass(state, epoch, epoch < epochs, batch_size, rate, seed)
-            totals = _add_up(map_shards(shards, plan.run, _PART_SCHEMA), n_shards)
+            parts = map_shards(shards, plan.run, _PART_SCHEMA)
+            if most_tasks and (n_tasks := most_tasks()) < n_shards:
+                parts = parts.coalesce(n_tasks)
+            totals = _add_up(parts, n_shards)
             counts, errors, weighted_state = np.split(totals, [2, 4])
             losses = [float(error / n) if n else None for error, n in zip(errors, counts)]
             history.append(EpochLoss(epoch, *map(int, counts), *losses))
@@ -135,8 +139,8 @@ class _Pass:
 
     def run(self, shard: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Both sets' row counts and squared errors, then the new state times the rows behind it."""
-        part = TaskContext.get().partitionId()
-        sets = [shard[shard[:, -1] == held_out, :-1] for held_out in (0, 1)]
+        part = int(shard[0, -1])
+        sets = [shard[shard[:, -2] == held_out, :-2] for held_out in (0, 1)]
         errors = [convnet.predict(self.state[0], rows[:, :-1]) - rows[:, -1] for rows in sets]
         sums = [[len(rows) for rows in sets], [error @ error for error in errors]]
         if self.learns:

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.models.training import TrainingSet
 from traitmill.runtime import together
 from traitmill.sources.tables import write_table
 
@@ -18,6 +19,29 @@ class Predictor(Protocol):
         """Add a `prediction` column."""
 
 
+class NarrowFit:
+    """A long fit in a set's `n_summing_tasks`, which may be fewer than the cluster has cores.
+
+    A wider fit beside it would make each of its passes queue, end first, and leave the other cores
+    idle for the rest of the time. One that keeps to `tasks_beside` does not hold it up.
+    """
+
+    def __init__(self, fit: Callable[[TrainingSet], Predictor], train: TrainingSet):
+        self._fit, self._train, self._has_ended = fit, train, False
+
+    def __call__(self) -> Predictor:
+        try:
+            return self._fit(self._train)
+        finally:
+            self._has_ended = True
+
+    def tasks_beside(self) -> int:
+        """Until the fit ends, the cores that it leaves if they are a quarter of all, or more."""
+        cores = self._train.rows.sparkSession.sparkContext.defaultParallelism
+        spare = cores - self._train.n_summing_tasks
+        return self._train.n_shards if self._has_ended or spare < max(2, cores / 4) else spare
+
+
 def fit_and_predict(
     fits: Mapping[str, Callable[[], Predictor]], test: DataFrame, key: str, label: str, path: str
 ) -> tuple[dict[str, Predictor], DataFrame]:
